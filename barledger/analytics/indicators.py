@@ -27,7 +27,8 @@ def returns_and_volatility(bars: DataFrame, span: int = 20) -> DataFrame:
     )
     deviation = F.stddev_samp("daily_return").over(in_day_order().rowsBetween(1 - span, 0))
     enough = F.row_number().over(in_day_order()) > span
-    return returns.withColumn("volatility", F.when(enough, deviation * math.sqrt(SESSIONS_PER_YEAR)))
+    annualised = deviation * math.sqrt(SESSIONS_PER_YEAR)
+    return returns.withColumn("volatility", F.when(enough, annualised))
 
 
 def moving_average_crossovers(bars: DataFrame, fast: int = 20, slow: int = 50) -> DataFrame:
@@ -84,7 +85,9 @@ def _average_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _smooth(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, weight: float) -> np.ndarray:
+def _smooth(
+    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, weight: float
+) -> np.ndarray:
     """Smooth each stretch of `values` from its first value on; places outside them stay zero."""
     smoothed = np.zeros_like(values)
     for step in range(lengths.max(initial=0)):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barledger.functions.money import money_ratio
 from barledger.operators.bars import previous
 from barledger.operators.median import exact_median
+from barledger.scratch import materialize
 
 # Means that differ by less than this share of their terms' size differ only by summation order.
 _SUMMATION_NOISE = 1e-13
@@ -37,7 +38,8 @@ def market_breadth(bars: DataFrame, tickers: DataFrame) -> DataFrame:
         F.lit("market"), F.lit("all"), F.lit("exchange"), "exchange", F.lit("sector"), "sector"
     )
     move = F.col("move")
-    scoped = bars.join(tickers.select("ticker", "exchange", "sector"), "ticker", "left").select(
+    moves = bars.join(tickers, "ticker", "left").select("trade_day", move, "exchange", "sector")
+    scoped = materialize(moves, "moves").select(
         "trade_day", move, F.explode(scopes).alias("scope", "name")
     )
     counts = [
@@ -49,7 +51,7 @@ def market_breadth(bars: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def sector_index(bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    """An equally weighted index per sector: 100 times the chained geometric mean of close ratios."""
+    """An equal-weight index per sector: the chained geometric mean of close ratios, from 100."""
     sectors = tickers.select("ticker", "sector").dropna()
     growth = F.log(money_ratio(F.col("close"), previous("close")))
     days = (

@@ -26,7 +26,8 @@ def peer_correlations(
 ) -> DataFrame:
     """The correlation of daily moves between tickers of one industry, over the days they share."""
     series = ticker_series(bars, "move").where(F.array_size("days") >= min_days)
-    peers = materialize(series.join(tickers.select("ticker", "industry").dropna(), "ticker"), "peers")
+    industries = tickers.select("ticker", "industry").dropna()
+    peers = materialize(series.join(industries, "ticker"), "peers")
     schema = f"{_PAIR}, industry string, shared_days bigint, correlation double"
     correlate = partial(_correlate, min_days=min_days)
     return compare_in_tiles(peers, ["industry"], "ticker", correlate, schema, block_size)
@@ -100,7 +101,8 @@ def _hash_batches(
     for batch in in_slices(batches, _SERIES_PER_MATRIX):
         calendar = np.unique(flat_values(batch, "days")[0])
         # Seeding by day gives every task the same planes without sending them.
-        planes = [np.random.default_rng(int(day) % 2**32).normal(size=bits * bands) for day in calendar]
+        seeds = calendar.astype(np.uint32)
+        planes = [np.random.default_rng(seed).normal(size=bits * bands) for seed in seeds]
         sides = (day_matrix(batch, calendar) @ np.array(planes) > 0).reshape(-1, bands, bits)
         yield batch.append_column("buckets", pa.array(list(sides @ 2 ** np.arange(bits))))
 

@@ -1,16 +1,8 @@
-WITH kept AS (
-    SELECT ticker, make_timestamp(epoch_us(date))::DATE AS day,
-           CASE WHEN isfinite(d) AND d > 0 THEN d END AS dividend,
-           CASE WHEN isfinite(s) AND s > 0 THEN s END AS split,
-           CASE WHEN isfinite(close) AND close > 0 THEN close END AS price
-    FROM raw_prices
-    WHERE day BETWEEN '2022-07-29' AND '2023-07-28'
-    QUALIFY row_number() OVER (PARTITION BY ticker, day ORDER BY fetched_at DESC, row_id DESC) = 1
-)
 SELECT ticker, count(dividend) AS dividends, count(split) AS splits,
        coalesce(sum(dividend), 0) AS dividend_total, coalesce(product(split), 1) AS split_factor,
        max(day) FILTER (dividend > 0 OR split > 0) AS last_action_day,
        dividend_total / arg_max(price, day) AS dividend_yield
-FROM kept
+FROM (${daily_actions})
+WHERE day BETWEEN '2022-07-29' AND '2023-07-28'
 GROUP BY ticker
 HAVING dividends + splits > 0

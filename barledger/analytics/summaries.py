@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.dates import day_in_window, utc_day
-from barledger.functions.money import if_positive, money_difference, money_ratio
+from barledger.functions.dates import day_in_window
+from barledger.functions.money import money_difference, money_ratio
 from barledger.operators.bars import in_day_order, previous
-from barledger.operators.prices import newest_bars, trailing_window
+from barledger.operators.prices import daily_actions, trailing_window
 
 
 def resample_bars(bars: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:
@@ -81,11 +81,9 @@ def move_streaks(bars: DataFrame) -> DataFrame:
 def corporate_action_summary(raw: DataFrame, as_of: date) -> DataFrame:
     """The dividends and splits of the year up to `as_of`, which only the landed rows still have."""
     day, dividend, split, close = map(F.col, ("trade_day", "d", "s", "close"))
-    in_year = trailing_window(raw, as_of).withColumn("trade_day", utc_day(F.col("date")))
     total = F.coalesce(F.sum(dividend), F.lit(0.0))
     return (
-        newest_bars(in_year, ["ticker", "trade_day"])
-        .withColumns({name: if_positive(F.col(name)) for name in ("d", "s", "close")})
+        daily_actions(trailing_window(raw, as_of))
         .groupBy("ticker")
         .agg(
             F.count(dividend).alias("dividends"),

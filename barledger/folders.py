@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._file_system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,7 +38,7 @@ class Folder:
 
     def mark(self, marker: str) -> None:
         """Put an empty marker file into the folder."""
-        self._file_system.create((self / marker)._handle, False).close()
+        self._file_system.create((self / marker)._handle, True).close()
 
     def change_mark(self, old: str, new: str) -> None:
         if not self._file_system.rename((self / old)._handle, (self / new)._handle):

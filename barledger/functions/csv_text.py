@@ -1,10 +1,9 @@
 """The provider's dialect of CSV: commas only, no quoting, no trimming."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barledger.functions.text import ascii_lower
 from barledger.schemas import DOUBLE, INSTANT, MONEY
 
 _NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -21,8 +20,7 @@ def cells_of(line: Column) -> Column:
 
 
 def header_names(line: Column) -> Column:
-    """A header's cells, with ASCII letters in lower case."""
-    return cells_of(F.translate(line, ascii_uppercase, ascii_lowercase))
+    return cells_of(ascii_lower(line))
 
 
 def cell_number(cell: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barledger.history import as_of, renames, revisions
+from barledger.history import as_of, renames, rescaling, revisions
 from barledger.sinks import ParquetTable
 from barledger.sources.files import read_bars, read_table
 
@@ -20,7 +20,13 @@ def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def splice_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long history per ticker, rescaled for later splits and dividends."""
-    return revisions.splice_price_history(read_table(spark, data_dir, "price_snapshots"))
+    return rescaling.splice_price_history(read_table(spark, data_dir, "price_snapshots"))
+
+
+def explain_rescalings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots whose whole history was rescaled, and whether a split or dividend explains it."""
+    raw = read_table(spark, data_dir, "raw_prices")
+    return rescaling.explain_rescalings(read_table(spark, data_dir, "price_snapshots"), raw)
 
 
 def prices_as_of_requests(spark: SparkSession, data_dir: str) -> DataFrame:

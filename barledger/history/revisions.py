@@ -1,4 +1,4 @@
-"""Comparing and joining a ticker's successive snapshots.
+"""Comparing a ticker's successive snapshots.
 
 Everything here first reduces the table to one close per ticker, date and process date. The windows
 that follow hold one row per process date, whatever the number of copies was.
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger import schemas
-from barledger.functions.money import money_ratio
 from barledger.operators.runs import versions
 from barledger.schemas import SNAPSHOT_KEYS
 from barledger.sinks import Table
@@ -30,7 +29,7 @@ REVISIONS = Layout(
 
 def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     """The bars that each snapshot added, removed or changed against the ticker's previous one."""
-    sightings = _sightings(snapshots)
+    sightings = stored_closes(snapshots)
     own, earlier, later = F.col("process_date"), F.col("earlier"), F.col("later")
     close, nothing = F.col("close"), F.lit(None).cast(schemas.MONEY)
     names = ["process_date", "previous_process_date", "old_close", "new_close"]
@@ -43,7 +42,7 @@ def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     keys = ["ticker", "process_date", "date", "previous_process_date"]
     return (
-        sightings.join(_neighbours(sightings), SNAPSHOT_KEYS)
+        sightings.join(snapshot_neighbours(sightings), SNAPSHOT_KEYS)
         .select("ticker", "date", F.inline(F.array(*sides)))
         .dropna(subset=["process_date", "previous_process_date"])
         .groupBy(*keys)
@@ -55,44 +54,20 @@ def diff_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def price_revision_history(snapshots: DataFrame, target: Table) -> DataFrame:
     """Store and return one row per version of each close, with the process dates it held for."""
+    history = versions(stored_closes(snapshots), ["ticker", "date"], ["process_date"], ["close"])
     target.ensure()
-    target.replace(versions(_sightings(snapshots), ["ticker", "date"], ["process_date"], ["close"]))
+    target.replace(history)
     return target.scan()
 
 
-def splice_price_history(snapshots: DataFrame) -> DataFrame:
-    """One long history per ticker, with older closes rescaled to the newest snapshot's terms.
-
-    The provider adjusts all past prices after a split or dividend. The adjustment between two
-    successive snapshots is estimated as the median ratio of the closes that they share, and a
-    snapshot's `factor` is the product of the adjustments since.
-    """
-    sightings = _sightings(snapshots.where(F.col("close") > 0))
-    by_bar = Window.partitionBy("ticker", "date").orderBy("process_date")
-    followed = sightings.withColumn("next", F.lead(F.struct("process_date", "close")).over(by_bar))
-    ratios = (
-        followed.where(F.col("next").isNotNull())
-        .groupBy(*SNAPSHOT_KEYS, F.col("next.process_date").alias("later"))
-        .agg(F.median(money_ratio(F.col("next.close"), F.col("close"))).alias("link"))
-    )
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("process_date"))
-    factor = F.product(F.coalesce("link", F.lit(1.0))).over(newest_first)
-    links = _neighbours(sightings).join(ratios, [*SNAPSHOT_KEYS, "later"], "left")
-    return (
-        followed.where(F.col("next").isNull())
-        .join(links.select(*SNAPSHOT_KEYS, factor.alias("factor")), SNAPSHOT_KEYS)
-        .select("ticker", "date", "process_date", "close", "factor")
-        .withColumn("adjusted_close", F.col("close") * F.col("factor"))
-    )
-
-
-def _sightings(snapshots: DataFrame) -> DataFrame:
+def stored_closes(snapshots: DataFrame) -> DataFrame:
+    """One row per snapshot and date; where a date repeats, its greatest close counts."""
     keys = [*SNAPSHOT_KEYS, "date"]
     known = snapshots.dropna(subset=[*keys, "close"])
     return known.groupBy(*keys).agg(F.max("close").alias("close"))
 
 
-def _neighbours(sightings: DataFrame) -> DataFrame:
+def snapshot_neighbours(sightings: DataFrame) -> DataFrame:
     """One row per snapshot, with the ticker's `earlier` and `later` process date."""
     in_order = Window.partitionBy("ticker").orderBy("process_date")
     snapshots = sightings.select(*SNAPSHOT_KEYS).distinct()

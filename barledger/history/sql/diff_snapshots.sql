@@ -1,7 +1,8 @@
 WITH closes AS (${stored_closes}),
 steps AS (
     SELECT ticker, process_date,
-           lag(process_date) OVER (PARTITION BY ticker ORDER BY process_date) AS previous_process_date
+           lag(process_date) OVER (PARTITION BY ticker ORDER BY process_date)
+               AS previous_process_date
     FROM (SELECT DISTINCT ticker, process_date FROM closes)
     QUALIFY previous_process_date IS NOT NULL
 ), newer AS (

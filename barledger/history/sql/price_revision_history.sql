@@ -3,7 +3,8 @@ WITH marked AS (
               lag(close) OVER (PARTITION BY ticker, date ORDER BY process_date) AS starts
     FROM (${stored_closes})
 ), numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY ticker, date ORDER BY process_date)::INT AS version
+    SELECT *,
+           sum(starts::INT) OVER (PARTITION BY ticker, date ORDER BY process_date)::INT AS version
     FROM marked
 )
 SELECT ticker, date, version, close, min(process_date) AS valid_from,

@@ -1,18 +1,8 @@
-WITH closes AS (SELECT * FROM (${stored_closes}) WHERE close > 0),
-steps AS (
-    SELECT *, lead(process_date) OVER (PARTITION BY ticker ORDER BY process_date) AS following
-    FROM (SELECT DISTINCT ticker, process_date FROM closes)
-), links AS (
-    SELECT steps.ticker, steps.process_date,
-           coalesce(median(later.close::DOUBLE / own.close::DOUBLE), 1) AS link
-    FROM steps
-    JOIN closes AS own USING (ticker, process_date)
-    LEFT JOIN closes AS later
-      ON later.ticker = own.ticker AND later.date = own.date AND later.process_date = steps.following
-    GROUP BY ALL
-), factors AS (
-    SELECT *, product(link) OVER (PARTITION BY ticker ORDER BY process_date DESC) AS factor FROM links
+WITH factors AS (
+    SELECT *, product(link) OVER (PARTITION BY ticker ORDER BY process_date DESC) AS factor
+    FROM (${snapshot_links})
 )
 SELECT ticker, date, process_date, close, factor, close * factor AS adjusted_close
-FROM closes JOIN factors USING (ticker, process_date)
+FROM (${stored_closes}) JOIN factors USING (ticker, process_date)
+WHERE close > 0
 QUALIFY process_date = max(process_date) OVER (PARTITION BY ticker, date)

@@ -13,7 +13,7 @@ from barledger.functions.dates import utc_day
 from barledger.functions.money import if_positive
 from barledger.operators.bars import in_day_order
 from barledger.operators.partitioning import join_summary
-from barledger.operators.prices import newest_bars
+from barledger.operators.prices import VERSION_ORDER, newest_bars
 from barledger.schemas import PRICE_COLUMNS
 from barledger.scratch import materialize
 
@@ -30,13 +30,14 @@ def score_bar_anomalies(raw: DataFrame, tickers: DataFrame) -> DataFrame:
 
     `score` is the length of the bar's four deviations, in robust standard deviations, and `reason`
     names the largest. `review_rank` is 1 for the most unusual; equal scores share a rank. `row_id`
-    is the newest landed row with these values. Rows that cannot be measured are left to the fixed
+    is the last landed row with these values. Rows that cannot be measured are left to the fixed
     rules of `quarantine_bad_bars`.
     """
-    sound = raw.withColumns({name: if_positive(F.col(name)) for name in PRICE_COLUMNS})
-    dated = sound.dropna(subset=[*PRICE_COLUMNS, "date"]).withColumn("trade_day", utc_day(raw["date"]))
-    values = [*_BAR, *PRICE_COLUMNS, "v"]
-    bars = materialize(newest_bars(dated, values).select(*values, "fetched_at", "row_id"), "bars")
+    prices = raw.withColumns({name: if_positive(F.col(name)) for name in PRICE_COLUMNS})
+    sound = prices.dropna(subset=[*PRICE_COLUMNS, "date"])
+    dated = sound.withColumn("trade_day", utc_day(F.col("date")))
+    last_seen = [F.max(name).alias(name) for name in VERSION_ORDER]
+    bars = materialize(dated.groupBy(*_BAR, *PRICE_COLUMNS, "v").agg(*last_seen), "bars")
 
     context = _with_peer_move(_with_level(newest_bars(bars, _BAR)), tickers)
     measured = materialize(_measure(bars, context), "measures")
@@ -99,10 +100,15 @@ def _score(measured: DataFrame) -> DataFrame:
         "close",
         *deviations,
         F.greatest(*sizes)["name"].alias("reason"),
-        (F.rint(length * 100) / 100).alias("score"),
+        _three_digits(length).alias("score"),
     )
 
 
+def _three_digits(score: Column) -> Column:
+    step = F.pow(10, F.floor(F.log10(F.greatest(score, F.lit(1.0)))))
+    return F.rint(score * 100 / step) * step / 100
+
+
 def _deviation(measure: str) -> Column:
     lower, median, upper = (F.col(f"{measure}_quartiles")[place] for place in range(3))
     spread = F.greatest((upper - lower) / _QUARTILE_SPREAD_OF_NORMAL, F.lit(LEAST_SPREADS[measure]))
@@ -110,10 +116,10 @@ def _deviation(measure: str) -> Column:
 
 
 def _rank(scored: DataFrame) -> DataFrame:
-    """Rank through the histogram of scores, which are rounded, instead of sorting all bars."""
+    """Rank without sorting the bars: three-digit scores have a histogram of a few thousand rows."""
     ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     ranks = scored.groupBy("score").count().select("score", (ahead + 1).alias("review_rank"))
-    return scored.join(ranks, "score").select(*scored.columns, "review_rank")
+    return scored.join(F.broadcast(ranks), "score").select(*scored.columns, "review_rank")
 
 
 def _log_ratio(upper: str | Column, lower: str | Column) -> Column:

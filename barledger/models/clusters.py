@@ -23,7 +23,7 @@ _CONSTANT = 1e-12
 def cluster_tickers(
     bars: DataFrame, clusters: int = 4, min_bars: int = 60, max_cells: int = 2_000
 ) -> DataFrame:
-    """Each ticker's features and `cluster`. Distances are in standard deviations of each feature."""
+    """Each ticker's features and `cluster`. Distances are measured in standard deviations."""
     profiles = bars.groupBy("ticker").agg(
         F.count("*").alias("bars"),
         F.avg(F.abs("move")).alias("mean_move"),
@@ -34,7 +34,8 @@ def cluster_tickers(
     point = _standardised(tickers)
     if not point:
         return tickers.withColumn("cluster", F.lit(0))
-    centres = _refine(tickers, point, _best_centres(*_histogram(tickers, point, max_cells), clusters))
+    cell_means, cell_counts = _histogram(tickers, point, max_cells)
+    centres = _refine(tickers, point, _best_centres(cell_means, cell_counts, clusters))
     return tickers.withColumn("cluster", _nearest(point, centres))
 
 
@@ -73,7 +74,8 @@ def _histogram(
 def _best_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
     """The best of many weighted k-means++ runs, in a fixed order."""
     random = np.random.default_rng(0)
-    runs = [_settle(points, weights, _seed(points, weights, clusters, random)) for _ in range(_RESTARTS)]
+    seeds = [_seed(points, weights, clusters, random) for _ in range(_RESTARTS)]
+    runs = [_settle(points, weights, centres) for centres in seeds]
     best = min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
     return np.array(sorted(best.tolist()))
 

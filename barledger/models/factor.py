@@ -1,8 +1,8 @@
 """The common factor that explains most of all tickers' daily moves.
 
 With A the matrix of days by tickers, the factor's daily scores are the leading eigenvector of
-A·Aᵀ, whose size depends on the calendar alone. Tickers, the side that grows, stay spread over the
-cluster: only vectors with one entry per day are ever collected or sent out.
+A·Aᵀ, whose size depends on the calendar alone. Tickers, the side that grows, stay spread over
+the cluster: only vectors with one entry per day are ever collected or sent out.
 """
 
 from collections.abc import Iterator

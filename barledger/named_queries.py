@@ -6,7 +6,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("plans", "operators", "quality", "history", "repos", "analytics", "models", "streaming")
+_PACKAGES = (
+    "plans",
+    "operators",
+    "quality",
+    "history",
+    "repos",
+    "analytics",
+    "models",
+    "streaming",
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -13,7 +13,7 @@ from barledger.schemas import DOUBLE, INSTANT, MONEY, WALL_TIME
 
 
 def bind_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name columns by position. One column more or less would shift the names, so it is an error."""
+    """Name columns by position. One column more or less would shift the names, and raises."""
     if len(rows.columns) != len(names):
         raise SchemaMismatchError(f"cannot bind {list(names)} to the columns {rows.columns}")
     return rows.toDF(*names)

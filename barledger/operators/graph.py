@@ -1,5 +1,10 @@
 """Chains and groups in tables of links, in a number of passes logarithmic in their length."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +42,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014). Both need only each node's least
-    neighbour, so no neighbourhood is ever gathered.
+    neighbour, so no neighbourhood is ever gathered. Between steps, each Arrow batch of links is
+    solved on its own, which saves passes.
     """
     links = edges.select(
         F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     )
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
+    links = links.where(F.col("node") != F.col("root")).distinct()
+    while True:
+        links = materialize(links.mapInArrow(_solve_batches, links.schema), "links")
+        if _are_stars(links):
+            return links
+        links = _small_star(_large_star(links))
+
+
+def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch by one link per node, to the least node it reaches within the batch."""
+    for batch in batches:
+        ends = pa.concat_arrays(batch.columns)
+        names = pc.unique(ends).sort()
+        links = pc.index_in(ends, names).to_numpy().reshape(2, -1)
+        root = np.arange(len(names))
+        while np.ptp(root[links], axis=0).any():
+            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        nodes = np.flatnonzero(root != np.arange(len(names)))
+        yield pa.record_batch({"node": names.take(nodes), "root": names.take(root[nodes])})
 
 
 def _least_neighbours(links: DataFrame, end: str) -> DataFrame:

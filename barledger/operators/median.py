@@ -1,4 +1,4 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians of groups that may be too large for one task."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from barledger.operators.partitioning import join_summary
 
-# The bracket around the median is this many times as wide as the sketch's rank error.
-_SAFETY = 5
+_SKETCH_ACCURACY = 10_000
+# Five times the sketch's rank error, so that the bracket is sure to hold the median.
+_MARGIN = 5 / _SKETCH_ACCURACY
 
 
 def exact_median(
@@ -16,24 +17,24 @@ def exact_median(
     keys: Sequence[str],
     value: str,
     also: Sequence[Column] = (),
-    accuracy: int = 10_000,
+    max_group_rows: int = 200_000,
 ) -> DataFrame:
-    """Per group: the keys, the aggregates `also` and `median_<value>`.
+    """Per group: the keys, the aggregates `also` and `median_<value>`. Reads `rows` up to thrice.
 
-    Spark's `median` holds every distinct value of a group in one buffer. Here a first pass brackets
-    the median with a quantile sketch. Moving the values outside the bracket onto its edges leaves
-    the median where it is, and leaves about a thousandth of the distinct values to hold.
+    Spark's `median` holds every distinct value of a group in one buffer. If any group has more than
+    `max_group_rows`, a quantile sketch first brackets each median. Moving the values outside the
+    bracket onto its edges leaves the median where it is, and about a thousandth of them to hold.
     """
-    margin = _SAFETY / accuracy
+    number = F.col(value)
+    if not rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).isEmpty():
+        rows = _with_brackets(rows, keys, value)
+        lower, upper = F.col("_bracket")[0], F.col("_bracket")[1]
+        number = F.when(number < lower, lower).when(number > upper, upper).otherwise(number)
+    return rows.groupBy(*keys).agg(*also, F.median(number).alias(f"median_{value}"))
+
+
+def _with_brackets(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     # A struct is equal to itself even where its fields are null.
     grouped = rows.withColumn("_group", F.struct(*keys))
-    brackets = grouped.groupBy("_group").agg(
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
-    )
-    number, lower, upper = F.col(value), F.col("_bracket")[0], F.col("_bracket")[1]
-    clamped = F.when(number < lower, lower).when(number > upper, upper).otherwise(number)
-    return (
-        join_summary(grouped, brackets, "_group")
-        .groupBy(*keys)
-        .agg(*also, F.median(clamped).alias(f"median_{value}"))
-    )
+    bracket = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _SKETCH_ACCURACY)
+    return join_summary(grouped, grouped.groupBy("_group").agg(bracket.alias("_bracket")), "_group")

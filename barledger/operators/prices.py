@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.dates import instant_in_window, utc_wall_time
-from barledger.functions.money import money_difference, round_to_cents
+from barledger.functions.dates import instant_in_window, utc_day, utc_wall_time
+from barledger.functions.money import if_positive, money_difference, round_to_cents
 from barledger.operators.columns import rename_columns
 from barledger.operators.rows import dedup_by_key
 from barledger.schemas import PRICE_COLUMNS, PRICES, TEXT
@@ -81,6 +81,14 @@ def newest_bars(raw: DataFrame, keys: Sequence[str] = ("ticker", "date")) -> Dat
     return dedup_by_key(raw, keys, VERSION_ORDER)
 
 
+def daily_actions(raw: DataFrame) -> DataFrame:
+    """Per ticker and UTC day, the newest dividend `d`, split `s` and close, where positive."""
+    day = ["ticker", "trade_day"]
+    newest = newest_bars(raw.withColumn("trade_day", utc_day(F.col("date"))), day)
+    values = [if_positive(F.col(name)).alias(name) for name in ("d", "s", "close")]
+    return newest.select(*day, *values)
+
+
 def newest_fetches(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the `fetched_at` and `fetch_id` of its newest fetch."""
     return dedup_by_key(raw.select(*keys, *FETCH_ORDER).distinct(), keys, FETCH_ORDER)

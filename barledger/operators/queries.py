@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barledger.defaults import PROCESS_DATE
+from barledger.functions.dates import parse_date
 from barledger.operators import prices, reports, rows
+from barledger.operators.requests import resolve_requests
 from barledger.schemas import PRICE_COLUMNS
+from barledger.sources import listings
 from barledger.sources.files import read_table
 
 
@@ -25,3 +29,25 @@ def preview_prices(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
     raw = read_table(spark, data_dir, "raw_prices").select(*fetch, *values)
     first = rows.preview(raw, count, order_by=[F.isnull("date"), "date", "row_id"], per=fetch)
     return first.select(*fetch, "row_no", *values)
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of landed rows before and after deduplicating by ticker and date."""
+    return rows.row_count(read_table(spark, data_dir, "raw_prices"), ["ticker", "date"])
+
+
+def require_rows(spark: SparkSession, data_dir: str, as_of: str = PROCESS_DATE) -> DataFrame:
+    """The known tickers that the daily load would leave without rows; raises if that is all."""
+    extract = prices.landed_for(read_table(spark, data_dir, "raw_prices"), parse_date(as_of))
+    known = read_table(spark, data_dir, "tickers").select("ticker")
+    return rows.missing_keys(rows.require_rows(extract, f"the extract of {as_of}"), known)
+
+
+def resolve_process_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day that each load request means, or null if its date is bad."""
+    return resolve_requests(read_table(spark, data_dir, "run_parameters"))
+
+
+def flatten_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repository record in the landed responses, with the place where it was found."""
+    return listings.flatten_repos(read_table(spark, data_dir, "repo_responses")).distinct()

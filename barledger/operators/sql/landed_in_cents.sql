@@ -1,4 +1,4 @@
--- Every landed row with its amounts in cents. Casting through text rounds a double as it is written.
+-- Every landed row in cents. Casting through text rounds a double as it is written.
 SELECT *, TRY_CAST(close - openn AS DECIMAL(10,2)) AS difference,
        day > process_day - INTERVAL 12 MONTH AND day <= process_day AS in_year
 FROM (

@@ -19,12 +19,7 @@ log = logging.getLogger(__name__)
 PAGE_KEYS = ["crawl_id", "owner", "page"]
 LANDED_PAGES = Layout(schemas.schema_of(schemas.REPO_RESPONSES, tries=schemas.INT, ok=schemas.FLAG))
 FETCHED_BARS = Layout(
-    schemas.schema_of(
-        extract_id=schemas.LONG,
-        ticker=schemas.TEXT,
-        **dict.fromkeys(schemas.PRICE_COLUMNS, schemas.DOUBLE),
-        date=schemas.INSTANT,
-    )
+    schemas.schema_of(schemas.schema_of(extract_id=schemas.LONG), schemas.PROVIDER_BARS)
 )
 
 

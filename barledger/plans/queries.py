@@ -1,4 +1,4 @@
-"""The load jobs, run on a dataset folder. They work on scratch copies and leave the folder alone."""
+"""The load jobs, run on a dataset folder. They work on scratch copies and leave it unchanged."""
 
 from uuid import uuid4
 
@@ -93,6 +93,12 @@ def load_price_snapshot(spark: SparkSession, data_dir: str, as_of: str = PROCESS
     return price_loads.load_price_snapshot(table_path(data_dir, "raw_prices"), target, as_of).rows
 
 
+def load_report(spark: SparkSession, data_dir: str, as_of: str = PROCESS_DATE) -> DataFrame:
+    """Per ticker, the rows that the daily load wrote and those that it read back."""
+    target = ParquetTable.scratch(spark, layouts.SNAPSHOTS)
+    return price_loads.load_price_snapshot(table_path(data_dir, "raw_prices"), target, as_of).report
+
+
 def publish_snapshot_to_database(
     spark: SparkSession, data_dir: str, as_of: str = PROCESS_DATE, database: Database | None = None
 ) -> DataFrame:
@@ -104,7 +110,7 @@ def publish_snapshot_to_database(
 def read_database_snapshots(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """The snapshots as read back in parallel from a database, by default one inside this process."""
+    """The snapshots as read in parallel from a database, by default one inside this process."""
     table = _database_copy_of_snapshots(spark, data_dir, database)
     return read_jdbc(table.database, f"SELECT * FROM {table.name}", table.schema, split_on="date")
 

@@ -40,7 +40,8 @@ def load_repo_catalog(accounts: Source, source: Source, target: Table, quarantin
     owners = read_source(target.spark, accounts, schemas.schema_of(owner=schemas.TEXT))
     responses = read_source(target.spark, source, schemas.REPO_RESPONSES)
     # Copies are dropped after parsing, so that five fields are shuffled instead of whole bodies.
-    with cached(judge_repos(of_accounts(responses, owners)).distinct()) as judged:
+    parsed = judge_repos(of_accounts(responses, owners))
+    with cached(dedup_by_key(parsed, ["response_id", "element"])) as judged:
         rejects = store_rejects(judged.where(F.col("reason").isNotNull()), quarantine)
         target.ensure()
         target.append(judged.where(F.col("reason").isNull()))

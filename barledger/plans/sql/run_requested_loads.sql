@@ -1,6 +1,8 @@
 WITH newest AS (
     SELECT * FROM (${landed_in_cents})
-    QUALIFY rank() OVER (PARTITION BY ticker, process_day ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY ticker, process_day ORDER BY fetched_at DESC, fetch_id DESC
+    ) = 1
 ), extracts AS (
     SELECT ticker, process_date, count(*) AS extracted FROM newest WHERE in_year GROUP BY ALL
 ), stored AS (

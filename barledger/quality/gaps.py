@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barledger.functions.dates import day_in_window
+from barledger.functions.dates import day_in_window, utc_day
 from barledger.operators.bars import in_day_order
+from barledger.operators.partitioning import join_summary
+from barledger.operators.prices import FETCH_ORDER, newest_fetches
 from barledger.schemas import DAY
+from barledger.scratch import materialize
 
 
 def missing_trading_days(
@@ -48,7 +51,7 @@ def missing_trading_days(
 
 
 def fill_price_gaps(bars: DataFrame, tickers: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """A close for every session between a ticker's first and last bar, carried forward if need be."""
+    """A close for every session between a ticker's first and last bar, carried over any gaps."""
     day = F.col("trade_day")
     last_covered = F.coalesce(F.date_sub(F.lead(day).over(in_day_order()), 1), day)
     spans = bars.select("ticker", "close", day.alias("source_day"), last_covered.alias("until"))
@@ -58,3 +61,39 @@ def fill_price_gaps(bars: DataFrame, tickers: DataFrame, trading_days: DataFrame
         .join(trading_days, ["exchange", "trade_day"], "left_semi")
         .select("ticker", day, "close", "source_day", (F.col("source_day") < day).alias("filled"))
     )
+
+
+def find_broken_fetches(
+    raw: DataFrame, tickers: DataFrame, trading_days: DataFrame, min_share: float = 0.9
+) -> DataFrame:
+    """The fetches that brought less than `min_share` of the sessions in the year before them.
+
+    `is_newest` marks those that a full refresh would take, cutting the ticker's history short.
+    """
+    fetch = ["ticker", *FETCH_ORDER]
+    fetch_day, day = utc_day(F.col("fetched_at")), F.col("trade_day")
+    span = {
+        "since": F.greatest(F.date_add(F.add_months(fetch_day, -12), 1), "listed_on"),
+        "until": F.least(F.date_sub(fetch_day, 1), "delisted_on"),
+    }
+    in_span, calendar = day.between(F.col("since"), F.col("until")), ["exchange", *span]
+    fetches = materialize(
+        raw.select(*fetch, utc_day(F.col("date")).alias("trade_day"))
+        .distinct()
+        .join(tickers, "ticker")
+        .join(trading_days.withColumn("traded", F.lit(True)), trading_days.columns, "left")
+        .withColumns(span)
+        .groupBy(*fetch, *calendar)
+        .agg(F.count_if(in_span & F.col("traded")).alias("fetched_sessions")),
+        "fetches",
+    )
+    sessions = fetches.select(*calendar).distinct().join(trading_days, "exchange").where(in_span)
+    expected = sessions.groupBy(*calendar).agg(F.count("*").alias("expected_sessions"))
+    newest = newest_fetches(fetches, ["ticker"]).withColumn("is_newest", F.lit(True))
+    return (
+        join_summary(fetches, expected, calendar)
+        .where(F.col("fetched_sessions") < min_share * F.col("expected_sessions"))
+        .join(newest, fetch, "left")
+        .select(*fetch, "expected_sessions", "fetched_sessions", "is_newest")
+        .fillna({"is_newest": False})
+    )

@@ -51,7 +51,9 @@ def flag_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.flag_price_spikes(read_bars(spark, data_dir))
 
 
-def missing_trading_days(spark: SparkSession, data_dir: str, as_of: str = PROCESS_DATE) -> DataFrame:
+def missing_trading_days(
+    spark: SparkSession, data_dir: str, as_of: str = PROCESS_DATE
+) -> DataFrame:
     """The stretches of sessions for which a ticker has no stored close."""
     return gaps.missing_trading_days(
         read_table(spark, data_dir, "price_snapshots"),
@@ -68,3 +70,12 @@ def fill_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "tickers"),
         read_table(spark, data_dir, "trading_days"),
     )
+
+
+def find_broken_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches that broke off before delivering their year of sessions."""
+    return gaps.find_broken_fetches(
+        read_table(spark, data_dir, "raw_prices"),
+        read_table(spark, data_dir, "tickers"),
+        read_table(spark, data_dir, "trading_days"),
+    )

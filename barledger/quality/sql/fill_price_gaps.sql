@@ -6,4 +6,5 @@ sessions AS (
 )
 SELECT sessions.ticker, sessions.trade_day, close, bars.trade_day AS source_day,
        bars.trade_day < sessions.trade_day AS filled
-FROM sessions ASOF JOIN bars ON sessions.ticker = bars.ticker AND sessions.trade_day >= bars.trade_day
+FROM sessions ASOF JOIN bars
+  ON sessions.ticker = bars.ticker AND sessions.trade_day >= bars.trade_day

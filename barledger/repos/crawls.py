@@ -23,23 +23,35 @@ def assemble_paged_listings(responses: DataFrame) -> DataFrame:
     A repository that slid onto a second page during the crawl counts where it came first.
     """
     records = _listed_records(responses)
-    answers = dedup_by_key(
-        records.where(F.col("element") <= 1), [*CRAWL_KEYS, "page"], ["fetched_at", "response_id"]
-    )
-    walked = join_summary(answers, _last_pages(answers), CRAWL_KEYS).where(
-        F.col("page") <= F.col("last_page")
-    )
-    chosen = walked.join(_newest_complete_crawls(walked), CRAWL_KEYS, "left_semi")
     first_place = F.min(F.struct("page", "element", "crawl_id", "project_name"))
     return (
-        records.where(F.col("id").isNotNull())
-        .join(chosen.select("response_id"), "response_id", "left_semi")
+        _records_on(_chosen_pages(records), records)
         .groupBy("owner", "id")
         .agg(first_place.alias("first"))
         .select("owner", "id", "first.crawl_id", "first.page", "first.project_name")
     )
 
 
+def vanished_repos(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """The stored repositories, one row per id, that their owner's newest complete crawl lacks.
+
+    Loads never delete, so these linger in the catalog. `fate` is 'moved' if another account lists
+    the id, the least such being `new_owner`, and else 'gone'. Accounts without a complete crawl are
+    not judged, since a lost page is no deletion.
+    """
+    records = _listed_records(responses)
+    pages = materialize(_chosen_pages(records), "pages")
+    listed = _records_on(pages, records).select("owner", "id").distinct()
+    holders = listed.groupBy("id").agg(F.min("owner").alias("new_owner"))
+    fate = F.when(F.col("new_owner").isNull(), "gone").otherwise("moved")
+    return (
+        join_summary(stored, pages.select("owner").distinct(), "owner", "left_semi")
+        .join(listed, ["owner", "id"], "left_anti")
+        .join(holders, "id", "left")
+        .select("id", "owner", "project_name", fate.alias("fate"), "new_owner")
+    )
+
+
 def repo_name_history(responses: DataFrame) -> DataFrame:
     """One row per period in which a repository kept its owner and name."""
     state = ["owner", "project_name"]
@@ -49,7 +61,7 @@ def repo_name_history(responses: DataFrame) -> DataFrame:
 
 
 def profile_payload_keys(responses: DataFrame) -> DataFrame:
-    """Per top-level key and JSON type: how many records and owners had it, and from when to when."""
+    """Per top-level key and JSON type: how many records and owners had it, and when."""
     answered = responses.where(F.col("status") == OK)
     distinct = answered.select("response_id", "owner", "fetched_at", "status", "body").distinct()
     members = F.explode(F.col("value").try_cast("map<string,variant>"))
@@ -78,7 +90,22 @@ def _listed_records(responses: DataFrame) -> DataFrame:
     records = read_records(listing_elements(pages)).select(
         *CRAWL_KEYS, "page", "has_next", "is_listing", *RECORD_ORDER, "id", "project_name"
     )
-    return materialize(records, "records").where("is_listing")
+    return materialize(records.distinct(), "records").where("is_listing")
+
+
+def _records_on(pages: DataFrame, records: DataFrame) -> DataFrame:
+    identified = records.where(F.col("id").isNotNull())
+    return identified.join(pages.select("response_id"), "response_id", "left_semi")
+
+
+def _chosen_pages(records: DataFrame) -> DataFrame:
+    """The `owner` and `response_id` of each page of the accounts' newest complete crawls."""
+    responses = records.where(F.col("element") <= 1)
+    answers = dedup_by_key(responses, [*CRAWL_KEYS, "page"], ["fetched_at", "response_id"])
+    with_ends = join_summary(answers, _last_pages(answers), CRAWL_KEYS)
+    walked = with_ends.where(F.col("page") <= F.col("last_page"))
+    chosen = walked.join(_newest_complete_crawls(walked), CRAWL_KEYS, "left_semi")
+    return chosen.select("owner", "response_id")
 
 
 def _last_pages(answers: DataFrame) -> DataFrame:

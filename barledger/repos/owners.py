@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barledger.functions.text import ascii_lower
 from barledger.operators.graph import connected_components
 from barledger.operators.partitioning import join_summary
 from barledger.operators.rows import dedup_by_key
 from barledger.schemas import WALL_TIME
 from barledger.scratch import materialize
 from barledger.sources.listings import flatten_repos
+from barledger.sources.web import NOT_FOUND, OK
 
 
 def latest_repos(repos: DataFrame) -> DataFrame:
@@ -39,6 +41,43 @@ def owner_activity(repos: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def review_account_list(accounts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Check the hand-kept list of accounts against what the crawls found.
+
+    There is one row per account that is listed or has answered. Its `verdict` is 'ok', 'repeated',
+    'unlisted', 'misspelt' if it differs only in case or padding from the answering account in
+    `suggestion`, 'not_found' if the service does not know it, or else 'unanswered'.
+    """
+    sightings = accounts.select("owner", F.lit(1).alias("listed")).unionByName(
+        responses.select("owner", "status"), allowMissingColumns=True
+    )
+    owners = (
+        sightings.groupBy("owner")
+        .agg(
+            F.count("listed").alias("times_listed"),
+            (F.count_if(F.col("status") == OK) > 0).alias("answered"),
+            (F.count_if(F.col("status") == NOT_FOUND) > 0).alias("denied"),
+        )
+        .withColumn("plain", ascii_lower(F.trim("owner")))
+    )
+    spellings = owners.where("answered").groupBy("plain").agg(F.min("owner").alias("suggestion"))
+    answered, times_listed, suggestion = map(F.col, ("answered", "times_listed", "suggestion"))
+    verdict = (
+        F.when(times_listed == 0, "unlisted")
+        .when(answered, F.when(times_listed == 1, "ok").otherwise("repeated"))
+        .when(suggestion.isNotNull(), "misspelt")
+        .when(F.col("denied"), "not_found")
+        .otherwise("unanswered")
+    )
+    reviewed = owners.where(answered | (times_listed > 0))
+    return join_summary(reviewed, spellings, "plain", "left").select(
+        "owner",
+        times_listed,
+        verdict.alias("verdict"),
+        F.when(~answered, suggestion).alias("suggestion"),
+    )
+
+
 def link_related_owners(repos: DataFrame, responses: DataFrame) -> DataFrame:
     """Group the accounts that are connected by having held the same repository id.
 
@@ -48,12 +87,14 @@ def link_related_owners(repos: DataFrame, responses: DataFrame) -> DataFrame:
     stored, fetched = repos.select("owner", "id"), flatten_repos(responses).select("owner", "id")
     holdings = materialize(stored.dropna().unionByName(fetched).distinct(), "holdings")
     first_holders = holdings.groupBy("id").agg(F.min("owner").alias("first_holder"))
-    links = join_summary(holdings, first_holders, "id").select("owner", "first_holder")
-    roots = connected_components(links).withColumnRenamed("node", "owner")
+    linked = join_summary(holdings, first_holders, "id")
+    links = materialize(linked.groupBy("owner", "first_holder").count(), "links")
+    roots = connected_components(links.drop("count")).withColumnRenamed("node", "owner")
 
+    own_ids = F.when(F.col("owner") == F.col("first_holder"), F.col("count")).otherwise(0)
     members = (
         links.groupBy("owner")
-        .agg(F.count_if(F.col("owner") == F.col("first_holder")).alias("ids_first_held"))
+        .agg(F.sum(own_ids).alias("ids_first_held"))
         .join(roots, "owner", "left")
         .withColumn("group_owner", F.coalesce("root", "owner"))
     )

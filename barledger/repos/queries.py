@@ -32,3 +32,15 @@ def link_related_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that are connected by renames and transfers."""
     responses = read_table(spark, data_dir, "repo_responses")
     return owners.link_related_owners(read_table(spark, data_dir, "repos"), responses)
+
+
+def vanished_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored repositories that have since been deleted or moved to another account."""
+    stored = owners.latest_repos(read_table(spark, data_dir, "repos"))
+    return crawls.vanished_repos(stored, read_table(spark, data_dir, "repo_responses"))
+
+
+def review_account_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, misspelt, unknown and forgotten entries of the list of accounts."""
+    responses = read_table(spark, data_dir, "repo_responses")
+    return owners.review_account_list(read_table(spark, data_dir, "repo_owners"), responses)

@@ -42,6 +42,7 @@ RAW_PRICES = schema_of(
     fetched_at=INSTANT,
     landed_at=INSTANT,
 )
+PROVIDER_BARS = schema_of(ticker=TEXT, **dict.fromkeys(PRICE_COLUMNS, DOUBLE), date=INSTANT)
 PRICES = schema_of(
     ticker=TEXT, openn=MONEY, high=MONEY, low=MONEY, close=MONEY, date=WALL_TIME, difference=MONEY
 )

@@ -1,4 +1,4 @@
-"""Merging rows into Parquet tables by key. Only the partitions that get rows are read or written."""
+"""Merging rows into Parquet tables by key. Only partitions that get rows are read or written."""
 
 from collections.abc import Callable, Sequence
 

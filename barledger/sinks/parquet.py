@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barledger.errors import LoadError
 from barledger.folders import Folder, OwnFolder
 from barledger.names import split_table_name
 from barledger.operators.columns import conform_types
@@ -25,9 +26,11 @@ from barledger.sinks.layouts import PARTITION, Layout
 
 log = logging.getLogger(__name__)
 
+# Readers skip names that start with an underscore.
 _STAGING = "_staging"
 _PENDING = "_PENDING"
 _INSTALLED = "_INSTALLED"
+_OUTDATED = "_OUTDATED"
 
 
 class ParquetTable:
@@ -67,6 +70,9 @@ class ParquetTable:
 
     def ensure(self) -> None:
         """Create the table if it is absent, and finish any rewrite that was interrupted."""
+        own_prefixes = (f"{PARTITION}=", "_", ".")
+        if not all(name.startswith(own_prefixes) for name in self._folder.names()):
+            raise LoadError(f"{self.path} holds other files; append their rows to a new table")
         self._folder.create()
         staging = self._folder / _STAGING
         for staged in (staging / name for name in staging.names()):
@@ -102,9 +108,11 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. The old ones stay until the new ones are completely written."""
-        before = {name: self._files(name) for name in self.partitions()}
+        old = {name: Folder(self.spark, self._partition_path(name)) for name in self.partitions()}
+        for folder in old.values():
+            folder.mark(_OUTDATED)
         self.replace_partitions(rows)
-        self._clear([name for name, files in before.items() if self._files(name) == files])
+        self._clear([name for name, folder in old.items() if (folder / _OUTDATED).exists()])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows`, which come from elsewhere, fall into."""
@@ -145,9 +153,6 @@ class ParquetTable:
     def _partition_path(self, partition: str) -> str:
         return f"{self.path}/{PARTITION}={partition}"
 
-    def _files(self, partition: str) -> list[str]:
-        return Folder(self.spark, self._partition_path(partition)).names()
-
     def _writer(self, rows: DataFrame, distribute: bool = True) -> DataFrameWriter:
         placed = conform_types(rows, self.schema).withColumn(PARTITION, self.partition_of_row())
         distribute_by = self.layout.distribute_by if distribute else ()

@@ -20,14 +20,14 @@ EXPECTED_HEADER = ("open", "high", "low", "close", "volume", "dividends", "split
 
 def check_extract_columns(extracts: DataFrame) -> DataFrame:
     """Per extract, its shape and a `verdict` on whether it can be bound by position."""
-    data, width = F.col("data"), F.array_size("header")
+    data, width = F.col("data"), _size(F.col("header"))
     ragged = F.filter(data, lambda line: F.array_size(cells_of(line)) != width)
     shapes = _split_lines(extracts).select(
         "extract_id",
         "ticker",
-        F.coalesce(width, F.lit(0)).alias("column_count"),
-        F.coalesce(F.array_size(data), F.lit(0)).alias("data_lines"),
-        F.coalesce(F.array_size(ragged), F.lit(0)).alias("ragged_lines"),
+        width.alias("column_count"),
+        _size(data).alias("data_lines"),
+        _size(ragged).alias("ragged_lines"),
         _header_fault().alias("verdict"),
     )
     line_verdict = (
@@ -97,6 +97,10 @@ def _split_lines(extracts: DataFrame) -> DataFrame:
     )
 
 
+def _size(array: Column) -> Column:
+    return F.coalesce(F.array_size(array), F.lit(0))
+
+
 def _header_fault() -> Column:
     header = F.col("header")
     return (
@@ -110,7 +114,7 @@ def _data_cells(extracts: DataFrame, usable: Column, keep: list[str | Column]) -
     """One row with `cells` per line of a usable extract that is as wide as its header."""
     # Emptying unusable extracts, instead of filtering them, lets Spark split each body once.
     bodies = _split_lines(extracts).select(
-        *keep, F.array_size("header").alias("width"), F.when(usable, F.col("data")).alias("data")
+        *keep, _size(F.col("header")).alias("width"), F.when(usable, F.col("data")).alias("data")
     )
     lines = bodies.withColumn("line", F.explode_outer("data"))
     cells = lines.withColumn("cells", cells_of(F.col("line")))

@@ -14,7 +14,7 @@ Source = str | DataFrame
 def read_source(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
     if isinstance(source, DataFrame):
         return conform_types(source, schema)
-    return spark.read.schema(schema).parquet(source)
+    return spark.read.schema(schema).parquet(str(source)).select(*schema.names)
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -30,7 +30,7 @@ class StoredProvider:
 
 @dataclass(frozen=True)
 class WebProvider:
-    """Histories from a URL pattern with `{ticker}`, `{first_day}` and `{last_day}`, fetched once."""
+    """Histories fetched once from a URL with `{ticker}`, `{first_day}` and `{last_day}`."""
 
     service: Service
 

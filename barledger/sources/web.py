@@ -20,6 +20,7 @@ from barledger.operators.partitioning import spread
 from barledger.schemas import FLAG, INSTANT, INT, LONG, TEXT, schema_of
 
 OK = 200
+NOT_FOUND = 404
 _ANSWERS_PER_BATCH = 256
 
 

@@ -53,7 +53,7 @@ _FAILURES = Layout(
 def repo_catalog(landing: str, target: ParquetTable, run: StreamRun) -> DataFrame:
     """Keep each repository's last fetched record, with when it was first and last seen."""
     records = flatten_repos(run.read(target.spark, landing, schemas.REPO_RESPONSES))
-    seen = records.withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")})
+    seen = records.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("fetched_at")))
     changes = seen.select(*target.schema.names)
     run.for_each_batch(changes, lambda batch, _: merge(target, batch, _fold_records))
     return target.scan().drop("response_id", "element")

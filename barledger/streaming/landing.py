@@ -1,6 +1,6 @@
 """Reading a landing folder as a stream, and running that stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from barledger.folders import Folder
+from barledger.sinks import ParquetTable
+from barledger.sinks.merge import replace_keys
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,17 @@ class StreamRun:
             landing = f"{folder}{slash}{{{name}}}"
         return reader.parquet(landing)
 
-    def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        self.complete(rows.writeStream.outputMode(mode).foreachBatch(handle))
+    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        self.complete(rows.writeStream.foreachBatch(handle))
+
+    def mirror(self, aggregate: DataFrame, target: ParquetTable, keys: Sequence[str]) -> None:
+        """Keep `target` equal to a running aggregate, by merging in the groups that changed."""
+
+        def store(changed: DataFrame, _number: int) -> None:
+            # Spark 4.1 cannot cache a batch that claims a sort order; the shuffle drops the claim.
+            replace_keys(target, changed.repartition(*keys), keys)
+
+        self.complete(aggregate.writeStream.outputMode("update").foreachBatch(store))
 
     def complete(self, writer: DataStreamWriter) -> None:
         """Start the stream and wait for it to end; its failure is raised here."""

@@ -30,7 +30,9 @@ VERDICTS = Layout(
 )
 # A request has a run id; a landing has none.
 _TIMELINE = Layout(
-    schemas.schema_of(ticker=schemas.TEXT, at=schemas.INSTANT, run_id=schemas.LONG, day=schemas.DAY),
+    schemas.schema_of(
+        ticker=schemas.TEXT, at=schemas.INSTANT, run_id=schemas.LONG, day=schemas.DAY
+    ),
     partition_by="day",
     distribute_by=(PARTITION,),
 )

@@ -9,7 +9,7 @@ from barledger.operators import prices
 from barledger.operators.rows import dedup_by_key
 from barledger.sinks import ParquetTable
 from barledger.sinks.layouts import Layout
-from barledger.sinks.merge import append_missing, replace_keys
+from barledger.sinks.merge import append_missing
 from barledger.streaming.landing import StreamRun
 
 PRICE_LOG = Layout(
@@ -75,6 +75,5 @@ def latest_bars(landing: str, target: ParquetTable, run: StreamRun) -> DataFrame
         .agg(F.max(bar).alias("bar"))
         .select("ticker", "bar.*")
     )
-    changes = prices.in_cents(latest, keep=["row_id", "fetched_at"])
-    run.for_each_batch(changes, lambda batch, _: replace_keys(target, batch, ["ticker"]), "update")
+    run.mirror(prices.in_cents(latest, keep=["row_id", "fetched_at"]), target, ["ticker"])
     return target.scan()

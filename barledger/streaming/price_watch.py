@@ -10,7 +10,6 @@ from barledger.functions.dates import micros, time_slot, utc_day
 from barledger.functions.money import if_positive, is_finite
 from barledger.sinks import ParquetTable
 from barledger.sinks.layouts import PARTITION, Layout
-from barledger.sinks.merge import replace_keys
 from barledger.streaming.landing import StreamRun
 
 LANDING_HOURS = Layout(
@@ -42,8 +41,7 @@ def landing_monitor(
         F.count_if(delay > micros(late_after)).alias("late_rows"),
         F.unix_seconds(F.timestamp_micros(F.max(delay))).alias("max_delay_seconds"),
     )
-    keys = ["process_date", "hour_start"]
-    run.for_each_batch(hours, lambda batch, _: replace_keys(target, batch, keys), "update")
+    run.mirror(hours, target, ["process_date", "hour_start"])
     return target.scan()
 
 
