@@ -37,7 +37,8 @@ EDGE_TIMES = [
 ]
 STORED_DATES = ["2023-05-31", "2023-06-15", "2023-06-30", "2023-07-08", "2023-07-27", "2023-07-28"]
 ODD_DATES = [None, "", "2023-7-28", "2023-07-28 ", "2023-02-30", "28/07/2023", "other", "../é=1"]
-TYPED_DATES = [*ODD_DATES, "2023-07-28\n", "2023-07", "0000-01-01", "２０２３-07-28", "2024-2-29"]
+TYPED_DATES = [*ODD_DATES, "2023-07-28\n", "2023-07", "0000-01-01"]
+TYPED_DATES += ["２０２３-07-28", "2024-2-29"]
 HEADER = "Open,High,Low,Close,Volume,Dividends,Splits,Date"
 ODD_HEADERS = [HEADER.upper(), "Date,Close,Low,High,Open", f"{HEADER},Open", f" {HEADER}", "<html>"]
 ODD_CELLS = ["", "n/a", "inf", "NaN", " 1", "1d", "+2.675", "-1.005", "1e2", "15E-3", "1e8", "0x1"]
@@ -50,7 +51,8 @@ ODD_JSON = {
     "updated_at": [None, "2023-06-01T24:00:00Z", "2023-06-01T12:00:00Z\n", "2023-03-12T02:30:00Z"],
 }
 ODD_ELEMENTS = [None, 3, '{"id": 1}', [{"id": 1}], {}, {"ID": 1, " id": 2, "owner": {"id": 3}}]
-ODD_BODIES = [None, "", "[]", " [ ]\n", '{"id": 1}', '[{"id": 1}', "[1] x", "[1],[2]", "[]]", "null"]
+ODD_BODIES = [None, "", "[]", " [ ]\n", '{"id": 1}']
+ODD_BODIES += ['[{"id": 1}', "[1] x", "[1],[2]", "[]]", "null"]
 
 
 class Dice(random.Random):
@@ -59,8 +61,8 @@ class Dice(random.Random):
 
     def near_midnight(self):
         """Instants that tie, or lie five minutes or an hour apart, give or take a microsecond."""
-        offset = timedelta(seconds=150 * self.randint(-30, 30), microseconds=self.mostly(0, [1, -1]))
-        return utc("2023-07-28 00:00") + offset
+        seconds, nudge = 150 * self.randint(-30, 30), self.mostly(0, [1, -1])
+        return utc("2023-07-28 00:00") + timedelta(seconds=seconds, microseconds=nudge)
 
     def with_copies(self, rows):
         rows = rows + self.choices(rows, k=len(rows) // 5) + rows[:1] * (len(rows) // 2)
