@@ -42,7 +42,7 @@ def score_bar_anomalies(raw: DataFrame, tickers: DataFrame) -> DataFrame:
     context = _with_peer_move(_with_level(newest_bars(bars, _BAR)), tickers)
     measured = materialize(_measure(bars, context), "measures")
     scored = _score(join_summary(measured, _norms(measured.where("is_newest")), "ticker"))
-    return _rank(scored)
+    return _rank(materialize(scored, "scores"))
 
 
 def _with_level(newest: DataFrame) -> DataFrame:

@@ -34,15 +34,17 @@ def conform_types(
     `max_lengths` fails the job instead of being cut.
     """
     _require_columns(rows, schema.names)
-    columns = []
-    for field in schema:
-        value = _convert(F.col(field.name), rows.schema[field.name].dataType, field.dataType)
-        if max_lengths and field.name in max_lengths:
-            limit = max_lengths[field.name]
-            refusal = F.raise_error(f"{field.name} is longer than {limit} characters")
-            value = F.when(F.length(value) > limit, refusal).otherwise(value)
-        columns.append(value.alias(field.name))
-    return rows.select(*columns)
+    changed = {
+        field.name: _convert(F.col(field.name), source, field.dataType)
+        for field in schema
+        if (source := rows.schema[field.name].dataType) != field.dataType
+    }
+    for name, limit in (max_lengths or {}).items():
+        value = changed.get(name, F.col(name))
+        refusal = F.raise_error(f"{name} is longer than {limit} characters")
+        changed[name] = F.when(F.length(value) > limit, refusal).otherwise(value)
+    converted = rows.withColumns(changed) if changed else rows
+    return converted if rows.columns == schema.names else converted.select(*schema.names)
 
 
 def require_schema(found: StructType, declared: StructType, label: str) -> None:
@@ -63,8 +65,6 @@ def _require_columns(rows: DataFrame, names: Sequence[str]) -> None:
 
 
 def _convert(value: Column, source: DataType, target: DataType) -> Column:
-    if source == target:
-        return value
     if (source, target) == (INSTANT, WALL_TIME):
         return utc_wall_time(value)
     if (source, target) == (DOUBLE, MONEY):

@@ -30,11 +30,11 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
-def spread(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash rows over a fixed number of tasks, for work that is slow although its input is small.
 
-    By default every core gets a task, and there are no fewer than in any other shuffle.
+    Every core gets a task, and there are no fewer than in any other shuffle.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks or max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

@@ -18,9 +18,7 @@ def dedup_by_key(
     Spark picks each input partition's winner before the shuffle, so even a key that holds most of
     the rows sends only one row per partition.
     """
-    if not greatest_by:
-        return rows.dropDuplicates(list(keys))
-    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, greatest_by))
+    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, greatest_by or keys))
     placed = rows.withColumn("_place", F.row_number().over(greatest_first))
     return placed.where(F.col("_place") == 1).drop("_place")
 

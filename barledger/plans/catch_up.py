@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger import schemas
-from barledger.functions.dates import day_end, parse_date, parse_date_or_today, utc_day
+from barledger.functions.dates import day_end, day_in_window, parse_date, parse_date_or_today
 from barledger.operators import prices
 from barledger.schemas import SNAPSHOT_KEYS
 from barledger.scratch import materialize
@@ -58,7 +58,8 @@ def _snapshots_between(raw: DataFrame, first_day: date, last_day: date) -> DataF
     """Copy each bar to just those process dates of the range whose year can hold it."""
     first, last, instant = F.lit(first_day), F.lit(last_day), F.col("date")
     reach = (instant >= day_end(F.add_months(first, -12))) & (instant < day_end(last))
-    day = utc_day(instant)
+    history = prices.in_cents(prices.newest_bars(raw.where(reach)))
+    day, process_date = F.col("date").cast(schemas.DAY), F.col("process_date")
     dates = F.sequence(F.greatest(first, day), F.least(last, F.date_add(day, _LONGEST_YEAR_DAYS)))
-    history = prices.newest_bars(raw.where(reach))
-    return prices.snapshot_rows(history.withColumn("process_date", F.explode(dates)))
+    copies = history.withColumn("process_date", F.explode(dates))
+    return prices.stamp_process_date(copies.where(day_in_window(day, process_date)), process_date)

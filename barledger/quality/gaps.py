@@ -12,6 +12,8 @@ from barledger.operators.prices import FETCH_ORDER, newest_fetches
 from barledger.schemas import DAY
 from barledger.scratch import materialize
 
+_SESSION = ["exchange", "trade_day"]
+
 
 def missing_trading_days(
     snapshots: DataFrame, tickers: DataFrame, trading_days: DataFrame, as_of: date
@@ -23,11 +25,11 @@ def missing_trading_days(
     """
     day, delisted_on = F.col("trade_day"), F.col("delisted_on")
     calendar_order = Window.partitionBy("exchange").orderBy(day)
-    sessions = trading_days.where(day_in_window(day, as_of)).withColumns(
-        {
-            "session": F.row_number().over(calendar_order),
-            "next_day": F.lead(day).over(calendar_order),
-        }
+    sessions = (
+        _sessions(trading_days)
+        .where(day_in_window(day, as_of))
+        .withColumn("session", F.row_number().over(calendar_order))
+        .withColumn("next_day", F.lead(day).over(calendar_order))
     )
     listed = day.between(F.coalesce("listed_on", day), F.coalesce(delisted_on, day))
     is_last = F.col("next_day").isNull() | (F.col("next_day") > delisted_on).eqNullSafe(True)
@@ -58,7 +60,7 @@ def fill_price_gaps(bars: DataFrame, tickers: DataFrame, trading_days: DataFrame
     return (
         spans.join(tickers.select("ticker", "exchange"), "ticker")
         .withColumn("trade_day", F.explode(F.sequence("source_day", "until")))
-        .join(trading_days, ["exchange", "trade_day"], "left_semi")
+        .join(trading_days, _SESSION, "left_semi")
         .select("ticker", day, "close", "source_day", (F.col("source_day") < day).alias("filled"))
     )
 
@@ -70,7 +72,7 @@ def find_broken_fetches(
 
     `is_newest` marks those that a full refresh would take, cutting the ticker's history short.
     """
-    fetch = ["ticker", *FETCH_ORDER]
+    fetch, sessions = ["ticker", *FETCH_ORDER], _sessions(trading_days)
     fetch_day, day = utc_day(F.col("fetched_at")), F.col("trade_day")
     span = {
         "since": F.greatest(F.date_add(F.add_months(fetch_day, -12), 1), "listed_on"),
@@ -81,14 +83,14 @@ def find_broken_fetches(
         raw.select(*fetch, utc_day(F.col("date")).alias("trade_day"))
         .distinct()
         .join(tickers, "ticker")
-        .join(trading_days.withColumn("traded", F.lit(True)), trading_days.columns, "left")
+        .join(sessions.withColumn("traded", F.lit(True)), _SESSION, "left")
         .withColumns(span)
         .groupBy(*fetch, *calendar)
         .agg(F.count_if(in_span & F.col("traded")).alias("fetched_sessions")),
         "fetches",
     )
-    sessions = fetches.select(*calendar).distinct().join(trading_days, "exchange").where(in_span)
-    expected = sessions.groupBy(*calendar).agg(F.count("*").alias("expected_sessions"))
+    due = fetches.select(*calendar).distinct().join(sessions, "exchange").where(in_span)
+    expected = due.groupBy(*calendar).agg(F.count("*").alias("expected_sessions"))
     newest = newest_fetches(fetches, ["ticker"]).withColumn("is_newest", F.lit(True))
     return (
         join_summary(fetches, expected, calendar)
@@ -97,3 +99,7 @@ def find_broken_fetches(
         .select(*fetch, "expected_sessions", "fetched_sessions", "is_newest")
         .fillna({"is_newest": False})
     )
+
+
+def _sessions(trading_days: DataFrame) -> DataFrame:
+    return trading_days.select(*_SESSION).distinct()

@@ -19,12 +19,12 @@ CLEAN_BARS = Layout(RAW_PRICES)
 FAULTY_BARS = Layout(schema_of(RAW_PRICES, reasons=TEXT))
 
 
-def bar_faults() -> Column:
-    """The names of all faults of a landed row, joined by commas; empty for a clean row."""
+def bar_faults() -> dict[str, Column]:
+    """Each fault's name and the test for it, in the order in which faults are reported."""
     values = [F.col(name) for name in PRICE_COLUMNS]
     opening, high, low, close = values
     outside = (F.least(opening, close) < low) | (F.greatest(opening, close) > high)
-    faults = {
+    return {
         "no_date": F.col("date").isNull(),
         "future_date": F.col("date") >= day_end(F.col("process_date")),
         "null_price": reduce(or_, (value.isNull() for value in values)),
@@ -33,7 +33,6 @@ def bar_faults() -> Column:
         "not_positive": reduce(or_, (is_finite(value) & (value <= 0) for value in values)),
         "out_of_range": reduce(and_, map(is_finite, values)) & outside,
     }
-    return F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
 
 
 def quarantine_bad_bars(source: Source, clean: ParquetTable, quarantine: ParquetTable) -> DataFrame:
@@ -43,11 +42,13 @@ def quarantine_bad_bars(source: Source, clean: ParquetTable, quarantine: Parquet
     without a shuffle and keep their repeats.
     """
     raw = read_source(clean.spark, source, RAW_PRICES)
-    judged = raw.withColumn("reasons", bar_faults())
+    faults = bar_faults()
+    faulty = reduce(or_, faults.values()).eqNullSafe(True)
+    reasons = F.concat_ws(",", *(F.when(found, name) for name, found in faults.items()))
     quarantine.ensure()
-    quarantine.replace(dedup_by_key(judged.where(F.col("reasons") != ""), ["row_id"]))
+    quarantine.replace(dedup_by_key(raw.where(faulty), ["row_id"]).withColumn("reasons", reasons))
     clean.ensure()
-    clean.replace(judged.where(F.col("reasons") == ""))
+    clean.replace(raw.where(~faulty))
     return quarantine.scan()
 
 
@@ -56,22 +57,22 @@ def count_duplicate_bars(raw: DataFrame) -> DataFrame:
 
     A date is in conflict if it came with more than one set of prices.
     """
-    bar = ["process_date", "ticker", "date"]
-    deliveries = raw.groupBy(*bar, "row_id", *PRICE_COLUMNS).count()
+    load = ["process_date", "ticker"]
     varies = [
         ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in PRICE_COLUMNS
     ]
-    dates = deliveries.groupBy(*bar).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        reduce(or_, varies).alias("conflicting"),
-    )
-    return dates.groupBy("process_date", "ticker").agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("distinct_rows").alias("distinct_rows"),
-        F.count("*").alias("distinct_dates"),
-        F.count_if("conflicting").alias("conflicting_dates"),
+    deliveries = raw.groupBy(*load, "row_id").count()
+    dates = raw.groupBy(*load, "date").agg(reduce(or_, varies).alias("conflicting"))
+    return (
+        deliveries.unionByName(dates, allowMissingColumns=True)
+        .groupBy(*load)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("count").alias("distinct_rows"),
+            F.count("conflicting").alias("distinct_dates"),
+            F.count_if("conflicting").alias("conflicting_dates"),
+        )
     )
 
 

@@ -1,7 +1,7 @@
 WITH bars AS (${daily_bars}),
 sessions AS (
     SELECT ticker, trade_day
-    FROM tickers JOIN trading_days USING (exchange)
+    FROM tickers JOIN (SELECT DISTINCT * FROM trading_days) USING (exchange)
     WHERE trade_day <= (SELECT max(bars.trade_day) FROM bars WHERE bars.ticker = tickers.ticker)
 )
 SELECT sessions.ticker, sessions.trade_day, close, bars.trade_day AS source_day,

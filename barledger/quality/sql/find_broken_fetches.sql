@@ -7,7 +7,8 @@ WITH fetches AS (
 )
 SELECT ticker, fetched_at, fetch_id, count(*) AS expected_sessions,
        count(*) FILTER (list_contains(days, trade_day)) AS fetched_sessions, age = 1 AS is_newest
-FROM fetches JOIN tickers USING (ticker) JOIN trading_days USING (exchange)
+FROM fetches JOIN tickers USING (ticker)
+JOIN (SELECT DISTINCT * FROM trading_days) USING (exchange)
 WHERE trade_day > fetch_day - INTERVAL 12 MONTH AND trade_day < fetch_day
   AND trade_day BETWEEN coalesce(listed_on, trade_day) AND coalesce(delisted_on, trade_day)
 GROUP BY ticker, fetched_at, fetch_id, age

@@ -3,7 +3,7 @@ WITH expected AS (
         SELECT 1 FROM price_snapshots AS stored
         WHERE stored.ticker = tickers.ticker AND date::DATE = trade_day AND close IS NOT NULL
     ) AS priced
-    FROM tickers JOIN trading_days USING (exchange)
+    FROM tickers JOIN (SELECT DISTINCT * FROM trading_days) USING (exchange)
     WHERE trade_day BETWEEN greatest(listed_on, DATE '2022-07-29')
                         AND least(delisted_on, DATE '2023-07-28')
 ), numbered AS (

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.folders import Folder, OwnFolder
+from barledger.session import EVEN_SPLITS, temporarily
+
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,16 +38,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     which Spark decides whether it may be broadcast.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(path)
+    with temporarily(rows.sparkSession, EVEN_SPLITS):
+        rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lost blocks are recomputed."""
-    already_cached = rows.is_cached
+    if rows.is_cached:
+        yield rows
+        return
+    with temporarily(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows.persist()
     try:
-        yield rows if already_cached else rows.persist()
+        yield rows
     finally:
-        if not already_cached:
-            rows.unpersist()
+        rows.unpersist()

@@ -1,10 +1,16 @@
-"""The Spark session of the command line. Library functions run on whichever session they get."""
+"""Sessions and their settings. Library functions run on whichever session they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's default counts every file as at least 4 MB. Prices compress so well that this is a great
+# many rows, and tasks end up few and uneven.
+EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
+
 SETTINGS = {
+    **EVEN_SPLITS,
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,3 +29,19 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """A session that splits skewed joins and keeps stream state off the heap."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some of the session's settings inside the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

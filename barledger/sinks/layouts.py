@@ -14,7 +14,7 @@ class Layout:
     """A table's columns and physical arrangement.
 
     `partition_by` is a SQL expression that names a row's folder, `part=<value>`, in letters,
-    digits, dashes and underscores. The columns themselves stay in the files, so no value has to
+    digits, signs and underscores. The columns themselves stay in the files, so no value has to
     survive being a folder name. `distribute_by` and `sort_by` do what a warehouse's distribution
     and sort keys do.
     """
@@ -34,7 +34,7 @@ def hash_bucket(column: str, buckets: int = 8) -> str:
 # order in which rows landed and need no shuffle; compaction gathers each ticker's rows.
 SNAPSHOTS = Layout(
     schemas.PRICE_SNAPSHOTS,
-    partition_by=r"if(process_date rlike r'\A\d{4}-\d\d-\d\d\z', process_date, 'other')",
+    partition_by=r"if(process_date rlike r'\A[+-]?\d{4,7}-\d\d-\d\d\z', process_date, 'other')",
     sort_by=("ticker", "date"),
 )
 PRICES = Layout(schemas.PRICES, distribute_by=("date",), sort_by=("date", "ticker"))

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from barledger.operators.columns import conform_types
 from barledger.operators.partitioning import cluster_for_write
 from barledger.schemas import TEXT, schema_of
 from barledger.scratch import scratch_folder
+from barledger.session import EVEN_SPLITS, temporarily
 from barledger.sinks.catalog import find_table, register_table
 from barledger.sinks.layouts import PARTITION, Layout
 
@@ -103,7 +104,7 @@ class ParquetTable:
         return self.spark.read.parquet(*paths, mergeSchema=True).schema if paths else self.schema
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, self.path, "append")
         self._update_catalog()
 
     def replace(self, rows: DataFrame) -> None:
@@ -116,7 +117,7 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows`, which come from elsewhere, fall into."""
-        self._overwrite(self._writer(rows))
+        self._overwrite(rows)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Replace `partitions` with `rows` that were derived from them.
@@ -131,7 +132,7 @@ class ParquetTable:
             return
         staged = OwnFolder(self._folder / _STAGING, "rewrite")
         try:
-            self._writer(rows).mode("append").parquet(staged.path)
+            self._write(rows, staged.path, "append")
         except Exception:
             staged.remove()
             raise
@@ -153,19 +154,21 @@ class ParquetTable:
     def _partition_path(self, partition: str) -> str:
         return f"{self.path}/{PARTITION}={partition}"
 
-    def _writer(self, rows: DataFrame, distribute: bool = True) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, mode: str, distribute: bool = True) -> None:
         placed = conform_types(rows, self.schema).withColumn(PARTITION, self.partition_of_row())
         distribute_by = self.layout.distribute_by if distribute else ()
         arranged = cluster_for_write(placed, distribute_by, [PARTITION, *self.layout.sort_by])
-        return arranged.write.partitionBy(PARTITION)
+        writer = arranged.write.partitionBy(PARTITION).option("partitionOverwriteMode", "dynamic")
+        with temporarily(rows.sparkSession, EVEN_SPLITS):
+            writer.mode(mode).parquet(path)
 
-    def _overwrite(self, writer: DataFrameWriter) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _overwrite(self, rows: DataFrame, distribute: bool = True) -> None:
+        self._write(rows, self.path, "overwrite", distribute)
         self._update_catalog()
 
     def _install(self, staged: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet(staged.path, recursiveFileLookup=True)
-        self._overwrite(self._writer(rows, distribute=False))
+        self._overwrite(rows, distribute=False)
         staged.change_mark(_PENDING, _INSTALLED)
 
     def _clear(self, partitions: Collection[str]) -> None:

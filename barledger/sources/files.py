@@ -14,7 +14,9 @@ Source = str | DataFrame
 def read_source(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
     if isinstance(source, DataFrame):
         return conform_types(source, schema)
-    return spark.read.schema(schema).parquet(str(source)).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(str(source))
+    # Folders named like `key=value` add or move columns.
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -95,9 +95,10 @@ def judge_repos(responses: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(*map(_field_fault, PAYLOAD_FIELDS)))
     )
     source_text = F.when(whole_response, F.col("body")).otherwise(F.to_json("value"))
+    # The explode keeps a later filter on `reason` from being rewritten into a copy of all checks.
     return (
         records.where(~(whole_response & F.col("is_listing")))
-        .withColumn("fault", fault)
+        .withColumn("fault", F.explode(F.array(fault)))
         .select(
             "response_id",
             "element",

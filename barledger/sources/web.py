@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from barledger.operators.partitioning import spread
 from barledger.schemas import FLAG, INSTANT, INT, LONG, TEXT, schema_of
 
 OK = 200
@@ -113,9 +112,9 @@ def fetch(
 ) -> DataFrame:
     """Ask `service` once for each row of `requests`, and return the raw answers beside `keys`.
 
-    Each task holds one connection, so `service.connections` limits the load on the service. With
-    `page_key`, that key is counted up for as long as a further page is announced. Every action on
-    the result fetches again: store it before using it.
+    There are `service.connections` tasks, by default one per core, each with one call at a time.
+    With `page_key`, that key is counted up for as long as a further page is announced. Every action
+    on the result fetches again: store it before using it.
     """
     schema = schema_of(
         requests.select(*keys).schema,
@@ -142,6 +141,7 @@ def fetch(
         while chunk := list(islice(answers, _ANSWERS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    fetched = spread(requests, keys, service.connections).mapInArrow(fetch_batches, schema)
+    tasks = service.connections or requests.sparkSession.sparkContext.defaultParallelism
+    fetched = requests.repartition(tasks, *keys).mapInArrow(fetch_batches, schema)
     own_id = F.xxhash64(*keys, "fetched_at")
     return fetched.withColumn("response_id", F.coalesce("response_id", own_id))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from barledger.folders import Folder
+from barledger.session import EVEN_SPLITS, temporarily
 from barledger.sinks import ParquetTable
 from barledger.sinks.merge import replace_keys
 
@@ -17,11 +18,13 @@ class StreamRun:
     """Where a job remembers its progress, and at what pace it runs.
 
     Without an `interval`, such as "1 minute", the job loads what has landed and then stops.
+    `partitions` overrides the session's shuffle partitions; a checkpoint keeps its first value.
     """
 
     checkpoint: str
     files_per_batch: int | None = None
     interval: str | None = None
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
         """The Parquet files in the folder `landing`, or that one file, as they appear."""
@@ -35,7 +38,7 @@ class StreamRun:
         return reader.parquet(landing)
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        self.complete(rows.writeStream.foreachBatch(handle))
+        self._complete(rows.sparkSession, rows.writeStream.foreachBatch(handle))
 
     def mirror(self, aggregate: DataFrame, target: ParquetTable, keys: Sequence[str]) -> None:
         """Keep `target` equal to a running aggregate, by merging in the groups that changed."""
@@ -44,12 +47,20 @@ class StreamRun:
             # Spark 4.1 cannot cache a batch that claims a sort order; the shuffle drops the claim.
             replace_keys(target, changed.repartition(*keys), keys)
 
-        self.complete(aggregate.writeStream.outputMode("update").foreachBatch(store))
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+        self._complete(aggregate.sparkSession, writer)
 
-    def complete(self, writer: DataStreamWriter) -> None:
+    def append_to(self, rows: DataFrame, path: str) -> None:
+        """Append each batch to a Parquet folder exactly once."""
+        self._complete(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
+
+    def _complete(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         """Start the stream and wait for it to end; its failure is raised here."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        partitions = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
+        # A stream works on a copy of the settings that it is started with.
+        with temporarily(spark, EVEN_SPLITS | partitions):
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

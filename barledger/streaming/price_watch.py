@@ -55,7 +55,7 @@ def move_alerts(
 ) -> DataFrame:
     """Append one alert per ticker, day and direction once close over open reaches a threshold.
 
-    The state holds one key per alert raised, and Spark's file sink writes each batch once.
+    The state holds one key per alert raised, so a bar that is fetched again raises none.
     """
     spark = tickers.sparkSession
     ratio = if_positive(F.col("close")) / if_positive(F.col("open"))
@@ -67,5 +67,5 @@ def move_alerts(
         .dropDuplicates()
         .join(tickers.select("ticker", "company", "sector"), "ticker", "left")
     )
-    run.complete(alerts.writeStream.format("parquet").option("path", alerts_path))
+    run.append_to(alerts, alerts_path)
     return spark.read.schema(alerts.schema).parquet(alerts_path)

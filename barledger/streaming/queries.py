@@ -25,14 +25,15 @@ def stream_append_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's most recent bar."""
     target = ParquetTable.scratch(spark, price_tables.LATEST_BARS)
-    return price_tables.latest_bars(table_path(data_dir, "raw_prices"), target, _first_run(spark))
+    landing = table_path(data_dir, "raw_prices")
+    return price_tables.latest_bars(landing, target, _first_run(spark, small_state=True))
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows received, without a close and late, by hour of fetch."""
     target = ParquetTable.scratch(spark, price_watch.LANDING_HOURS)
     landing = table_path(data_dir, "raw_prices")
-    return price_watch.landing_monitor(landing, target, _first_run(spark))
+    return price_watch.landing_monitor(landing, target, _first_run(spark, small_state=True))
 
 
 def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         landing=table_path(data_dir, "raw_prices"),
         tickers=read_table(spark, data_dir, "tickers"),
         alerts_path=scratch_folder(spark, "alerts"),
-        run=_first_run(spark),
+        run=_first_run(spark, small_state=True),
     )
 
 
@@ -69,5 +70,7 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_watch.failure_bursts(landing, target, _first_run(spark))
 
 
-def _first_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_folder(spark, "checkpoint"))
+def _first_run(spark: SparkSession, small_state: bool = False) -> StreamRun:
+    """A new checkpoint. A state partition costs a file per batch, so small state gets few."""
+    cores = spark.sparkContext.defaultParallelism
+    return StreamRun(scratch_folder(spark, "checkpoint"), partitions=cores if small_state else None)

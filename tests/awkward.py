@@ -78,7 +78,7 @@ def write_awkward_dataset(folder, seed=1):
         "price_extracts": [_extract(dice, number) for number in range(60)],
         "run_parameters": [_request(dice, number) for number in range(200)],
         "tickers": [_ticker(dice, ticker) for ticker in [*TICKERS[1:], "NEVER"]],
-        "trading_days": _trading_days(dice),
+        "trading_days": dice.with_copies(_trading_days(dice)),
         "repo_responses": dice.with_copies([_response(dice, number) for number in range(300)]),
         "repos": dice.with_copies([_repo(dice) for _ in range(200)]),
         "repo_owners": [{"owner": owner} for owner in [*OWNERS[2:], "bo", "unknown"]],

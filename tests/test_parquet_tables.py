@@ -64,7 +64,7 @@ def test_a_failed_write_leaves_the_stored_rows(table):
 def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(table, monkeypatch):
     expected = rows_of(table.scan().distinct())
 
-    def stop_after_dropping_old_files(_writer):
+    def stop_after_dropping_old_files(_rows, distribute):
         shutil.rmtree(Path(table.path) / "part=2023-07-27")
         raise ConnectionError("made to fail")
 
