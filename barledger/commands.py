@@ -166,7 +166,7 @@ def crawl(
 
     The URL pattern may use {owner} and {page}. Give the same crawl id again to finish a crawl.
     """
-    owners = read_source(spark, accounts, schemas.REPO_OWNERS)
+    owners = read_source(spark, accounts, schemas.ACCOUNTS)
     service = _service(url_pattern, "application/json", connections)
     pages = ParquetTable(spark, landing, fetching.LANDED_PAGES)
     fetching.crawl_accounts(owners, crawl_id, service, pages)

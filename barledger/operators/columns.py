@@ -21,7 +21,7 @@ def bind_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     """Rename columns. Unlike in `withColumnsRenamed`, an unknown name is an error."""
-    _require_columns(rows, list(new_names))
+    require_columns(rows, list(new_names))
     return rows.withColumnsRenamed(dict(new_names))
 
 
@@ -33,7 +33,7 @@ def conform_types(
     Instants become UTC wall time and doubles are rounded to cents. A text over its limit in
     `max_lengths` fails the job instead of being cut.
     """
-    _require_columns(rows, schema.names)
+    require_columns(rows, schema.names)
     changed = {
         field.name: _convert(F.col(field.name), source, field.dataType)
         for field in schema
@@ -58,7 +58,7 @@ def require_schema(found: StructType, declared: StructType, label: str) -> None:
         )
 
 
-def _require_columns(rows: DataFrame, names: Sequence[str]) -> None:
+def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
     missing = [name for name in names if name not in rows.columns]
     if missing:
         raise SchemaMismatchError(f"{missing} not found among the columns {rows.columns}")

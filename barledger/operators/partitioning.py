@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def cluster_for_write(
@@ -19,15 +20,17 @@ def cluster_for_write(
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows that may have a hot key to a summary with one row per key.
 
     Spark broadcasts the summary if it measures small. Otherwise it splits the hot partition of
     `rows`, but only if both sides come straight from a shuffle. An aggregate on the join key does
-    not, so the summary gets a shuffle of its own.
+    not, so the summary gets a shuffle of its own: by a hash, which a retried task will repeat.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    key_hash = F.xxhash64(on) if isinstance(on, str) else F.xxhash64(*on)
+    shuffled = summary.withColumn("_hash", key_hash).hint("rebalance", "_hash").drop("_hash")
+    return rows.join(shuffled, on, how)
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def load_repo_catalog(accounts: Source, source: Source, target: Table, quarantin
     A response that was delivered twice counts once, but a repository that is in three responses
     adds three rows. The report holds the responses and elements that do not fit the table.
     """
-    owners = read_source(target.spark, accounts, schemas.schema_of(owner=schemas.TEXT))
+    owners = read_source(target.spark, accounts, schemas.ACCOUNTS)
     responses = read_source(target.spark, source, schemas.REPO_RESPONSES)
     # Copies are dropped after parsing, so that five fields are shuffled instead of whole bodies.
     parsed = judge_repos(of_accounts(responses, owners))

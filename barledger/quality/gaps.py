@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import day_in_window, utc_day
 from barledger.operators.bars import in_day_order
-from barledger.operators.partitioning import join_summary
+from barledger.operators.partitioning import join_summary, spread
 from barledger.operators.prices import FETCH_ORDER, newest_fetches
 from barledger.schemas import DAY
 from barledger.scratch import materialize
@@ -23,23 +23,21 @@ def missing_trading_days(
     Only sessions between listing and delisting are expected. A stretch is `stale` if it runs to
     the last expected session, which means that the feed has stopped or never started.
     """
-    day, delisted_on = F.col("trade_day"), F.col("delisted_on")
-    calendar_order = Window.partitionBy("exchange").orderBy(day)
-    sessions = (
-        _sessions(trading_days)
-        .where(day_in_window(day, as_of))
-        .withColumn("session", F.row_number().over(calendar_order))
-        .withColumn("next_day", F.lead(day).over(calendar_order))
-    )
-    listed = day.between(F.coalesce("listed_on", day), F.coalesce(delisted_on, day))
-    is_last = F.col("next_day").isNull() | (F.col("next_day") > delisted_on).eqNullSafe(True)
-    expected = tickers.join(sessions, "exchange").where(listed).withColumn("is_last", is_last)
-    priced = snapshots.where(F.col("close").isNotNull()).select(
-        "ticker", F.col("date").cast(DAY).alias("trade_day")
-    )
+    day = F.col("trade_day")
+    in_year, days = day_in_window(day, as_of), F.sort_array(F.collect_set(day))
+    # Each of these arrays holds at most 366 days, and only the missing ones become rows.
+    calendars = trading_days.where(in_year).groupBy("exchange").agg(days.alias("sessions"))
+    closes = snapshots.dropna(subset="close").withColumn("trade_day", F.col("date").cast(DAY))
+    priced = closes.where(in_year).groupBy("ticker").agg(days.alias("priced"))
+    missing = F.array_except("expected", F.coalesce("priced", F.array()))
+    session = F.array_position("expected", day)
     # Along a stretch, the session number and the count of missing days rise in step.
     return (
-        expected.join(priced.distinct(), priced.columns, "left_anti")
+        spread(tickers.join(calendars, "exchange"), ["ticker"])
+        .join(priced, "ticker", "left")
+        .withColumn("expected", F.filter("sessions", _is_listed))
+        .withColumn("trade_day", F.explode(missing))
+        .withColumns({"session": session, "is_last": day == F.element_at("expected", -1)})
         .withColumn("stretch", F.col("session") - F.row_number().over(in_day_order()))
         .groupBy("ticker", "stretch")
         .agg(
@@ -72,7 +70,7 @@ def find_broken_fetches(
 
     `is_newest` marks those that a full refresh would take, cutting the ticker's history short.
     """
-    fetch, sessions = ["ticker", *FETCH_ORDER], _sessions(trading_days)
+    fetch, sessions = ["ticker", *FETCH_ORDER], trading_days.select(*_SESSION).distinct()
     fetch_day, day = utc_day(F.col("fetched_at")), F.col("trade_day")
     span = {
         "since": F.greatest(F.date_add(F.add_months(fetch_day, -12), 1), "listed_on"),
@@ -101,5 +99,5 @@ def find_broken_fetches(
     )
 
 
-def _sessions(trading_days: DataFrame) -> DataFrame:
-    return trading_days.select(*_SESSION).distinct()
+def _is_listed(day: Column) -> Column:
+    return day.between(F.coalesce("listed_on", day), F.coalesce("delisted_on", day))

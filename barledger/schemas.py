@@ -73,7 +73,8 @@ REPO_RESPONSES = schema_of(
 REPOS = schema_of(
     owner=TEXT, id=LONG, project_name=TEXT, url=TEXT, created=WALL_TIME, updated=WALL_TIME
 )
-REPO_OWNERS = schema_of(owner=TEXT, added_at=INSTANT)
+ACCOUNTS = schema_of(owner=TEXT)
+REPO_OWNERS = schema_of(ACCOUNTS, added_at=INSTANT)
 
 DATASET = {
     "raw_prices": RAW_PRICES,

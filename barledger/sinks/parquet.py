@@ -7,6 +7,7 @@ modes, and only inside the table's own `part=` folders.
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Collection
 from datetime import date
 
@@ -96,6 +97,8 @@ class ParquetTable:
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows. With `partitions`, no other folder is even listed."""
         chosen = [name for name in self.partitions() if partitions is None or name in partitions]
+        if not chosen:
+            return self.spark.range(0).select().to(self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self._partition_path, chosen))
 
     def stored_schema(self) -> StructType:
@@ -158,9 +161,13 @@ class ParquetTable:
         placed = conform_types(rows, self.schema).withColumn(PARTITION, self.partition_of_row())
         distribute_by = self.layout.distribute_by if distribute else ()
         arranged = cluster_for_write(placed, distribute_by, [PARTITION, *self.layout.sort_by])
-        writer = arranged.write.partitionBy(PARTITION).option("partitionOverwriteMode", "dynamic")
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Hadoop commits all it finds under this number, even what a killed job left there.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
         with temporarily(rows.sparkSession, EVEN_SPLITS):
-            writer.mode(mode).parquet(path)
+            arranged.write.partitionBy(PARTITION).options(**options).mode(mode).parquet(path)
 
     def _overwrite(self, rows: DataFrame, distribute: bool = True) -> None:
         self._write(rows, self.path, "overwrite", distribute)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barledger.operators.bars import daily_bars
-from barledger.operators.columns import conform_types
+from barledger.operators.columns import conform_types, require_columns
 from barledger.schemas import DATASET
 
 # Jobs take their input as the path of a Parquet file or folder, or as rows already at hand.
@@ -12,11 +12,11 @@ Source = str | DataFrame
 
 
 def read_source(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
+    """A job's input. Absent columns raise, since Spark would read them as nulls to be loaded."""
     if isinstance(source, DataFrame):
         return conform_types(source, schema)
-    rows = spark.read.schema(schema).parquet(str(source))
-    # Folders named like `key=value` add or move columns.
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+    require_columns(spark.read.parquet(str(source)), schema.names)
+    return _read_declared(spark, str(source), schema)
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -25,9 +25,15 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_source(spark, table_path(data_dir, table), DATASET[table])
+    return _read_declared(spark, table_path(data_dir, table), DATASET[table])
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's snapshots, reduced to one bar per ticker and day."""
     return daily_bars(read_table(spark, data_dir, "price_snapshots"))
+
+
+def _read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(path)
+    # Folders named like `key=value` add or move columns.
+    return rows if rows.columns == schema.names else rows.select(*schema.names)

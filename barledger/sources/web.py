@@ -76,7 +76,9 @@ class HttpTransport:
         with reply:
             body = reply.read().decode("utf-8", errors="replace")
             has_next = 'rel="next"' in reply.headers.get("Link", "")
-            return Answer(reply.status, body, has_next if reply.status == OK else None)
+            # A `file:` URL, such as a mounted mirror, answers without a status.
+            status = reply.status or OK
+            return Answer(status, body, has_next if status == OK else None)
 
 
 @dataclass(frozen=True)

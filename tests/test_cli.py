@@ -3,7 +3,7 @@ import pytest
 from barledger import cli
 from barledger.sinks import ParquetTable, layouts
 from barledger.sources.files import table_path
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -69,3 +69,20 @@ def test_named_queries_can_be_listed_and_written(spark, run, awkward_dir, tmp_pa
     assert run("query", name="row_count", data=awkward_dir, as_of="2023-01-01") == 1
     assert run("query", name="row_count", data=awkward_dir, output=tmp_path / "out") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_sql(awkward_dir, "row_count"))
+
+
+def test_fetching_from_a_mirror_of_files(spark, run, tmp_path):
+    # The provider's answers are made up for this test.
+    history = "Date,Open,High,Low,Close\n2023-07-27 00:00:00-04:00,1,3,1,2.5"
+    (tmp_path / "AAA.csv").write_text(history)
+    (tmp_path / "ada-1.json").write_text("[]")
+    accounts, prices, pages = (str(tmp_path / name) for name in ("accounts", "prices", "pages"))
+    spark.sql("SELECT 'ada' AS owner").write.parquet(accounts)
+
+    options = {"url_pattern": f"{tmp_path.as_uri()}/{{ticker}}.csv", "process_date": "2023-07-28"}
+    assert run("fetch-snapshot", tickers="AAA", target=prices, **options) == 0
+    assert rows_of(spark.read.parquet(prices), "ticker", "difference") == [("AAA", 1.5)]
+
+    pattern = f"{tmp_path.as_uri()}/{{owner}}-{{page}}.json"
+    assert run("crawl", accounts=accounts, crawl_id=1, url_pattern=pattern, landing=pages) == 0
+    assert rows_of(spark.read.parquet(pages), "owner", "status", "body") == [("ada", 200, "[]")]

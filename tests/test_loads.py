@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from barledger import schemas
-from barledger.errors import EmptyExtractError, VerificationError
+from barledger.errors import EmptyExtractError, SchemaMismatchError, VerificationError
 from barledger.plans import catch_up, current_prices, price_loads, repo_loads, upkeep
 from barledger.plans.requested_loads import run_requested_loads
 from barledger.quality import landed as landed_checks
@@ -106,6 +106,14 @@ def test_a_refresh_replaces_everything_and_reports_repeats(spark, new_table):
     assert price_loads.refresh_prices(raw(spark), target).rows.isEmpty()
 
 
+def test_a_refresh_from_the_wrong_file_is_refused(spark, new_table, awkward_dir):
+    target = new_table(layouts.PRICES)
+    price_loads.refresh_prices(raw(spark, landed(1)), target)
+    with pytest.raises(SchemaMismatchError):
+        price_loads.refresh_prices(table_path(awkward_dir, "tickers"), target)
+    assert target.scan().count() == 1
+
+
 def test_every_csv_line_is_either_appended_or_reported(spark, new_table):
     # The damaged extracts are made up for this test.
     header, line = "Open,High,Low,Close,Volume,Dividends,Splits,Date", "1,2,1,2,5,0,0,never"

@@ -78,6 +78,15 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(table, monkeypatch):
     assert table.scan_snapshot(date(2023, 7, 27)).isEmpty()
 
 
+def test_files_left_by_a_killed_append_are_not_committed_by_the_next(spark, table):
+    before = table.scan().count()
+    leftover = Path(table.path, "_temporary/0/task_202307280600_0001_m_000000/part=2023-07-27")
+    leftover.mkdir(parents=True)
+    shutil.copy(data_files(table, "2023-07-27")[0], leftover / "part-killed.parquet")
+    table.append(frame(spark, [stored("2023-07-27")], table.schema))
+    assert table.scan().count() == before + 1
+
+
 def test_compacted_files_are_in_ticker_and_date_order(spark, awkward_dir):
     rows = read_table(spark, awkward_dir, "price_snapshots")
     table = ParquetTable.copy_of(rows, layouts.SNAPSHOTS)

@@ -6,6 +6,7 @@ import pytest
 
 from barledger.analytics.market import top_daily_movers
 from barledger.operators import prices
+from barledger.operators.partitioning import join_summary
 from barledger.sources import extracts, listings
 from barledger.sources.files import read_bars, read_table
 from tests.support import plan_of
@@ -50,3 +51,15 @@ def test_json_bodies_are_parsed_once_in_the_jvm(verbose, sample_dir, parse):
 def test_csv_bodies_are_split_once(verbose, sample_dir, parse):
     plan = plan_of(parse(read_table(verbose, sample_dir, "price_extracts")))
     assert plan.count("replace(body") == 1 and "Exchange" not in plan
+
+
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
