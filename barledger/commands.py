@@ -23,6 +23,7 @@ from barledger.plans import (
 )
 from barledger.sinks import Database, DatabaseTable, ParquetTable, Table, layouts
 from barledger.sources.files import read_source
+from barledger.sources.jdbc import read_jdbc
 from barledger.sources.providers import WebProvider
 from barledger.sources.web import Service
 from barledger.streaming import crawl_watch, overdue, price_tables, price_watch
@@ -54,6 +55,17 @@ def query(
         result.show(truncate=40)
 
 
+def show(spark: SparkSession, target: str, rows: int = 20, jdbc_url: str | None = None) -> None:
+    """Print a stored table's schema, its first rows and its row count."""
+    if jdbc_url:
+        table = read_jdbc(_database(spark, jdbc_url), target)
+    else:
+        table = spark.read.parquet(target).drop(layouts.PARTITION)
+    table.printSchema()
+    table.show(rows, truncate=40)
+    print(f"{table.count()} rows")
+
+
 def fetch_snapshot(
     spark: SparkSession,
     tickers: Sequence[str],
@@ -237,6 +249,7 @@ def watch_requests(
 
 ALL = (
     query,
+    show,
     fetch_snapshot,
     load_snapshot,
     import_snapshots,
@@ -261,10 +274,13 @@ ALL = (
 def _table(spark: SparkSession, target: str, layout: layouts.Layout, url: str | None) -> Table:
     if url is None:
         return ParquetTable(spark, target, layout)
-    user, password = os.getenv("BARLEDGER_DB_USER"), os.getenv("BARLEDGER_DB_PASSWORD")
-    database = Database(spark, url, user, password, os.getenv("BARLEDGER_JDBC_CLASS"))
     split_on = "date" if "date" in layout.schema.names else "id"
-    return DatabaseTable(database, target, layout.schema, split_on=split_on)
+    return DatabaseTable(_database(spark, url), target, layout.schema, split_on=split_on)
+
+
+def _database(spark: SparkSession, url: str) -> Database:
+    user, password = os.getenv("BARLEDGER_DB_USER"), os.getenv("BARLEDGER_DB_PASSWORD")
+    return Database(spark, url, user, password, os.getenv("BARLEDGER_JDBC_CLASS"))
 
 
 def _service(url_pattern: str, accept: str, connections: int | None = None) -> Service:

@@ -2,10 +2,12 @@
 
 Each bar is measured in four ways: how far its close lies from the closes around it, how wide its
 range is, how its move departs from that of its sector on the same day, and its volume. What is
-normal is learnt per ticker as the median and the quartile spread of each measure, which the
-outliers being looked for cannot shift.
+normal is learnt per ticker as each measure's median and its spread to either side. Rare outliers
+cannot shift those, while a habit, such as a thin stock's days without trades, widens them.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from barledger.scratch import materialize
 LEAST_SPREADS = {"level": 0.005, "range": 0.002, "peer_move": 0.002, "volume": 0.1}
 _BAR = ["ticker", "trade_day"]
 _NEIGHBOURS = 3
-_QUARTILE_SPREAD_OF_NORMAL = 1.349
+_TAIL = 0.05
+_TAIL_DEVIATIONS = NormalDist().inv_cdf(1 - _TAIL)
 _MIN_PEERS = 5
 
 
@@ -81,10 +84,10 @@ def _measure(bars: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def _norms(measured: DataFrame) -> DataFrame:
-    quartiles = [
-        F.percentile(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in LEAST_SPREADS
+    norms = [
+        F.percentile(name, [_TAIL, 0.5, 1 - _TAIL]).alias(f"{name}_norm") for name in LEAST_SPREADS
     ]
-    return measured.groupBy("ticker").agg(*quartiles)
+    return measured.groupBy("ticker").agg(*norms)
 
 
 def _score(measured: DataFrame) -> DataFrame:
@@ -110,8 +113,9 @@ def _three_digits(score: Column) -> Column:
 
 
 def _deviation(measure: str) -> Column:
-    lower, median, upper = (F.col(f"{measure}_quartiles")[place] for place in range(3))
-    spread = F.greatest((upper - lower) / _QUARTILE_SPREAD_OF_NORMAL, F.lit(LEAST_SPREADS[measure]))
+    lower, median, upper = (F.col(f"{measure}_norm")[place] for place in range(3))
+    reach = F.when(F.col(measure) < median, median - lower).otherwise(upper - median)
+    spread = F.greatest(reach / _TAIL_DEVIATIONS, F.lit(LEAST_SPREADS[measure]))
     return F.coalesce((F.col(measure) - median) / spread, F.lit(0.0))
 
 

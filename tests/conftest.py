@@ -9,9 +9,9 @@ from tests.awkward import write_awkward_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on the session's zone shows."""
+    """A session far from UTC, so that any dependence on its zone shows. Tasks get two tries."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",

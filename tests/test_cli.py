@@ -45,7 +45,7 @@ def test_snapshot_commands_work_on_one_table_in_turn(run, awkward_dir, tmp_path)
         assert run(command, target=target, **options) == 0
 
 
-def test_commands_with_tables_of_their_own(spark, run, awkward_dir, tmp_path):
+def test_commands_with_tables_of_their_own(run, awkward_dir, tmp_path, capsys):
     raw, responses, accounts, tickers, requests = (
         table_path(awkward_dir, name)
         for name in ("raw_prices", "repo_responses", "repo_owners", "tickers", "run_parameters")
@@ -60,7 +60,8 @@ def test_commands_with_tables_of_their_own(spark, run, awkward_dir, tmp_path):
     }
     for command, options in commands.items():
         assert run(command, target=tmp_path / command, **options) == 0
-        assert not spark.read.parquet(str(tmp_path / command)).isEmpty()
+        assert run("show", target=tmp_path / command) == 0
+        assert int(capsys.readouterr().out.split()[-2]) > 0
 
 
 def test_named_queries_can_be_listed_and_written(spark, run, awkward_dir, tmp_path, capsys):

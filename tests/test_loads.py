@@ -1,9 +1,10 @@
 """Loads can be repeated, and a refused load changes nothing, in Parquet and in a database."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from barledger import schemas
 from barledger.errors import EmptyExtractError, SchemaMismatchError, VerificationError
@@ -49,6 +50,19 @@ def test_the_daily_load_replaces_only_its_own_date(spark, snapshots):
         assert rows_of(loaded.rows.where("ticker <> 'NEW'")) == others
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, snapshots):
+    def die_on_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made to fail")
+
+    sound = raw(spark, *(landed(number, close=float(number)) for number in range(40)))
+    source = sound.repartition(2).mapInArrow(die_on_first_try, sound.schema)
+    price_loads.load_price_snapshot(source, snapshots, "2023-07-28")
+    stored_closes = rows_of(snapshots.scan_snapshot(date(2023, 7, 28)), "close")
+    assert stored_closes == [(number,) for number in range(40)]
+
+
 def test_an_empty_extract_keeps_the_old_snapshot(spark, snapshots):
     before = rows_of(snapshots.scan())
     too_old = raw(spark, landed(1, "2022-07-28"), landed(2, None))

@@ -112,7 +112,7 @@ def test_clusters_of_very_unequal_size_are_found_from_a_coarse_histogram(spark):
     assert len(pairs) == len({cluster for _, cluster in pairs}) == 4
 
 
-def test_planted_anomalies_lead_the_review_queue_but_a_sector_crash_does_not(spark):
+def test_planted_anomalies_lead_the_review_queue_but_crashes_and_habits_do_not(spark):
     dice, rows = np.random.default_rng(4), []
     for ticker in "ABCDEF":
         for day in range(60):
@@ -121,6 +121,8 @@ def test_planted_anomalies_lead_the_review_queue_but_a_sector_crash_does_not(spa
             prices = {"open": opening, "high": close * 1.06, "low": close * 0.94, "close": close}
             volume, when = int(dice.lognormal(10, 0.3)), date(2023, 5, 1) + timedelta(days=day)
             rows.append(landed(len(rows), str(when), ticker=ticker, v=volume, **prices))
+    for idle in rows[300::5]:
+        idle["v"] = 0
     rows[10].update({name: rows[10][name] * 100 for name in schemas.PRICE_COLUMNS})
     rows[80]["v"] *= 1000
     rows[150]["high"] *= 1.5
