@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,9 +37,10 @@ class Folder:
         entries = self._file_system.listStatus(self._handle)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def mark(self, marker: str) -> None:
-        """Put an empty marker file into the folder."""
-        self._file_system.create((self / marker)._handle, True).close()
+    def mark(self, marker: str, text: str = "") -> None:
+        """Put a small marker file into the folder."""
+        with closing(self._file_system.create((self / marker)._handle, True)) as stream:
+            stream.write(text.encode())
 
     def change_mark(self, old: str, new: str) -> None:
         if not self._file_system.rename((self / old)._handle, (self / new)._handle):

@@ -77,11 +77,10 @@ def find_broken_fetches(
         "until": F.least(F.date_sub(fetch_day, 1), "delisted_on"),
     }
     in_span, calendar = day.between(F.col("since"), F.col("until")), ["exchange", *span]
+    fetched_days = raw.select(*fetch, utc_day(F.col("date")).alias("trade_day")).distinct()
+    traded = sessions.withColumn("traded", F.lit(True))
     fetches = materialize(
-        raw.select(*fetch, utc_day(F.col("date")).alias("trade_day"))
-        .distinct()
-        .join(tickers, "ticker")
-        .join(sessions.withColumn("traded", F.lit(True)), _SESSION, "left")
+        join_summary(fetched_days.join(tickers, "ticker"), traded, _SESSION, "left")
         .withColumns(span)
         .groupBy(*fetch, *calendar)
         .agg(F.count_if(in_span & F.col("traded")).alias("fetched_sessions")),

@@ -1,10 +1,11 @@
 """Merging rows into Parquet tables by key. Only partitions that get rows are read or written."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barledger.folders import Folder
 from barledger.scratch import cached
 from barledger.sinks.parquet import ParquetTable
 
@@ -79,3 +80,22 @@ def append_missing(target: ParquetTable, rows: DataFrame, keys: Sequence[str]) -
         ).first()
         nearby = target.scan(touched).where(F.col(keys[0]).between(least, greatest))
         target.append(rows.join(nearby.select(*keys).distinct(), list(keys), "left_anti"))
+
+
+def append_once(
+    target: ParquetTable, rows: DataFrame, partitions: Collection[str], receipt: Folder
+) -> None:
+    """Append rows that have no key, so that a repeat with the same `receipt` adds just the rest.
+
+    The receipt lists the files that `partitions` had before the first try. Whatever lies in other
+    files was appended by a try that stopped, and is not appended again.
+    """
+    stored, listing = target.scan(partitions), receipt / "files"
+    files = {path.rpartition("/")[2] for path in stored.inputFiles()}
+    if not listing.exists():
+        receipt.mark("draft", "\n".join(files))
+        receipt.change_mark("draft", "files")
+    elif added := files - {line.value for line in target.spark.read.text(listing.path).collect()}:
+        appended = stored.where(F.col("_metadata.file_name").isin(added))
+        rows = rows.select(*target.schema.names).exceptAll(appended)
+    target.append(rows)

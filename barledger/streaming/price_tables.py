@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger import schemas
+from barledger.folders import Folder
 from barledger.functions.money import is_finite
 from barledger.operators import prices
 from barledger.operators.rows import dedup_by_key
 from barledger.sinks import ParquetTable
 from barledger.sinks.layouts import Layout
-from barledger.sinks.merge import append_missing
+from barledger.sinks.merge import append_missing, append_once
 from barledger.streaming.landing import StreamRun
 
 PRICE_LOG = Layout(
@@ -21,32 +22,35 @@ LATEST_BARS = Layout(
     schemas.schema_of(schemas.PRICES, row_id=schemas.LONG, fetched_at=schemas.INSTANT),
     sort_by=("ticker",),
 )
-_RECEIVED = Layout(
-    schemas.schema_of(schemas.PRICE_SNAPSHOTS, batch=schemas.LONG),
-    partition_by="concat(process_date, '_', batch)",
-)
 
 
 def load_snapshots_incrementally(landing: str, target: ParquetTable, run: StreamRun) -> DataFrame:
     """Keep each process date's snapshot equal to all rows that have landed for it.
 
-    A snapshot may land in pieces, days apart. Each batch files its rows beside the checkpoint under
-    their date and its own number, where a replay overwrites them, and then rebuilds just those
-    dates from all their pieces. Landed files are read once and may be archived afterwards.
+    A snapshot may land in pieces, days apart. The batch that first brings a date replaces what the
+    table held for it, and notes beside the checkpoint that it did. Later batches only append, so a
+    late piece costs its own size. Landed files may be archived once they are loaded.
     """
-    received = ParquetTable(target.spark, f"{run.checkpoint}/received", _RECEIVED)
+    notes = Folder(target.spark, run.checkpoint) / "snapshots"
+    process_date = F.col("process_date")
     target.ensure()
 
     def load(batch: DataFrame, number: int) -> None:
-        received.replace_partitions(batch.withColumn("batch", F.lit(number)))
-        date_of = {piece: piece.partition("_")[0] for piece in received.partitions()}
-        touched = {day for piece, day in date_of.items() if piece == f"{day}_{number}"}
-        if touched:
-            pieces = [piece for piece, day in date_of.items() if day in touched]
-            target.replace_partitions(received.scan(pieces))
+        dates = set(target.partitions_of(batch))
+        begun = dict(note.split("_") for note in (notes / "begun").names())
+        fresh = {day for day in dates if int(begun.get(day, number)) == number}
+        rows = prices.in_cents(batch, keep=["process_date"])
+        for day in fresh:
+            (notes / "begun").mark(f"{day}_{number}")
+        if fresh:
+            target.replace_partitions(rows.where(process_date.isin(fresh)))
+        if continued := dates - fresh:
+            receipt = notes / f"batch-{number}"
+            append_once(target, rows.where(process_date.isin(continued)), continued, receipt)
 
     landed = run.read(target.spark, landing, schemas.RAW_PRICES)
-    run.for_each_batch(prices.snapshot_rows(landed), load)
+    counting = prices.select_prices(prices.trailing_window(landed, process_date), ["process_date"])
+    run.for_each_batch(prices.stamp_process_date(counting, process_date), load)
     return target.scan()
 
 

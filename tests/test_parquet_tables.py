@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from barledger import schemas
 from barledger.errors import LoadError
+from barledger.folders import Folder
 from barledger.plans import upkeep
 from barledger.scratch import scratch_folder, shared_root
 from barledger.sinks import ParquetTable, layouts
 from barledger.sinks.catalog import find_table
+from barledger.sinks.merge import append_once
 from barledger.sources.files import read_table
 from tests.support import frame, rows_of, stored
 
@@ -87,6 +89,17 @@ def test_files_left_by_a_killed_append_are_not_committed_by_the_next(spark, tabl
     assert table.scan().count() == before + 1
 
 
+def test_an_append_that_stopped_halfway_is_completed_with_its_repeats(spark, table, tmp_path):
+    days, before = ["2023-07-27", "2023-07-28"], data_files(table)
+    rows = frame(spark, map(stored, days * 3), table.schema)
+    expected = rows_of(table.scan().union(rows))
+    append_once(table, rows, days, Folder(spark, str(tmp_path)))
+    min(set(data_files(table)) - set(before)).unlink()
+    for _ in range(2):
+        append_once(table, rows, days, Folder(spark, str(tmp_path)))
+        assert rows_of(table.scan()) == expected
+
+
 def test_compacted_files_are_in_ticker_and_date_order(spark, awkward_dir):
     rows = read_table(spark, awkward_dir, "price_snapshots")
     table = ParquetTable.copy_of(rows, layouts.SNAPSHOTS)

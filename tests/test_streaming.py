@@ -44,19 +44,20 @@ class Landing:
             order = random.Random(7).sample(range(rows.num_rows), rows.num_rows)
             pq.write_table(rows.take(order[piece::PIECES]), self.root / table / f"{piece}.parquet")
 
-    def forget_first_commit(self):
+    def forget_commit(self, batch):
         """As if the job had stopped after writing its batch but before recording that."""
-        for name in ("0", ".0.crc"):
+        for name in (str(batch), f".{batch}.crc"):
             Path(self.run.checkpoint, "commits", name).unlink(missing_ok=True)
 
     def check(self, name, job):
         job()
         self.deliver(0)
         job()
-        self.forget_first_commit()
+        self.forget_commit(0)
         for piece in range(1, PIECES):
             self.deliver(piece)
         job()
+        self.forget_commit(PIECES - 1)
         assert_same_rows(job(), run_sql(self.data_dir, name))
 
 
