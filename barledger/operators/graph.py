@@ -16,21 +16,12 @@ def follow_links(links: DataFrame) -> DataFrame:
     """Walk the links (`node`, `target`), at most one per node, to their end.
 
     Returns `node`, the final `target` and `hops`, and leaves out nodes that run into a loop. Each
-    pass doubles the distance walked. While any walk can still end, a pass ends at least one.
+    pass quadruples the distance walked. While any walk can still end, a pass ends at least one.
     """
     walks = links.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)})
     open_before = None
     while True:
-        onward = walks.select(
-            F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward")
-        )
-        doubled = walks.join(onward, "target", "left").select(
-            "node",
-            F.coalesce("onward.target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            F.coalesce("onward.ended", F.lit(True)).alias("ended"),
-        )
-        walks = materialize(doubled, "walks")
+        walks = materialize(_double(_double(walks)), "walks")
         still_open = walks.where(~F.col("ended")).count()
         if still_open in (0, open_before):
             return walks.where("ended").drop("ended")
@@ -56,6 +47,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links))
 
 
+def _double(walks: DataFrame) -> DataFrame:
+    """Extend each walk by the walk that starts at its target; without one, it has ended."""
+    onward = walks.select(
+        F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward")
+    )
+    return walks.join(onward, "target", "left").select(
+        "node",
+        F.coalesce("onward.target", "target").alias("target"),
+        (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+        F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+    )
+
+
 def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch by one link per node, to the least node it reaches within the batch."""
     for batch in batches:

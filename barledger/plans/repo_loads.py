@@ -12,7 +12,7 @@ from barledger.sinks import ParquetTable, Table
 from barledger.sinks.layouts import Layout
 from barledger.sinks.merge import upsert
 from barledger.sources.files import Source, read_source
-from barledger.sources.listings import RECORD_ORDER, flatten_repos, judge_repos
+from barledger.sources.listings import RECORD_ORDER, check_repos, flatten_repos
 
 REJECTED_RECORDS = Layout(
     schemas.schema_of(
@@ -35,24 +35,26 @@ def load_repo_catalog(accounts: Source, source: Source, target: Table, quarantin
     """Append every valid record in the responses of the listed accounts.
 
     A response that was delivered twice counts once, but a repository that is in three responses
-    adds three rows. The report holds the responses and elements that do not fit the table.
+    adds three rows. Responses and elements that do not fit go to `quarantine`, which is the report.
     """
     owners = read_source(target.spark, accounts, schemas.ACCOUNTS)
     responses = read_source(target.spark, source, schemas.REPO_RESPONSES)
     # Copies are dropped after parsing, so that five fields are shuffled instead of whole bodies.
-    parsed = judge_repos(of_accounts(responses, owners))
-    with cached(dedup_by_key(parsed, ["response_id", "element"])) as judged:
-        rejects = store_rejects(judged.where(F.col("reason").isNotNull()), quarantine)
+    parsed = check_repos(of_accounts(responses, owners))
+    with cached(dedup_by_key(parsed, ["response_id", "element"])) as checked:
+        rejects = store_rejects(checked.where(F.col("reason").isNotNull()), quarantine)
         target.ensure()
-        target.append(judged.where(F.col("reason").isNull()))
+        target.append(checked.where(F.col("reason").isNull()))
     return Loaded(target.scan(), rejects)
 
 
 def quarantine_repo_records(source: Source, quarantine: Table) -> DataFrame:
-    """Store and return every response and record that cannot be loaded, with place and reason."""
-    judged = judge_repos(read_source(quarantine.spark, source, schemas.REPO_RESPONSES))
-    rejects = judged.where(F.col("reason").isNotNull()).select(*quarantine.schema.names)
-    return store_rejects(rejects.distinct(), quarantine)
+    """Replace `quarantine` with every response and record that cannot be loaded, and return it."""
+    checked = check_repos(read_source(quarantine.spark, source, schemas.REPO_RESPONSES))
+    rejects = checked.where(F.col("reason").isNotNull()).select(*quarantine.schema.names)
+    quarantine.ensure()
+    quarantine.replace(rejects.distinct())
+    return quarantine.scan()
 
 
 def upsert_repo_catalog(source: Source, target: ParquetTable) -> DataFrame:

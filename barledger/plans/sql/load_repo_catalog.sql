@@ -1,5 +1,5 @@
 SELECT * FROM repos
 UNION ALL
 SELECT owner, id, project_name, url, created, updated
-FROM (${judged_elements})
+FROM (${checked_elements})
 WHERE fault IS NULL AND owner IN (SELECT owner FROM repo_owners)

@@ -37,7 +37,7 @@ def vanished_repos(stored: DataFrame, responses: DataFrame) -> DataFrame:
 
     Loads never delete, so these linger in the catalog. `fate` is 'moved' if another account lists
     the id, the least such being `new_owner`, and else 'gone'. Accounts without a complete crawl are
-    not judged, since a lost page is no deletion.
+    not checked, since a lost page is no deletion.
     """
     records = _listed_records(responses)
     pages = materialize(_chosen_pages(records), "pages")

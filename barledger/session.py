@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 # many rows, and tasks end up few and uneven.
 EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 
-SETTINGS = {
-    **EVEN_SPLITS,
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
+    **EVEN_SPLITS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,9 +28,16 @@ SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session that splits skewed joins and keeps stream state off the heap."""
-    chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    """A session that splits skewed joins and keeps stream state off the heap.
+
+    SQL settings that the cluster or the caller has made are left as they are.
+    """
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -79,7 +79,7 @@ def flatten_repos(responses: DataFrame) -> DataFrame:
     return records.select("owner", *columns, *RECORD_ORDER).where(F.col("id").isNotNull())
 
 
-def judge_repos(responses: DataFrame) -> DataFrame:
+def check_repos(responses: DataFrame) -> DataFrame:
     """Check responses and their elements against the repository table's types.
 
     There is one row per element and one, with element 0, per unusable response. Rows that can be

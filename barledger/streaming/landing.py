@@ -33,9 +33,9 @@ class StreamRun:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if Folder(spark, landing).is_file():
             # The file source takes folders and patterns only.
-            folder, slash, name = landing.rpartition("/")
+            folder, slash, name = str(landing).rpartition("/")
             landing = f"{folder}{slash}{{{name}}}"
-        return reader.parquet(landing)
+        return reader.parquet(str(landing))
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         self._complete(rows.sparkSession, rows.writeStream.foreachBatch(handle))

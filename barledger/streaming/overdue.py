@@ -2,7 +2,7 @@
 
 A stream-to-stream outer join needs watermarks, which would drop late rows and hold back the last
 requests, and it pairs each request with every row that answers it. Instead both streams go into one
-timeline table, and each batch judges again the requests of the days that it can affect.
+timeline table, and each batch matches anew the requests of the days that it can affect.
 """
 
 from datetime import date, timedelta
@@ -58,7 +58,7 @@ def overdue_requests(
     )
     target.ensure()
 
-    def judge(batch: DataFrame, _number: int) -> None:
+    def update_verdicts(batch: DataFrame, _number: int) -> None:
         with cached(batch.distinct().withColumn("day", utc_day(F.col("at")))) as arrived:
             timeline.append(arrived)
             days = {date.fromisoformat(name) for name in timeline.partitions_of(arrived)}
@@ -67,7 +67,7 @@ def overdue_requests(
         verdicts = match_requests(timeline.scan(in_view), wait)
         target.replace_partitions(verdicts.where(F.col("day").isin(affected)))
 
-    run.for_each_batch(events, judge)
+    run.for_each_batch(events, update_verdicts)
     return target.scan().drop("day")
 
 

@@ -3,7 +3,7 @@
 import json
 
 from barledger import schemas
-from barledger.sources.listings import flatten_repos, judge_repos
+from barledger.sources.listings import check_repos, flatten_repos
 from tests.support import frame, rows_of
 
 RECORD = {
@@ -22,9 +22,9 @@ def responses(spark, *bodies):
 
 def test_only_strictly_well_formed_arrays_are_listings(spark):
     bodies = ["[1,]", "[NaN]", "['a']", "[01]", "[1]]", "[1],0]", '["a\tb"]', "[1] // x", '"[1]"']
-    judged = judge_repos(responses(spark, *bodies, "[]"))
+    checked = check_repos(responses(spark, *bodies, "[]"))
     expected = [("bad_body", body) for body in sorted(bodies)]
-    assert rows_of(judged, "reason", "source_text") == expected
+    assert rows_of(checked, "reason", "source_text") == expected
 
 
 def test_the_last_of_a_repeated_key_counts(spark):
@@ -34,8 +34,8 @@ def test_the_last_of_a_repeated_key_counts(spark):
 
 def test_a_faulty_element_keeps_its_text_and_spares_its_neighbours(spark):
     faulty = {**RECORD, "id": "7", "name": "x" * 256}
-    judged = judge_repos(responses(spark, json.dumps([RECORD, faulty, None, RECORD])))
-    found = rows_of(judged, "element", "field", "reason", "source_text")
+    checked = check_repos(responses(spark, json.dumps([RECORD, faulty, None, RECORD])))
+    found = rows_of(checked, "element", "field", "reason", "source_text")
     assert [row[:3] for row in found] == [
         (1, None, None),
         (2, "id", "bad_value"),

@@ -7,6 +7,7 @@ import pytest
 from barledger.analytics.market import top_daily_movers
 from barledger.operators import prices
 from barledger.operators.partitioning import join_summary
+from barledger.operators.rows import dedup_by_key
 from barledger.sources import extracts, listings
 from barledger.sources.files import read_bars, read_table
 from tests.support import plan_of
@@ -33,7 +34,12 @@ def test_winners_are_picked_before_each_shuffle(verbose, sample_dir):
     assert plan.count("Exchange") == plan.count(", Partial") == 2
 
 
-@pytest.mark.parametrize("parse", [listings.flatten_repos, listings.judge_repos])
+def test_copies_are_dropped_before_the_shuffle(verbose, sample_dir):
+    plan = plan_of(dedup_by_key(read_table(verbose, sample_dir, "raw_prices"), ["row_id"]))
+    assert ", Partial" in plan.split("Exchange")[1]
+
+
+@pytest.mark.parametrize("parse", [listings.flatten_repos, listings.check_repos])
 def test_json_bodies_are_parsed_once_in_the_jvm(verbose, sample_dir, parse):
     plan = plan_of(parse(read_table(verbose, sample_dir, "repo_responses")))
     assert plan.count("parseJson") == 1 and "Exchange" not in plan and "Python" not in plan

@@ -1,6 +1,9 @@
 """Arrival order, batch boundaries, restarts and replayed batches change no stream's result."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -42,7 +45,8 @@ class Landing:
         for table in self.tables:
             rows = pq.read_table(table_path(self.data_dir, table))
             order = random.Random(7).sample(range(rows.num_rows), rows.num_rows)
-            pq.write_table(rows.take(order[piece::PIECES]), self.root / table / f"{piece}.parquet")
+            pq.write_table(rows.take(order[piece::PIECES]), self.root / "arriving")
+            (self.root / "arriving").rename(self.root / table / f"{piece}.parquet")
 
     def forget_commit(self, batch):
         """As if the job had stopped after writing its batch but before recording that."""
@@ -98,3 +102,18 @@ def test_overdue_requests(spark, landing):
     landing.check(
         "stream_overdue_requests", lambda: overdue.overdue_requests(*folders, target, landing.run)
     )
+
+
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, landing, awkward_dir):
+    folder, run = landing.folder("raw_prices"), replace(landing.run, interval="200 milliseconds")
+    target = ParquetTable.scratch(spark, price_tables.PRICE_LOG)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(price_tables.append_prices, folder, target, run)
+        for piece in range(PIECES):
+            landing.deliver(piece)
+            committed, deadline = Path(run.checkpoint, "commits", str(piece)), time.time() + 120
+            while not (committed.exists() or job.done() or time.time() > deadline):
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+        assert_same_rows(job.result(), run_sql(awkward_dir, "stream_append_prices"))
