@@ -49,6 +49,9 @@ class Database:
     def __post_init__(self) -> None:
         if re.search(_SECRET_IN_URL, self.url):
             raise ValueError("pass the password on its own: URLs show up in plans and logs")
+        zone = self.spark._jvm.java.util.TimeZone.getDefault()
+        if zone.getRawOffset() or zone.useDaylightTime():
+            log.warning("JDBC shifts timestamps by the JVM's zone, %s; run it in UTC", zone.getID())
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
