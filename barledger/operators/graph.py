@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = links.where(F.col("node") != F.col("root")).distinct()
     while True:
-        links = materialize(links.mapInArrow(_solve_batches, links.schema), "links")
+        links = materialize(links.mapInArrow(solve_batches, links.schema), "links")
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -60,7 +60,7 @@ def _double(walks: DataFrame) -> DataFrame:
     )
 
 
-def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch by one link per node, to the least node it reaches within the batch."""
     for batch in batches:
         ends = pa.concat_arrays(batch.columns)
