@@ -9,11 +9,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barledger.llm import bpe, mixing, secret_scan
+from barledger.llm import bpe, mixing, neighbours, secret_scan
 from barledger.llm.exact_dedup import exact_duplicates
 from barledger.llm.html_text import extract_main_text
 from barledger.llm.license_templates import BASE_PHRASES
 from barledger.llm.licenses import scan_licenses
+from barledger.llm.quality import score_quality
 from barledger.llm.simhash import simhash_groups
 from barledger.sources.files import table_path
 
@@ -25,6 +26,17 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def is_held_out() -> Column:
+    """True for the third of the documents whose labels are kept for judging the classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that are labelled good and not held out. No other label is used."""
+    labels = read(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~is_held_out()).select("doc_id")
+
+
 def standard_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     """The byte-level vocabulary of 50,000 tokens in a folder, by default in `TOKENIZER_DIR`."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -49,6 +61,15 @@ def with_token_digests(encoded: DataFrame) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the chance that it is good, the verdict, and whether its label was held out."""
+    scores = score_quality(read(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     texts = extract_main_text(read(spark, data_dir, "pages"))
@@ -93,6 +114,13 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other rows with the largest inner product that were found."""
+    embeddings = read(spark, data_dir, "embeddings")
+    asking = embeddings.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search_graph(neighbours.build_graph(embeddings), asking, 20, exclude_self=True)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its secrets as `kind:start:end`, with counts and a digest of the base kinds."""
     docs = read(spark, data_dir, "documents")
