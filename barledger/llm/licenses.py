@@ -19,7 +19,7 @@ from barledger.llm.rows import document_key, text_of
 from barledger.scratch import materialize
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = "[a-z\x80-\U0010ffff0-9]+"
 
 # Names are matched by word pairs and must be exact. Notices take longer grams, or every "of the"
 # in the corpus would vote.

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"\x20\x09-\x0D"
-WORD = rf"[^{WHITE_SPACE}]+"
+# In Spark's patterns this is anything but those six characters.
+WORD = r"\S+"
 
 _SLAB_BYTES = 2 << 20
 

@@ -8,7 +8,7 @@ index serves patterns that mind case and patterns that do not.
 import operator
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
-from itertools import groupby
+from itertools import product
 from re import _parser as syntax
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 # A part of a pattern that stands for more strings than this is taken to match anything. That
 # weakens the query but never loses a match.
 _MOST_STRINGS = 8
+_STRETCH = 128
 
 
 class Clause(NamedTuple):
@@ -47,12 +48,25 @@ def trigrams_of(query: Query) -> set[str]:
 def trigram_index(texts: DataFrame, vocabulary: Collection[str] | None = None) -> DataFrame:
     """The postings (`trigram`, `key`) of a table of `key` and `text`.
 
-    Without a vocabulary every trigram is posted, and the stored index can answer any pattern.
+    Without a vocabulary every ASCII trigram is posted, and the stored index can answer any pattern.
     """
-    wanted = "(?s:...)" if vocabulary is None else _prefix_tree(sorted(vocabulary))
-    held = F.regexp_extract_all(F.lower("text"), F.lit(f"(?=({wanted}))"), 1)
-    postings = texts.select(F.explode_outer(F.array_distinct(held)).alias("trigram"), "key")
-    return postings.where(F.length("trigram") == 3)
+    # Short stretches of bytes keep the cost linear: finding a code point means counting up to it.
+    starts = F.sequence(F.lit(1), F.greatest(F.length("bytes"), F.lit(1)), F.lit(_STRETCH))
+    stretches = F.transform(starts, lambda start: F.substring("bytes", start, _STRETCH + 2))
+    trigram = F.substring("stretch", F.col("at"), 3).cast("string")
+    if vocabulary is None:
+        wanted = trigram.rlike(r"\A\p{ASCII}{3}\z")
+    else:
+        cases = (product(*zip(known, known.upper())) for known in vocabulary)
+        wanted = trigram.isin(sorted({"".join(letters) for case in cases for letters in case}))
+    return (
+        texts.select("key", F.col("text").cast("binary").alias("bytes"))
+        .select("key", F.explode_outer(stretches).alias("stretch"))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.lit(_STRETCH))))
+        .where(wanted)
+        .select(F.lower(trigram).alias("trigram"), "key")
+        .distinct()
+    )
 
 
 def matching_keys(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
@@ -75,15 +89,6 @@ def _holds(query: Query) -> Column:
     return reduce(operator.and_ if query.needs_all else operator.or_, parts)
 
 
-def _prefix_tree(strings: Iterable[str]) -> str:
-    """A pattern for sorted ASCII strings of one length that tests each shared prefix once."""
-    branches = [
-        rf"\x{ord(first):02x}" + _prefix_tree(string[1:] for string in group)
-        for first, group in groupby(filter(None, strings), key=lambda string: string[0])
-    ]
-    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
-
-
 def _clause(needs_all: bool, queries: Iterable[Query]) -> Query:
     parts = set()
     for query in queries:
