@@ -56,6 +56,7 @@ _FURNITURE_WORDS = frozenset(
 # Class names such as "has-sidebar" describe a layout and wrap the article too.
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _WRAPPERS = frozenset({"html", "head", "body"})
+_MENU_LINK_SHARE = 0.7
 
 
 def extract_main_text(
@@ -143,7 +144,8 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag("a")
         if tag in _VOID:
             return
-        node = self._open[-1][1]
+        # Some sites wrap the whole page in a form, or in a block named after its sidebar.
+        node = self._open[-1][1] or (self._nodes[0] if tag == "main" else None)
         if node is None or self._is_furniture(tag, dict(attrs)):
             node = None
         elif is_block:
@@ -238,7 +240,7 @@ def _select(nodes: list[_Node]) -> list[bool]:
     """Whether each node is content.
 
     A peak inside an `<article>` stands for the whole article, so that its headline and short
-    paragraphs stay. Elsewhere the headings beside a peak stay, and lists of links within it go.
+    paragraphs stay. Elsewhere the headings beside a peak stay, and menus within it go.
     """
     threshold, step = math.inf, nodes[0].peak
     while step:
@@ -252,6 +254,11 @@ def _select(nodes: list[_Node]) -> list[bool]:
             last_peak_under[peak.parent] = max(peak.number, last_peak_under.get(peak.parent, 0))
     for node in nodes[1:]:
         heads_peak = node.tag in _HEADINGS and node.number < last_peak_under.get(node.parent, 0)
-        is_link_list = not node.article and node.links > 1 and node.link_chars > 0.7 * node.chars
-        chosen[node.number] |= heads_peak or (chosen[node.parent.number] and not is_link_list)
+        chosen[node.number] |= heads_peak or (chosen[node.parent.number] and not _is_menu(node))
     return chosen
+
+
+def _is_menu(node: _Node) -> bool:
+    """Mostly links, outside an article. A paragraph or heading that is one link is still prose."""
+    is_prose = node.links <= 1 and (node.tag in ("", "p") or node.tag in _HEADINGS)
+    return node.link_chars > _MENU_LINK_SHARE * node.chars and not node.article and not is_prose

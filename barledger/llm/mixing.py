@@ -13,15 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barledger.llm.rows import (
-    WHITE_SPACE,
-    WORD,
-    column,
-    document_key,
-    one_row_per_key,
-    text_of,
-    with_offsets,
-)
+from barledger.llm.rows import WHITE_SPACE, WORD, column, document_key, one_row_per_key, text_of
+from barledger.operators.offsets import with_offsets, with_offsets_by_bucket
 from barledger.operators.partitioning import spread
 from barledger.scratch import materialize
 
@@ -111,8 +104,7 @@ def measure_corpus(
 def repeating_weights(corpus: MeasuredCorpus, cycle: list[float]) -> DataFrame:
     """Deal the weights in `cycle`, again and again, to the sources by code point, null last."""
     by_name = F.col("source").asc_nulls_last()
-    names = corpus.sources.select("stream.source", F.lit(1).alias("one")).repartitionByRange(by_name)
-    names = materialize(names.withColumn("bucket", F.spark_partition_id()), "source-names")
+    names = corpus.sources.select("stream.source", F.lit(1).alias("one"))
     weight = F.lit([float(weight) for weight in cycle])[F.col("offset") % len(cycle)]
     return with_offsets(names, "one", [], [by_name]).select("source", weight.alias("weight"))
 
@@ -182,7 +174,7 @@ def draw_shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFr
     tickets = drawing.agg(F.sum("draws")).first()[0] or 1
     drawing = drawing.withColumn("bucket", F.pmod(F.xxhash64("stream"), F.lit(_PACKING_BUCKETS)))
     last = F.col("offset") + F.col("draws") - 1
-    runs = with_offsets(drawing, "draws", [], ["stream"]).withColumn(
+    runs = with_offsets_by_bucket(drawing, "draws", [], ["stream"]).withColumn(
         "first", F.explode(F.sequence("offset", last, F.lit(_RUN)))
     )
     ticket = F.explode(F.sequence("first", F.least(F.col("first") + _RUN - 1, last)))
@@ -232,7 +224,7 @@ def _count_draws(targets: DataFrame, block_words: int) -> DataFrame:
 def _fill_slots(counts: DataFrame, quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Map each slot to a block. A short last block stays last, so a draw's words are known."""
     counts = counts.join(quotas, "stream").withColumn("bucket", _divided(F.col("shard"), _RUN))
-    draws = with_offsets(counts, "slots", ["stream"], ["shard"]).withColumn(
+    draws = with_offsets_by_bucket(counts, "slots", ["stream"], ["shard"]).withColumn(
         "draw", F.explode(F.sequence("offset", F.col("offset") + F.col("slots") - 1))
     )
     epoch, nth = _divided(F.col("draw"), F.col("blocks")), F.col("draw") % F.col("blocks")
@@ -255,4 +247,5 @@ def _pack_blocks(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     dealt = sizes.where(F.col("size") > 0).withColumn("bucket", bucket)
     first, last = F.col("offset"), F.col("offset") + F.col("size") - 1
     blocks = F.sequence(_divided(first, block_words), _divided(last, block_words))
-    return with_offsets(dealt, "size", ["stream"], ["key"]).withColumn("block", F.explode(blocks))
+    laid_out = with_offsets_by_bucket(dealt, "size", ["stream"], ["key"])
+    return laid_out.withColumn("block", F.explode(blocks))

@@ -144,17 +144,17 @@ def minimise_risk(
 
     `risks_at` gives the two risks, each as value, gradient and Hessian in one flat array.
     """
-    best, trial = math.inf, weights
+    to_beat, share, trial = math.inf, 0.0, weights
     for _ in range(_MOST_PASSES):
         good, bad = risks_at(trial)
         good = good + _flat(penalty @ trial**2 / 2, penalty * trial, np.diag(penalty))
-        if (risk := good[0] + max(0.0, bad[0])) < best:
-            best, weights = risk, trial
-            step, gain = _newton_step(good, bad)
+        if good[0] + share * bad[0] <= to_beat:
+            weights, (share, step, least) = trial, _newton_step(good, bad)
+            if good[0] + max(0.0, bad[0]) - least < _TOLERANCE:
+                return weights
+            to_beat = good[0] + share * bad[0]
         else:
-            step, gain = step / 2, gain / 2
-        if gain < _TOLERANCE:
-            return weights
+            step /= 2
         trial = weights + step
     raise ArithmeticError(f"the quality model did not converge in {_MOST_PASSES} passes")
 
@@ -169,19 +169,21 @@ def _flat(value: float, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray
     return np.concatenate([[value], gradient, hessian.ravel()])
 
 
-def _newton_step(good: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, float]:
-    """The step, and the gain that it promises.
+def _newton_step(good: np.ndarray, bad: np.ndarray) -> tuple[float, np.ndarray, float]:
+    """The share of `bad` that counts, the step, and the least risk that it promises.
 
     The objective is the greatest of `good + share * bad` over shares from 0 to 1, and under the
-    logistic loss each of these is convex. So the share with the highest minimum gives the step.
+    logistic loss each of these is convex. So its minimum is the highest of their minima: that of
+    the share whose step brings `bad` closest to zero.
     """
-    candidates = []
-    for share in np.linspace(0, 1, 201):
-        value, gradient, hessian = np.split(good + share * bad, [1, 1 + _WEIGHTS])
+    low, high = 0.0, 1.0
+    while high - low > 1e-9:
+        share = (low + high) / 2
+        _, gradient, hessian = np.split(good + share * bad, [1, 1 + _WEIGHTS])
         step = -np.linalg.solve(hessian.reshape(_WEIGHTS, _WEIGHTS), gradient)
-        candidates.append((value[0] + gradient @ step / 2, step))
-    promised, step = max(candidates, key=lambda candidate: candidate[0])
-    return step, good[0] + max(0.0, bad[0]) - promised
+        to_second_order = _flat(1, step, np.outer(step, step) / 2)
+        low, high = (share, high) if bad @ to_second_order > 0 else (low, share)
+    return share, step, (good + share * bad) @ to_second_order
 
 
 def loss_sums(features: np.ndarray, trusted: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
-"""Selecting, identifying and numbering the rows of a corpus."""
+"""Selecting and identifying the rows of a corpus."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,28 +43,6 @@ def keep_rows(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
     return one_row_per_key(docs, key).join(kept.select("key"), "key").select("row.*")
 
 
-def with_offsets(
-    rows: DataFrame, amount: str, within: Sequence[str], order: Sequence[str | Column]
-) -> DataFrame:
-    """Add `offset`: the sum of `amount` over the earlier rows of the same `within` group.
-
-    Rows are ordered by their `bucket` column and then by `order`. Only a bucket's rows and a
-    group's bucket totals ever meet in one task, however large the group is. Keys are not null.
-    """
-    bucket = [*within, "bucket"]
-
-    def sum_before(value: str, window: Window) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(value).over(earlier) - F.col(value)
-
-    totals = rows.groupBy(*bucket).agg(F.sum(amount).alias("total"))
-    starts = totals.select(
-        *bucket, sum_before("total", Window.partitionBy(*within).orderBy("bucket")).alias("offset")
-    )
-    inside = sum_before(amount, Window.partitionBy(*bucket).orderBy(*order))
-    return rows.join(starts, bucket).withColumn("offset", F.col("offset") + inside).drop("bucket")
-
-
 def slabs(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each piece holds a few megabytes of column `name`."""
     for batch in batches:
