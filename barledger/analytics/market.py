@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barledger.functions.money import money_ratio
 from barledger.operators.bars import previous
 from barledger.operators.median import exact_median
+from barledger.operators.partitioning import join_summary
 from barledger.scratch import materialize
 
 # Means that differ by less than this share of their terms' size differ only by summation order.
@@ -80,9 +81,8 @@ def market_beta(bars: DataFrame, min_bars: int = 60) -> DataFrame:
     market_varies = F.max(market) - F.min(market) > _SUMMATION_NOISE * F.max("size")
     both_vary = market_varies & (F.max(move) > F.min(move))
     correlation = F.try_divide(F.covar_pop(move, market), F.stddev_pop(move) * F.stddev_pop(market))
-    # One row per calendar day, however many tickers there are.
     return (
-        bars.join(F.broadcast(days), "trade_day")
+        join_summary(bars, days, "trade_day")
         .groupBy("ticker")
         .agg(
             F.count("*").alias("bars"),

@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 from barledger.schemas import LONG, TEXT, WALL_TIME
 
 _UTC_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+_NO_LIMIT = str(2**31 - 1)
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+}
 
 
 def let_last_key_win(spark: SparkSession) -> None:
@@ -24,7 +31,8 @@ def parse_sealed(text: Column) -> Column:
     text, is found in second place only if the text is exactly one value.
     """
     seal = F.xxhash64(text).cast(TEXT)
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.from_json(sealed, "variant", _STRICT_AND_UNLIMITED)
 
 
 def unseal_array(sealed: Column, text: Column) -> Column:

@@ -1,9 +1,9 @@
 """A review queue of landed bars that are unusual for their ticker.
 
-Each bar is measured in four ways: how far its close lies from the closes around it, how wide its
-range is, how its move departs from that of its sector on the same day, and its volume. What is
-normal is learnt per ticker as each measure's median and its spread to either side. Rare outliers
-cannot shift those, while a habit, such as a thin stock's days without trades, widens them.
+Each bar is measured in four ways: how far its close lies from the closes around it in the same
+fetch, how wide its range is, how its move departs from that of its sector on the same day, and its
+volume. What is normal is learnt per ticker as each measure's median and its spread to either side.
+Rare outliers cannot shift those, while a habit, such as a thin stock's idle days, widens them.
 """
 
 from statistics import NormalDist
@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from barledger.functions.dates import utc_day
 from barledger.functions.money import if_positive
-from barledger.operators.bars import in_day_order
+from barledger.operators.offsets import with_offsets
 from barledger.operators.partitioning import join_summary
-from barledger.operators.prices import VERSION_ORDER, newest_bars
+from barledger.operators.prices import newest_bars
 from barledger.schemas import PRICE_COLUMNS
 from barledger.scratch import materialize
 
 # Per measure, the least spread that is believed, so that a stale ticker's first tick is no alarm.
 LEAST_SPREADS = {"level": 0.005, "range": 0.002, "peer_move": 0.002, "volume": 0.1}
 _BAR = ["ticker", "trade_day"]
+_FETCH = ["ticker", "fetch_id"]
 _NEIGHBOURS = 3
 _TAIL = 0.05
 _TAIL_DEVIATIONS = NormalDist().inv_cdf(1 - _TAIL)
@@ -39,27 +40,30 @@ def score_bar_anomalies(raw: DataFrame, tickers: DataFrame) -> DataFrame:
     prices = raw.withColumns({name: if_positive(F.col(name)) for name in PRICE_COLUMNS})
     sound = prices.dropna(subset=[*PRICE_COLUMNS, "date"])
     dated = sound.withColumn("trade_day", utc_day(F.col("date")))
-    last_seen = [F.max(name).alias(name) for name in VERSION_ORDER]
-    bars = materialize(dated.groupBy(*_BAR, *PRICE_COLUMNS, "v").agg(*last_seen), "bars")
+    bars = materialize(newest_bars(dated, [*_BAR, *PRICE_COLUMNS, "v"]), "bars")
 
-    context = _with_peer_move(_with_level(newest_bars(bars, _BAR)), tickers)
-    measured = materialize(_measure(bars, context), "measures")
+    # A split rescales a whole fetch, so a close is compared with others from the same fetch.
+    fetched = newest_bars(dated, [*_FETCH, "trade_day"])
+    levels = fetched.select(*_FETCH, "trade_day", _close_around(_FETCH).alias("fetch_close"))
+    days = newest_bars(bars, _BAR).select(
+        *_BAR,
+        F.col("row_id").alias("newest_row_id"),
+        _log_ratio("close", "open").alias("move"),
+        _close_around(["ticker"]).alias("newest_close"),
+    )
+    with_levels = bars.join(levels, [*_FETCH, "trade_day"])
+    measured = materialize(_measure(with_levels, _with_peer_move(days, tickers)), "measures")
     scored = _score(join_summary(measured, _norms(measured.where("is_newest")), "ticker"))
     return _rank(materialize(scored, "scores"))
 
 
-def _with_level(newest: DataFrame) -> DataFrame:
-    """Per ticker and day: its newest row, its move, and the median close of the days around it."""
+def _close_around(series: list[str]) -> Column:
+    """The median close of the days around a bar, in a series with one bar per day."""
+    in_order = Window.partitionBy(*series).orderBy("trade_day")
     offsets = [offset for offset in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if offset]
-    around = F.array(*(F.lag("close", offset).over(in_day_order()) for offset in offsets))
-    closes = F.col("closes")
-    middle = F.get(closes, F.shiftright(F.array_size(closes), 1))
-    return newest.withColumn("closes", F.sort_array(F.array_compact(around))).select(
-        *_BAR,
-        F.col("row_id").alias("newest_row_id"),
-        _log_ratio("close", "open").alias("move"),
-        F.coalesce(middle, "close").alias("usual_close"),
-    )
+    closes = [F.lag("close", offset).over(in_order) for offset in offsets]
+    around = F.array_compact(F.array(*closes))
+    return F.get(F.sort_array(around), F.shiftright(F.array_size(around), 1))
 
 
 def _with_peer_move(days: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def _measure(bars: DataFrame, context: DataFrame) -> DataFrame:
         *_BAR,
         "close",
         (F.col("row_id") == F.col("newest_row_id")).alias("is_newest"),
-        _log_ratio("close", "usual_close").alias("level"),
+        _log_ratio("close", F.coalesce("fetch_close", "newest_close", "close")).alias("level"),
         _log_ratio(highest, lowest).alias("range"),
         (_log_ratio("close", "open") - F.coalesce("sector_move", F.lit(0.0))).alias("peer_move"),
         F.asinh("v").alias("volume"),
@@ -103,15 +107,10 @@ def _score(measured: DataFrame) -> DataFrame:
         "close",
         *deviations,
         F.greatest(*sizes)["name"].alias("reason"),
-        _three_digits(length).alias("score"),
+        length.alias("score"),
     )
 
 
-def _three_digits(score: Column) -> Column:
-    step = F.pow(10, F.floor(F.log10(F.greatest(score, F.lit(1.0)))))
-    return F.rint(score * 100 / step) * step / 100
-
-
 def _deviation(measure: str) -> Column:
     lower, median, upper = (F.col(f"{measure}_norm")[place] for place in range(3))
     reach = F.when(F.col(measure) < median, median - lower).otherwise(upper - median)
@@ -120,10 +119,9 @@ def _deviation(measure: str) -> Column:
 
 
 def _rank(scored: DataFrame) -> DataFrame:
-    """Rank without sorting the bars: three-digit scores have a histogram of a few thousand rows."""
-    ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
-    ranks = scored.groupBy("score").count().select("score", (ahead + 1).alias("review_rank"))
-    return scored.join(F.broadcast(ranks), "score").select(*scored.columns, "review_rank")
+    ahead = with_offsets(scored.groupBy("score").count(), "count", [], [F.desc("score")])
+    ranks = ahead.select("score", (F.col("offset") + 1).alias("review_rank"))
+    return scored.join(ranks, "score").select(*scored.columns, "review_rank")
 
 
 def _log_ratio(upper: str | Column, lower: str | Column) -> Column:

@@ -1,10 +1,11 @@
 """Groups of tickers with similar trading behaviour, by k-means.
 
-Good starting centres decide the quality of k-means, and each restart would cost many passes over
-the data. So Spark first counts the tickers in the cells of a grid, the restarts run on that bounded
-histogram, and Spark then refines the best centres on the tickers themselves.
+Good starting centres decide the quality of k-means, so many runs are made. They advance together:
+each step of all runs is one aggregation over all tickers, which returns one row per centre.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,16 @@ from pyspark.sql import functions as F
 from barledger.scratch import materialize
 
 FEATURES = ("mean_move", "up_share", "log_close")
-_CELL_WIDTHS = [2.0**power for power in range(-10, 6)]
-_RESTARTS = 40
-_LOCAL_STEPS = 50
-_REFINING_PASSES = 20
-_SETTLED = 1e-3
+_RUNS = 24
+_MOST_PASSES = 200
+# A run has settled when a step lowers its sum of squares by less than this share.
+_SETTLED = 0.01
 _CONSTANT = 1e-12
+# Sums are rounded so that the order in which partitions are added does not show in the groups.
+_DIGITS = 9
 
 
-def cluster_tickers(
-    bars: DataFrame, clusters: int = 4, min_bars: int = 60, max_cells: int = 2_000
-) -> DataFrame:
+def cluster_tickers(bars: DataFrame, clusters: int = 4, min_bars: int = 60) -> DataFrame:
     """Each ticker's features and `cluster`. Distances are measured in standard deviations."""
     profiles = bars.groupBy("ticker").agg(
         F.count("*").alias("bars"),
@@ -31,12 +31,12 @@ def cluster_tickers(
         F.avg(F.log("close")).alias("log_close"),
     )
     tickers = materialize(profiles.where(F.col("bars") >= min_bars).drop("bars"), "profiles")
-    point = _standardised(tickers)
-    if not point:
+    axes = _standardised(tickers)
+    if not axes:
         return tickers.withColumn("cluster", F.lit(0))
-    cell_means, cell_counts = _histogram(tickers, point, max_cells)
-    centres = _refine(tickers, point, _best_centres(cell_means, cell_counts, clusters))
-    return tickers.withColumn("cluster", _nearest(point, centres))
+    points = tickers.withColumn("point", F.array(*axes))
+    best = _best_centres(points, _seeds(points, clusters))
+    return _assign(points, best[None]).select(*tickers.columns, "cluster")
 
 
 def _standardised(tickers: DataFrame) -> list[Column]:
@@ -49,78 +49,43 @@ def _standardised(tickers: DataFrame) -> list[Column]:
     ]
 
 
-def _histogram(
-    tickers: DataFrame, point: list[Column], max_cells: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the count of each cell of the finest grid with about `max_cells` in use.
-
-    Cells widen away from the centre, so that outliers do not use them up.
-    """
-
-    def cell(width: float | Column) -> Column:
-        return F.array(*(F.floor(F.asinh(axis) / width + 0.5) for axis in point))
-
-    in_use = (
-        tickers.withColumn("width", F.explode(F.lit(_CELL_WIDTHS)))
-        .groupBy("width")
-        .agg(F.approx_count_distinct(F.xxhash64(cell(F.col("width")))).alias("cells"))
-    )
-    fitting = [width for width, cells in in_use.collect() if cells <= max_cells]
-    cells = tickers.groupBy(cell(min(fitting))).agg(F.array(*map(F.avg, point)), F.count("*"))
-    _, means, counts = zip(*sorted(cells.collect()))
-    return np.round(means, 9), np.array(counts, float)
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of many weighted k-means++ runs, in a fixed order."""
-    random = np.random.default_rng(0)
-    seeds = [_seed(points, weights, clusters, random) for _ in range(_RESTARTS)]
-    runs = [_settle(points, weights, centres) for centres in seeds]
-    best = min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-    return np.array(sorted(best.tolist()))
-
-
-def _seed(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    chosen, odds = [], weights
-    while len(chosen) < clusters and odds.any():
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_LOCAL_STEPS):
-        members = np.eye(len(centres))[_distances(points, centres).argmin(axis=1)].T * weights
-        mass = members.sum(axis=1, keepdims=True)
-        moved = np.where(mass > 0, members @ points / np.maximum(mass, 1), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-
-def _refine(tickers: DataFrame, point: list[Column], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all tickers, until the centres hardly move."""
-    for _ in range(_REFINING_PASSES):
-        moved = centres.copy()
-        means = tickers.groupBy(_nearest(point, centres)).agg(F.array(*map(F.avg, point)))
-        for cluster, mean in means.collect():
-            moved[cluster] = np.round(mean, 9)
-        settled = ((moved - centres) ** 2).sum() < _SETTLED
-        centres = moved
-        if settled:
-            break
-    return centres
-
-
-def _nearest(point: list[Column], centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres.tolist())
+def _seeds(points: DataFrame, clusters: int) -> np.ndarray:
+    """k-means++ for every run. The least hashed waiting time over a weight is a weighted draw."""
+    runs = F.explode(F.sequence(F.lit(0), F.lit(_RUNS - 1)))
+    weighted, chosen = points.select("*", runs.alias("run"), F.lit(1.0).alias("distance")), []
+    for step in range(clusters):
+        chance = (F.shiftrightunsigned(F.xxhash64("ticker", "run", F.lit(step)), 11) + 1) / 2**53
+        wait = -F.log(chance) / (F.col("distance") + _CONSTANT)
+        drawn = weighted.groupBy("run").agg(F.min_by("point", wait)).collect()
+        chosen.append([point for _, point in sorted(drawn)])
+        weighted = _assign(points, np.stack(chosen, axis=1))
+    return np.stack(chosen, axis=1).round(_DIGITS)
+
+
+def _best_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's steps until every run has settled; then the centres of the best run, in order."""
+    before = np.full(_RUNS, np.inf)
+    means = F.array(*(F.avg(F.col("point")[axis]) for axis in range(centres.shape[2])))
+    for _ in range(_MOST_PASSES):
+        groups = _assign(points, centres).groupBy("run", "cluster").agg(means, F.sum("distance"))
+        squares = np.zeros(_RUNS)
+        for run, cluster, mean, distance in sorted(groups.collect()):
+            centres[run, cluster] = np.round(mean, _DIGITS)
+            squares[run] += distance
+        if (squares >= (1 - _SETTLED) * before).all():
+            return np.array(sorted(centres[squares.argmin()].tolist()))
+        before = squares
+    raise ArithmeticError(f"the clusters did not settle in {_MOST_PASSES} passes")
+
+
+def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each point once per `run`, with its nearest `cluster` there and the squared `distance`."""
+    by_run = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+    point, axes = F.col("point"), range(centres.shape[2])
+    distances = F.transform("centres", lambda at: sum((point[i] - at[i]) ** 2 for i in axes))
+    return (
+        points.select("*", F.posexplode(by_run).alias("run", "centres"))
+        .withColumn("distances", distances)
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("cluster", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
     )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -17,15 +17,14 @@ from barledger.operators.series import day_matrix, in_slices
 from barledger.scratch import materialize
 
 _TOLERANCE = 1e-12
-_MAX_PASSES = 500
+_MOST_PASSES = 500
+# Directions tried in one pass, and directions kept from one pass to the next.
+_BLOCK, _KEPT = 64, 256
+_SERIES_PER_MATRIX = 256
 
 
-def leading_move_factor(bars: DataFrame, max_entries: int = 1_000_000) -> DataFrame:
-    """Each ticker's `loading` on the factor, and the factor's `explained_share` of all moves.
-
-    No matrix in any task or on the coordinator has more than `max_entries` numbers, unless the
-    calendar is longer than that.
-    """
+def leading_move_factor(bars: DataFrame) -> DataFrame:
+    """Each ticker's `loading` on the factor, and the factor's `explained_share` of all moves."""
     series = materialize(ticker_series(bars, "move"), "series")
     points = series.select("ticker", F.inline(F.arrays_zip("days", "values")))
     day_totals = points.groupBy("days").agg(F.sum("values"), F.sum(F.col("values") ** 2)).collect()
@@ -34,44 +33,42 @@ def leading_move_factor(bars: DataFrame, max_entries: int = 1_000_000) -> DataFr
         unknown = F.lit(None).cast("double")
         return series.select("ticker", unknown.alias("loading"), unknown.alias("explained_share"))
 
-    energy, scores = _leading_eigenpair(series, calendar, max_entries)
+    energy, scores = _leading_eigenpair(series, calendar)
     weights = scores / np.sqrt(energy) * (1 if scores @ move_sums >= 0 else -1)
     day_weights = bars.sparkSession.createDataFrame(
         pa.table({"days": calendar.astype(np.int32), "weight": weights})
     )
-    # One row per calendar day, however many tickers there are.
     return (
-        points.join(F.broadcast(day_weights), "days")
+        points.join(day_weights, "days")
         .groupBy("ticker")
         .agg(F.sum(F.col("values") * F.col("weight")).alias("loading"))
         .withColumn("explained_share", F.lit(float(energy / square_sums.sum())))
     )
 
 
-def _leading_eigenpair(
-    series: DataFrame, calendar: np.ndarray, max_entries: int
-) -> tuple[float, np.ndarray]:
-    """Subspace iteration. If the basis spans the calendar, by default 1,000 days, one pass does."""
-    width = max(1, min(len(calendar), max_entries // len(calendar)))
-    image = np.random.default_rng(0).normal(size=(len(calendar), width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image = _times_gram(series, calendar, basis, max_entries)
+def _leading_eigenpair(series: DataFrame, calendar: np.ndarray) -> tuple[float, np.ndarray]:
+    """Block Lanczos with thick restarts: each pass adds the residuals of the best directions."""
+    basis = image = np.zeros((len(calendar), 0))
+    residuals = np.random.default_rng(0).normal(size=(len(calendar), _BLOCK))
+    for _ in range(_MOST_PASSES):
+        added = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis = np.hstack([basis, added])
+        image = np.hstack([image, _times_gram(series, calendar, added)])
         values, vectors = np.linalg.eigh(basis.T @ image)
-        value, vector = values[-1], basis @ vectors[:, -1]
-        if np.linalg.norm(image @ vectors[:, -1] - value * vector) <= _TOLERANCE * value:
-            return value, vector
-    raise ArithmeticError(f"no factor stood out after {_MAX_PASSES} passes; raise max_entries")
+        values, vectors = values[::-1][:_KEPT], vectors[:, ::-1][:, :_KEPT]
+        basis, image = basis @ vectors, image @ vectors
+        residuals = (image - basis * values)[:, :_BLOCK]
+        if np.linalg.norm(residuals[:, 0]) <= _TOLERANCE * values[0]:
+            return values[0], basis[:, 0]
+    raise ArithmeticError(f"no factor stood out after {_MOST_PASSES} passes")
 
 
-def _times_gram(
-    series: DataFrame, calendar: np.ndarray, basis: np.ndarray, max_entries: int
-) -> np.ndarray:
+def _times_gram(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A·Aᵀ·basis: each task multiplies for its own tickers, and Spark adds up the entries."""
 
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros(basis.shape)
-        for batch in in_slices(batches, max(1, max_entries // len(calendar))):
+        for batch in in_slices(batches, _SERIES_PER_MATRIX):
             moves = day_matrix(batch, calendar)
             product += moves.T @ (moves @ basis)
         yield pa.record_batch({"entry": np.arange(product.size), "value": product.ravel()})

@@ -12,8 +12,6 @@ from barledger.operators.bars import in_day_order, previous
 from barledger.scratch import materialize
 
 _RANGE_SPANS = (1, 5, 20)
-# A range wider than the price itself is a faulty bar; it is learnt from as if it were this wide.
-_WIDEST_RANGE = 1.0
 # Weights are rounded so that the order in which partitions are summed does not show in forecasts.
 _WEIGHT_DIGITS = 8
 _NEWTON_STEPS = 50
@@ -36,13 +34,12 @@ def forecast_daily_range(bars: DataFrame, training_end: date) -> DataFrame:
     Corsi, "A Simple Approximate Long-Memory Model of Realized Volatility" (2009).
     """
     features = {
-        f"mean_{span}": F.avg("label").over(in_day_order().rowsBetween(-span, -1))
+        f"mean_{span}": F.avg("actual").over(in_day_order().rowsBetween(-span, -1))
         for span in _RANGE_SPANS
     }
     examples = materialize(
         bars.withColumn("actual", money_ratio(F.abs(F.col("high") - F.col("low")), F.col("close")))
         .select("ticker", "trade_day", "actual")
-        .withColumn("label", F.least("actual", F.lit(_WIDEST_RANGE)))
         .withColumns({**features, "place": F.row_number().over(in_day_order())})
         .where(F.col("place") > max(_RANGE_SPANS)),
         "examples",
@@ -70,10 +67,12 @@ def predict_move_direction(bars: DataFrame, training_end: date, lags: int = 3) -
 def _fit_least_squares(examples: DataFrame, features: list[str]) -> LinearModel:
     """Solve the normal equations, which one aggregation sums up.
 
-    Weights that the examples leave open, all of them if there are none, stay at the plain mean.
+    An example with a range wider than the price is scaled down by it, so that a few faulty bars
+    cannot steer the fit. Weights that the examples leave open stay at the plain mean.
     """
-    terms = [F.lit(1.0), *map(F.col, features)]
-    products = [F.sum(left * right) for left in terms for right in [*terms, F.col("label")]]
+    scale = F.greatest(F.lit(1.0), "actual", *features)
+    *terms, label = (value / scale for value in (F.lit(1.0), *map(F.col, [*features, "actual"])))
+    products = [F.sum(left * right) for left in terms for right in [*terms, label]]
     sums = np.nan_to_num(np.array(examples.agg(*products).first(), float)).reshape(len(terms), -1)
     gram, moments = sums[:, :-1], sums[:, -1]
     plain_mean = np.array([0, *[1 / len(features)] * len(features)])

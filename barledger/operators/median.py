@@ -13,28 +13,19 @@ _MARGIN = 5 / _SKETCH_ACCURACY
 
 
 def exact_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    also: Sequence[Column] = (),
-    max_group_rows: int = 200_000,
+    rows: DataFrame, keys: Sequence[str], value: str, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per group: the keys, the aggregates `also` and `median_<value>`. Reads `rows` up to thrice.
+    """Per group: the keys, the aggregates `also` and `median_<value>`. Reads `rows` twice.
 
-    Spark's `median` holds every distinct value of a group in one buffer. If any group has more than
-    `max_group_rows`, a quantile sketch first brackets each median. Moving the values outside the
-    bracket onto its edges leaves the median where it is, and about a thousandth of them to hold.
+    Spark's `median` holds every distinct value of a group in one buffer, so a quantile sketch first
+    brackets each median. Moving the values outside the bracket onto its edges leaves the median
+    where it is, and about a thousandth of them to hold.
     """
-    number = F.col(value)
-    if not rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).isEmpty():
-        rows = _with_brackets(rows, keys, value)
-        lower, upper = F.col("_bracket")[0], F.col("_bracket")[1]
-        number = F.when(number < lower, lower).when(number > upper, upper).otherwise(number)
-    return rows.groupBy(*keys).agg(*also, F.median(number).alias(f"median_{value}"))
-
-
-def _with_brackets(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     # A struct is equal to itself even where its fields are null.
     grouped = rows.withColumn("_group", F.struct(*keys))
     bracket = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _SKETCH_ACCURACY)
-    return join_summary(grouped, grouped.groupBy("_group").agg(bracket.alias("_bracket")), "_group")
+    brackets = grouped.groupBy("_group").agg(bracket.alias("_bracket"))
+    number, lower, upper = F.col(value), F.col("_bracket")[0], F.col("_bracket")[1]
+    within = F.when(number < lower, lower).when(number > upper, upper).otherwise(number)
+    groups = join_summary(grouped, brackets, "_group").groupBy(*keys)
+    return groups.agg(*also, F.median(within).alias(f"median_{value}"))

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds the dataset sf0.01")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -43,3 +43,8 @@ def test_a_faulty_element_keeps_its_text_and_spares_its_neighbours(spark):
         (4, None, None),
     ]
     assert json.loads(found[1][3]) == faulty
+
+
+def test_a_string_of_any_length_spares_its_page(spark):
+    body = json.dumps([RECORD, {**RECORD, "id": 8, "description": "x" * 21_000_000}])
+    assert rows_of(flatten_repos(responses(spark, body)), "id") == [(7,), (8,)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barledger import schemas
 from barledger.analytics import market, peers
 from barledger.models import anomalies, clusters, factor, forecasts
-from barledger.operators.bars import daily_bars
+from barledger.operators.bars import daily_bars, previous
 from barledger.sources.files import read_bars
 from tests.support import bars_from_moves, frame, landed, rows_of, stored
 
@@ -73,9 +73,9 @@ def test_hashing_finds_pairs_near_the_threshold_and_a_flood_of_copies(spark):
 
 def test_the_factor_is_found_when_the_calendar_is_too_long_for_one_pass(spark):
     dice = np.random.default_rng(3)
-    moves = dice.normal(size=(25, 40)) + np.outer(dice.normal(1, 1, 25), dice.normal(size=40))
+    moves = dice.normal(size=(90, 1100)) + np.outer(dice.normal(size=90), dice.normal(0, 0.1, 1100))
     bars = bars_from_moves(spark, {f"{place:02}": series for place, series in enumerate(moves)})
-    loadings = [row[1] for row in rows_of(factor.leading_move_factor(bars, max_entries=400))]
+    loadings = [row[1] for row in rows_of(factor.leading_move_factor(bars))]
     expected = np.linalg.svd(moves).U[:, 0]
     np.testing.assert_allclose(loadings, expected * np.sign(expected.sum()), atol=1e-9)
 
@@ -98,7 +98,22 @@ def test_range_forecasts_ignore_their_own_and_later_days(spark, awkward_dir):
     assert original and original == changed
 
 
-def test_clusters_of_very_unequal_size_are_found_from_a_coarse_histogram(spark):
+def test_range_forecasts_beat_the_baselines_beside_a_steadily_wide_ticker(spark, sample_dir):
+    bars, day = read_bars(spark, sample_dir), date(2023, 5, 1)
+    wide = bars.where(bars.trade_day >= day).agg(F.min("ticker")).first()[0]
+    high = F.when(bars.ticker == wide, bars.low + 2 * bars.close).otherwise(bars.high)
+    bars = bars.withColumn("high", high).selectExpr("*", "double(abs(high - low) / close) AS range")
+    mean = bars.where(bars.trade_day < day).agg(F.avg("range")).first()[0]
+    scored = forecasts.forecast_daily_range(bars, day).join(
+        bars.withColumn("previous", previous("range")), ["ticker", "trade_day"]
+    )
+    guesses = F.col("forecast"), F.col("previous"), F.lit(mean)
+    errors = [F.avg((guess - F.col("actual")) ** 2) for guess in guesses]
+    own, *baselines = scored.agg(*errors).first()
+    assert own <= 0.9**2 * min(baselines)
+
+
+def test_clusters_of_very_unequal_size_are_found(spark):
     number = F.col("id")
     kind = F.when(number < 30, 0).when(number < 300, 1).when(number < 1500, 2).otherwise(3)
     bars = spark.range(6000).select(
@@ -107,7 +122,7 @@ def test_clusters_of_very_unequal_size_are_found_from_a_coarse_histogram(spark):
         F.exp(F.floor(kind / 2) + F.rand(2) / 10).alias("close"),
         F.lit(1).alias("difference"),
     )
-    found = clusters.cluster_tickers(bars, min_bars=1, max_cells=50)
+    found = clusters.cluster_tickers(bars, min_bars=1)
     pairs = {(ticker[0], cluster) for ticker, cluster in rows_of(found, "ticker", "cluster")}
     assert len(pairs) == len({cluster for _, cluster in pairs}) == 4
 
@@ -134,3 +149,23 @@ def test_planted_anomalies_lead_the_review_queue_but_crashes_and_habits_do_not(s
     assert queue.dropna().count() == 361
     expected = [(10, "level"), (80, "volume"), (150, "range"), (200, "peer_move")]
     assert rows_of(queue.where("review_rank <= 4"), "row_id", "reason") == expected
+
+
+def test_a_split_between_two_fetches_does_not_hide_a_spike(spark):
+    closes = 100 * np.exp(np.random.default_rng(5).normal(0, 0.01, 120))
+    rows = [
+        landed(
+            1000 * fetch_id + day,
+            str(date(2023, 3, 1) + timedelta(days=day)),
+            fetch_id=fetch_id,
+            **dict.fromkeys(schemas.PRICE_COLUMNS, close / fetch_id),
+        )
+        for fetch_id in (1, 2)
+        for day, close in enumerate(closes)
+    ]
+    rows[180].update(dict.fromkeys(schemas.PRICE_COLUMNS, rows[180]["close"] * 1.3))
+    raw, tickers = frame(spark, rows, schemas.RAW_PRICES), frame(spark, [], schemas.TICKERS)
+    queue = rows_of(anomalies.score_bar_anomalies(raw, tickers), "review_rank", "row_id", "score")
+    assert queue[0][:2] == (1, 2060)
+    assert all(rank == 1 + sum(other[2] > score for other in queue) for rank, _, score in queue)
+    assert len({score for _, _, score in queue}) > 110

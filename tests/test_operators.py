@@ -65,15 +65,14 @@ def test_dedup_keeps_whole_rows(spark):
     assert rows.dedup_by_key(table, ["k"]).count() == 1
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 10**6])
-def test_medians_are_exact_with_and_without_bracketing(spark, max_group_rows):
+def test_medians_are_exact_in_small_and_large_groups(spark):
     dice = random.Random(3)
     groups = {str(size): [dice.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 4, 60_001)}
     groups[None] = [dice.expovariate(1) for _ in range(120_000)]
     groups["two values"] = [0.0, 1.0] * 15_000
     points = [{"key": key, "x": x} for key, values in groups.items() for x in [*values, None]]
     table = frame(spark, points, schemas.schema_of(key=schemas.TEXT, x=schemas.DOUBLE))
-    medians = exact_median(table.repartition(5), ["key"], "x", max_group_rows=max_group_rows)
+    medians = exact_median(table.repartition(5), ["key"], "x")
     expected = {key: statistics.median(values) for key, values in groups.items()}
     assert dict(medians.collect()) == pytest.approx(expected, rel=1e-14)
 
