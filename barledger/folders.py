@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, so that two spellings of one folder compare equal."""
+        return self._file_system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
@@ -46,6 +50,12 @@ class Folder:
         if not self._file_system.rename((self / old)._handle, (self / new)._handle):
             raise OSError(f"cannot change the marker {old} to {new} in {self.path}")
 
+    def move_into(self, other: Folder, name: str) -> None:
+        """Hand one entry over to another folder, which must not have that name yet."""
+        other.create()
+        if not self._file_system.rename((self / name)._handle, (other / name)._handle):
+            raise OSError(f"cannot move {name} from {self.path} to {other.path}")
+
 
 class OwnFolder(Folder):
     """A new, uniquely named folder. Only these are ever removed, by the run that made them."""

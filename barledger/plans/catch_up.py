@@ -22,7 +22,7 @@ def backfill_price_snapshots(
     """Give each ticker the snapshots that it lacks from `first` to `last`; return the added rows.
 
     A snapshot is cut from the newest landed version of each bar and holds no bar from after its
-    process date. All snapshots of a date appear together, so a stop leaves no half of one.
+    process date. Stored files stay as they are, and a rerun after a stop leaves no half snapshot.
     """
     first_day, last_day = parse_date(first), parse_date(last)
     if last_day < first_day:
@@ -32,10 +32,9 @@ def backfill_price_snapshots(
     raw = read_source(target.spark, source, schemas.RAW_PRICES)
 
     target.ensure()
-    stored = target.scan(dates)
-    present = materialize(stored.select(*SNAPSHOT_KEYS).distinct(), "present")
+    present = materialize(target.scan(dates).select(*SNAPSHOT_KEYS).distinct(), "present")
     missing = _snapshots_between(raw, first_day, last_day).join(present, SNAPSHOT_KEYS, "left_anti")
-    target.rewrite(dates, stored.unionByName(missing))
+    target.append_whole(missing)
     read_back = target.scan(dates).where(F.col("ticker").isNotNull())
     return read_back.join(present, SNAPSHOT_KEYS, "left_anti").select(*target.schema.names)
 

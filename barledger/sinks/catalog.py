@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barledger.errors import LoadError
+from barledger.folders import Folder
 from barledger.names import split_table_name
 
 
@@ -18,11 +20,18 @@ def find_table(spark: SparkSession, name: str) -> DataFrame:
 def register_table(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_column: str
 ) -> None:
-    """List a Parquet folder in the catalog, with the partitions that it has now."""
+    """List a Parquet folder in the catalog, with the partitions that it has now.
+
+    A name that already stands for another folder raises.
+    """
     quoted = ".".join(f"`{part}`" for part in split_table_name(name) if part)
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted} ({schema.toDDL()}) USING parquet"
         f" PARTITIONED BY ({partition_column}) LOCATION '{location}'"
     )
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {quoted}").collect()}
+    listed = details.get("Location")
+    if listed is None or Folder(spark, listed).uri() != Folder(spark, path).uri():
+        raise LoadError(f"the catalog lists {name} at {listed}, not at {path}")
     spark.catalog.recoverPartitions(quoted)

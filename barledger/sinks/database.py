@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from barledger import schemas
 from barledger.errors import VerificationError
 from barledger.names import split_table_name
 from barledger.operators.columns import conform_types
+from barledger.sinks.layouts import Layout
 from barledger.sources.jdbc import Database, Statement, read_jdbc
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,8 @@ _SQL_TYPES = {
     schemas.WALL_TIME: "TIMESTAMP",
     schemas.MONEY: "DECIMAL(10,2)",
 }
+# The code points that the warehouse's text columns hold.
+TEXT_WIDTHS = {"process_date": 10, "ticker": 255, "owner": 255, "project_name": 255, "url": 500}
 _FILL_TRIES = 3
 # SQL pads texts with spaces before comparing them; the length rules out padded spellings.
 _IS_SNAPSHOT = '"process_date" = {} AND LENGTH("process_date") = 10'
@@ -39,6 +42,7 @@ class DatabaseTable:
 
     `options` follows the column list in CREATE TABLE, for hints like distribution and sort keys.
     `split_on` is the timestamp or integer column by which parallel readers share the rows.
+    `widths` gives text columns other widths, in code points, than `TEXT_WIDTHS`.
     """
 
     def __init__(
@@ -48,6 +52,7 @@ class DatabaseTable:
         schema: StructType,
         options: str = "",
         split_on: str | None = None,
+        widths: Mapping[str, int] | None = None,
     ) -> None:
         self._namespace, self._table = split_table_name(name)
         self.spark = database.spark
@@ -56,13 +61,25 @@ class DatabaseTable:
         self.schema = schema
         self.options = options
         self.split_on = split_on
-        self._texts = [field.name for field in schema if field.dataType == schemas.TEXT]
+        declared = {**TEXT_WIDTHS, **(widths or {})}
+        texts = [field.name for field in schema if field.dataType == schemas.TEXT]
+        self.widths = {text: declared.get(text, database.text_width) for text in texts}
+
+    @classmethod
+    def of(cls, database: Database, name: str, layout: Layout) -> DatabaseTable:
+        """The table with a layout's columns, and with its keys if the database has such keys."""
+        keys = layout.warehouse_keys if database.is_redshift else ""
+        split_on = next((key for key in ("date", "id") if key in layout.schema.names), None)
+        return cls(database, name, layout.schema, keys, split_on)
 
     def __str__(self) -> str:
         return self.name
 
     def exists(self) -> bool:
-        return self.database.has_table(self._namespace, self._table)
+        return bool(self.declared_types())
+
+    def declared_types(self) -> dict[str, str]:
+        return self.database.column_types(self._namespace, self._table)
 
     def ensure(self) -> None:
         """Create the table with its declared types if it is absent."""
@@ -75,8 +92,7 @@ class DatabaseTable:
         Each task commits on its own, so a task that is retried after its commit inserts its rows
         twice. The count shows that, and the fill starts over.
         """
-        widths = dict.fromkeys(self._texts, self.database.text_width)
-        pieces = self._writable_pieces(conform_types(rows, self.schema, widths))
+        pieces = self._writable_pieces(conform_types(rows, self.schema, self.widths))
         expected = sum(count for _, count in pieces)
         self._create()
         for _ in range(_FILL_TRIES):
@@ -98,7 +114,8 @@ class DatabaseTable:
     def append(self, rows: DataFrame) -> None:
         self._swap_in(rows, [])
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, distributed: bool = False) -> None:
+        """The database arranges its own rows, so it does not matter how they are `distributed`."""
         self._swap_in(rows, [Statement(f"DELETE FROM {self.name}")])
 
     def scan_snapshot(self, process_date: date) -> DataFrame:
@@ -106,6 +123,26 @@ class DatabaseTable:
         query = f"SELECT * FROM {self.name} WHERE {condition}"
         return read_jdbc(self.database, query, self.schema, self.split_on)
 
+    def scan_snapshots(self, keys: DataFrame) -> DataFrame:
+        """At least the rows of the process dates in `keys`, which the calendar bounds."""
+        dates = [row[0] for row in keys.select("process_date").dropna().distinct().collect()]
+        return self.scan().where(F.col("process_date").isin(dates))
+
+    def replace_snapshots(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the only rows of the distinct tickers and process dates in `keys`."""
+        keys = keys.select(*schemas.SNAPSHOT_KEYS)
+        same_key = " AND ".join(
+            f'k."{key}" = {self}."{key}" AND LENGTH(k."{key}") = LENGTH({self}."{key}")'
+            for key in keys.columns
+        )
+        with self._staged(keys, keys.schema) as listed:
+            if self.database.is_derby:
+                # Derby would otherwise scan all keys once per stored row.
+                index = f'CREATE INDEX {listed}_keys ON {listed} ("ticker", "process_date")'
+                self.database.transact(Statement(index))
+            text = f"DELETE FROM {self} WHERE EXISTS (SELECT 1 FROM {listed} k WHERE {same_key})"
+            self._swap_in(rows, [Statement(text)])
+
     def replace_snapshot(self, process_date: date, rows: DataFrame) -> None:
         stamped = rows.withColumn("process_date", F.lit(process_date.isoformat()))
         self._swap_in(stamped, [self._snapshot_deletion(process_date)])
@@ -120,14 +157,15 @@ class DatabaseTable:
     def _swap_in(self, rows: DataFrame, deletions: Sequence[Statement]) -> None:
         """Stage `rows`, then delete and insert in one transaction."""
         columns = ", ".join(f'"{name}"' for name in self.schema.names)
-        with self._staged(rows) as staging:
+        with self._staged(rows, self.schema) as staging:
             copy = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
             self.database.transact(*deletions, Statement(copy))
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[DatabaseTable]:
+    def _staged(self, rows: DataFrame, schema: StructType) -> Iterator[DatabaseTable]:
         prefix = f"{self._namespace}." if self._namespace else ""
-        staging = DatabaseTable(self.database, f"{prefix}staging_{uuid4().hex}", self.schema)
+        name = f"{prefix}staging_{uuid4().hex}"
+        staging = DatabaseTable(self.database, name, schema, widths=self.widths)
         try:
             staging.create_from(rows)
             yield staging
@@ -136,15 +174,13 @@ class DatabaseTable:
                 self.database.transact(Statement(f"DROP TABLE {staging}"))
 
     def _create(self) -> None:
-        columns = ", ".join(
-            f'"{field.name}" {self._sql_type(field.dataType)}' for field in self.schema
-        )
+        columns = ", ".join(f'"{field.name}" {self._sql_type(field)}' for field in self.schema)
         self.database.transact(Statement(f"CREATE TABLE {self.name} ({columns}) {self.options}"))
 
-    def _sql_type(self, data_type: DataType) -> str:
-        if data_type == schemas.TEXT:
-            return f"VARCHAR({self.database.text_width})"
-        return _SQL_TYPES[data_type]
+    def _sql_type(self, field: StructField) -> str:
+        if field.name in self.widths:
+            return self.database.varchar(self.widths[field.name])
+        return _SQL_TYPES[field.dataType]
 
     def _writable_pieces(self, rows: DataFrame) -> list[tuple[DataFrame, int]]:
         """`rows` as frames that the database accepts, each with its row count.
@@ -152,7 +188,7 @@ class DatabaseTable:
         Spark binds a null text as a CLOB, which Derby refuses for a VARCHAR column. For Derby, rows
         are therefore grouped by which texts are null, and written without those columns.
         """
-        texts = self._texts if self.database.is_derby else []
+        texts = list(self.widths) if self.database.is_derby else []
         pieces = []
         for *null_flags, count in rows.groupBy(*map(F.isnull, texts)).count().collect():
             piece = rows

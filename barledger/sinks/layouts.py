@@ -1,13 +1,17 @@
 """How the warehouse tables are arranged in folders and files."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from barledger import schemas
 
 PARTITION = "part"
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -16,13 +20,19 @@ class Layout:
     `partition_by` is a SQL expression that names a row's folder, `part=<value>`, in letters,
     digits, signs and underscores. The columns themselves stay in the files, so no value has to
     survive being a folder name. `distribute_by` and `sort_by` do what a warehouse's distribution
-    and sort keys do.
+    and sort keys do. In an `ordered` table, one write's files hold separate ranges of `sort_by`.
+
+    `warehouse_keys` declares the keys to a database that has them. A `fold` marks a log of changes
+    (see `changelog`) and turns it into the current rows.
     """
 
     schema: StructType
     partition_by: str = "'all'"
     distribute_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    ordered: bool = False
+    warehouse_keys: str = ""
+    fold: Fold | None = None
 
 
 def hash_bucket(column: str, buckets: int = 8) -> str:
@@ -36,9 +46,20 @@ SNAPSHOTS = Layout(
     schemas.PRICE_SNAPSHOTS,
     partition_by=r"if(process_date rlike r'\A[+-]?\d{4,7}-\d\d-\d\d\z', process_date, 'other')",
     sort_by=("ticker", "date"),
+    warehouse_keys='DISTKEY("process_date") SORTKEY("process_date")',
+)
+PRICES = Layout(
+    schemas.PRICES,
+    sort_by=("date", "ticker"),
+    ordered=True,
+    warehouse_keys='DISTKEY("date") SORTKEY("date")',
+)
+REPOS = Layout(
+    schemas.REPOS,
+    sort_by=("project_name", "id"),
+    ordered=True,
+    warehouse_keys='SORTKEY("project_name")',
 )
-PRICES = Layout(schemas.PRICES, distribute_by=("date",), sort_by=("date", "ticker"))
-REPOS = Layout(schemas.REPOS, distribute_by=("project_name",), sort_by=("project_name",))
 
 # `action` tells what the last merge into the row's partition did to the row.
 CURRENT_PRICES = Layout(
@@ -47,9 +68,16 @@ CURRENT_PRICES = Layout(
     distribute_by=(PARTITION,),
     sort_by=("ticker", "date"),
 )
-CURRENT_REPOS = Layout(
-    schemas.schema_of(schemas.REPOS, action=schemas.TEXT),
-    partition_by=hash_bucket("id"),
-    distribute_by=(PARTITION,),
-    sort_by=("id",),
-)
+
+
+def current_repos(buckets: int = 8) -> Layout:
+    """A merge rewrites the buckets in which something changed, so a large catalog needs many."""
+    return Layout(
+        schemas.schema_of(schemas.REPOS, action=schemas.TEXT),
+        partition_by=hash_bucket("id", buckets),
+        distribute_by=(PARTITION,),
+        sort_by=("id",),
+    )
+
+
+CURRENT_REPOS = current_repos()

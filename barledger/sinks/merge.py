@@ -1,41 +1,17 @@
-"""Merging rows into Parquet tables by key. Only partitions that get rows are read or written."""
+"""Merging rows into Parquet tables by key. Only partitions in which a value changes are written."""
 
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barledger.folders import Folder
-from barledger.scratch import cached
+from barledger.folders import Folder, OwnFolder
+from barledger.scratch import cached, materialize
 from barledger.sinks.parquet import ParquetTable
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Decide = Callable[[Column, Column], Column]
 
 
-def merge(target: ParquetTable, changes: DataFrame, combine: Combine) -> list[str]:
-    """Rewrite the partitions of `changes` as `combine(stored rows, changes)`, and return them."""
-    target.ensure()
-    if not target.partitions():
-        target.replace_partitions(combine(target.scan(), changes))
-        return target.partitions()
-    with cached(changes):
-        touched = target.partitions_of(changes)
-        if touched:
-            target.rewrite(touched, combine(target.scan(touched), changes))
-    return touched
-
-
-def replace_keys(target: ParquetTable, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Make `changes` the only stored rows of the keys that occur in it."""
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        others = stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
-        return others.unionByName(incoming)
-
-    merge(target, changes, combine)
-
-
 def upsert(
     target: ParquetTable, changes: DataFrame, keys: Sequence[str], on_match: Decide
 ) -> DataFrame:
@@ -50,17 +26,30 @@ def upsert(
     action = (
         F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise(on_match(old, new))
     )
-    winner = F.when(F.col("action").isin("inserted", "updated"), new).otherwise(old)
+    takes_change = F.col("action").isin("inserted", "updated")
 
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def decide(stored: DataFrame) -> DataFrame:
         pairs = stored.select(*keys, F.struct(*values).alias("stored")).join(
-            incoming.select(*keys, F.struct(*values).alias("incoming")), list(keys), "full"
+            changes.select(*keys, F.struct(*values).alias("incoming")), list(keys), "full"
         )
-        decided = pairs.withColumn("action", action).withColumn("winner", winner)
-        return decided.select(*keys, "winner.*", "action")
+        decided = pairs.withColumn("action", action)
+        winner = F.when(takes_change, new).otherwise(old)
+        return decided.withColumn("winner", winner).select(*keys, "winner.*", "action")
 
-    was_merged = target.partition_of_row().isin(merge(target, changes, combine))
-    return target.scan().withColumn("action", F.when(was_merged, F.col("action")).otherwise("kept"))
+    target.ensure()
+    with cached(changes):
+        touched = target.partitions_of(changes)
+        with cached(decide(target.scan(touched))) as merged:
+            changed = target.partitions_of(merged.where(takes_change))
+            in_changed = target.partition_of_row().isin(changed)
+            # The partitions that are left alone do not learn what this merge found out about them.
+            noted = merged.where(~in_changed & (F.col("action") != "kept"))
+            noted = materialize(noted.select(*keys, "action"), "actions")
+            if changed:
+                target.rewrite(changed, merged.where(in_changed))
+    others = target.scan(set(target.partitions()) - set(changed)).drop("action")
+    others = others.join(noted, list(keys), "left").fillna({"action": "kept"})
+    return target.scan(changed).unionByName(others)
 
 
 def append_missing(target: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -90,12 +79,13 @@ def append_once(
     The receipt lists the files that `partitions` had before the first try. Whatever lies in other
     files was appended by a try that stopped, and is not appended again.
     """
-    stored, listing = target.scan(partitions), receipt / "files"
-    files = {path.rpartition("/")[2] for path in stored.inputFiles()}
-    if not listing.exists():
-        receipt.mark("draft", "\n".join(files))
-        receipt.change_mark("draft", "files")
-    elif added := files - {line.value for line in target.spark.read.text(listing.path).collect()}:
-        appended = stored.where(F.col("_metadata.file_name").isin(added))
+    stored, listing = target.scan_with_files(partitions), receipt / "files"
+    if listing.exists():
+        before = target.spark.read.schema("file_name string").parquet(listing.path)
+        appended = stored.join(before, "file_name", "left_anti").drop("file_name")
         rows = rows.select(*target.schema.names).exceptAll(appended)
+    else:
+        draft = OwnFolder(receipt, "draft")
+        stored.select("file_name").distinct().write.mode("append").parquet(draft.path)
+        receipt.change_mark(draft.path.rpartition("/")[2], "files")
     target.append(rows)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import logging
 import secrets
+import zlib
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from barledger.folders import Folder, OwnFolder
 from barledger.names import split_table_name
 from barledger.operators.columns import conform_types
 from barledger.operators.partitioning import cluster_for_write
-from barledger.schemas import TEXT, schema_of
+from barledger.schemas import SNAPSHOT_KEYS, TEXT, schema_of
 from barledger.scratch import scratch_folder
 from barledger.session import EVEN_SPLITS, temporarily
 from barledger.sinks.catalog import find_table, register_table
@@ -30,7 +32,10 @@ log = logging.getLogger(__name__)
 
 # Readers skip names that start with an underscore.
 _STAGING = "_staging"
+_LAYOUT = "_LAYOUT_"
+# A staged folder's progress: its partitions are to be emptied, its files to be moved, all is done.
 _PENDING = "_PENDING"
+_MOVING = "_MOVING"
 _INSTALLED = "_INSTALLED"
 _OUTDATED = "_OUTDATED"
 
@@ -72,15 +77,19 @@ class ParquetTable:
 
     def ensure(self) -> None:
         """Create the table if it is absent, and finish any rewrite that was interrupted."""
-        own_prefixes = (f"{PARTITION}=", "_", ".")
-        if not all(name.startswith(own_prefixes) for name in self._folder.names()):
+        names, own_prefixes = self._folder.names(), (f"{PARTITION}=", "_", ".")
+        if not all(name.startswith(own_prefixes) for name in names):
             raise LoadError(f"{self.path} holds other files; append their rows to a new table")
-        self._folder.create()
+        partitioning = f"{_LAYOUT}{zlib.crc32(self.layout.partition_by.encode()):08x}"
+        if partitioning not in names:
+            if any(name.startswith(_LAYOUT) for name in names):
+                raise LoadError(f"{self.path} is not partitioned by {self.layout.partition_by}")
+            self._folder.mark(partitioning)
         staging = self._folder / _STAGING
         for staged in (staging / name for name in staging.names()):
-            if (staged / _PENDING).exists():
+            if {_PENDING, _MOVING} & set(staged.names()):
                 self._install(staged)
-                log.warning("finished an interrupted rewrite; %s is no longer needed", staged.path)
+                log.warning("finished an interrupted write; %s is no longer needed", staged.path)
         self._update_catalog()
 
     def partition_of_row(self) -> Column:
@@ -101,6 +110,12 @@ class ParquetTable:
             return self.spark.range(0).select().to(self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self._partition_path, chosen))
 
+    def scan_with_files(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of `partitions`, each with its `file_name`."""
+        has_files = set(partitions) & set(self.partitions())
+        file_name = F.col("_metadata.file_name") if has_files else F.lit("")
+        return self.scan(partitions).withColumn("file_name", file_name)
+
     def stored_schema(self) -> StructType:
         """The columns that the files really have."""
         paths = [self._partition_path(name) for name in self.partitions()]
@@ -110,12 +125,21 @@ class ParquetTable:
         self._write(rows, self.path, "append")
         self._update_catalog()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. The old ones stay until the new ones are completely written."""
+    def append_whole(self, rows: DataFrame) -> None:
+        """Append so that, after a stop, `ensure` finds none of the rows or completes them all."""
+        staged = self._stage(rows, _MOVING)
+        self._install(staged)
+        staged.remove()
+
+    def replace(self, rows: DataFrame, distributed: bool = False) -> None:
+        """Replace all rows. The old ones stay until the new ones are completely written.
+
+        Rows that are already `distributed` as the layout asks are not shuffled again.
+        """
         old = {name: Folder(self.spark, self._partition_path(name)) for name in self.partitions()}
         for folder in old.values():
             folder.mark(_OUTDATED)
-        self.replace_partitions(rows)
+        self._overwrite(rows, distributed)
         self._clear([name for name, folder in old.items() if (folder / _OUTDATED).exists()])
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -126,20 +150,14 @@ class ParquetTable:
         """Replace `partitions` with `rows` that were derived from them.
 
         Spark swaps a partition in two steps, and rows lost between them could not be loaded again.
-        So the new rows are first written in full to a staging folder, from which `ensure` repeats
-        the swap after a stop.
+        So the new files are first written to a staging folder and then moved into place, which
+        `ensure` finishes after a stop.
         """
         stored = set(partitions) & set(self.partitions())
         if not stored:
             self.replace_partitions(rows)
             return
-        staged = OwnFolder(self._folder / _STAGING, "rewrite")
-        try:
-            self._write(rows, staged.path, "append")
-        except Exception:
-            staged.remove()
-            raise
-        staged.mark(_PENDING)
+        staged = self._stage(rows, _PENDING)
         self._install(staged)
         self._clear(stored - set(_partitions_in(staged)))
         staged.remove()
@@ -147,6 +165,16 @@ class ParquetTable:
     def scan_snapshot(self, process_date: date) -> DataFrame:
         return self.scan([process_date.isoformat()])
 
+    def scan_snapshots(self, keys: DataFrame) -> DataFrame:
+        """At least the rows of the process dates in `keys`."""
+        return self.scan(self.partitions_of(keys.dropna(subset="process_date")))
+
+    def replace_snapshots(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the only rows of the distinct tickers and process dates in `keys`."""
+        touched = self.partitions_of(keys)
+        others = self.scan(touched).join(keys, SNAPSHOT_KEYS, "left_anti")
+        self.rewrite(touched, others.unionByName(rows))
+
     def replace_snapshot(self, process_date: date, rows: DataFrame) -> None:
         """Make `rows`, of which there must be some, the whole snapshot of `process_date`."""
         self.replace_partitions(rows.withColumn("process_date", F.lit(process_date.isoformat())))
@@ -157,9 +185,11 @@ class ParquetTable:
     def _partition_path(self, partition: str) -> str:
         return f"{self.path}/{PARTITION}={partition}"
 
-    def _write(self, rows: DataFrame, path: str, mode: str, distribute: bool = True) -> None:
+    def _write(self, rows: DataFrame, path: str, mode: str, distributed: bool = False) -> None:
         placed = conform_types(rows, self.schema).withColumn(PARTITION, self.partition_of_row())
-        distribute_by = self.layout.distribute_by if distribute else ()
+        if self.layout.ordered and not distributed:
+            placed = placed.repartitionByRange(*self.layout.sort_by)
+        distribute_by = () if distributed else self.layout.distribute_by
         arranged = cluster_for_write(placed, distribute_by, [PARTITION, *self.layout.sort_by])
         options = {
             "partitionOverwriteMode": "dynamic",
@@ -169,18 +199,40 @@ class ParquetTable:
         with temporarily(rows.sparkSession, EVEN_SPLITS):
             arranged.write.partitionBy(PARTITION).options(**options).mode(mode).parquet(path)
 
-    def _overwrite(self, rows: DataFrame, distribute: bool = True) -> None:
-        self._write(rows, self.path, "overwrite", distribute)
+    def _overwrite(self, rows: DataFrame, distributed: bool = False) -> None:
+        self._write(rows, self.path, "overwrite", distributed)
         self._update_catalog()
 
+    def _stage(self, rows: DataFrame, next_step: str) -> OwnFolder:
+        staged = OwnFolder(self._folder / _STAGING, "write")
+        try:
+            self._write(rows, staged.path, "append")
+        except Exception:
+            staged.remove()
+            raise
+        staged.mark(next_step)
+        return staged
+
     def _install(self, staged: Folder) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(staged.path, recursiveFileLookup=True)
-        self._overwrite(rows, distribute=False)
-        staged.change_mark(_PENDING, _INSTALLED)
+        """Each step can be repeated until its marker changes, and no row is encoded again."""
+        if (staged / _PENDING).exists():
+            self._clear(set(_partitions_in(staged)) & set(self.partitions()))
+            staged.change_mark(_PENDING, _MOVING)
+        for partition in _partitions_in(staged):
+            source, target = (top / f"{PARTITION}={partition}" for top in (staged, self._folder))
+            for name in source.names():
+                source.move_into(target, name)
+        staged.change_mark(_MOVING, _INSTALLED)
+        self._update_catalog()
 
     def _clear(self, partitions: Collection[str]) -> None:
-        for name in partitions:
-            self.scan([]).write.mode("overwrite").parquet(self._partition_path(name))
+        nothing = self.scan([])
+
+        def clear(partition: str) -> None:
+            nothing.write.mode("overwrite").parquet(self._partition_path(partition))
+
+        with ThreadPoolExecutor() as jobs:
+            list(jobs.map(clear, partitions))
         if partitions:
             self._update_catalog()
 

@@ -22,7 +22,6 @@ from barledger.operators.columns import require_schema
 log = logging.getLogger(__name__)
 
 _SECRET_IN_URL = r"(?i)(password|pwd)\s*=|//[^/?;@]*:[^/?;@]*@"
-_DERBY_TEXT_WIDTH = 32_672
 
 
 class Statement(NamedTuple):
@@ -34,7 +33,10 @@ class Statement(NamedTuple):
 
 @dataclass(frozen=True)
 class Database:
-    """Where a database is, and how many connections it may be read and written over at once."""
+    """Where a database is, and how many connections it may be read and written over at once.
+
+    `text_width` is the number of code points in a text column that declares no width of its own.
+    """
 
     spark: SparkSession = field(repr=False)
     url: str
@@ -63,18 +65,23 @@ class Database:
         log.warning("using an embedded database that only this process can see")
         silent = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", silent)
-        return cls(
-            spark,
-            f"jdbc:derby:memory:trial{uuid4().hex};create=true",
-            readers=4,
-            writers=1,
-            text_width=_DERBY_TEXT_WIDTH,
-        )
+        return cls(spark, f"jdbc:derby:memory:trial{uuid4().hex};create=true", readers=4, writers=1)
 
     @property
     def is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    @property
+    def is_redshift(self) -> bool:
+        """Known by its own driver, or by its host name when reached through PostgreSQL's."""
+        return bool(re.match(r"jdbc:redshift:|[^/]*//[^/]*\.redshift(-serverless)?\.", self.url))
+
+    def varchar(self, code_points: int) -> str:
+        """A type that holds so many. Derby counts UTF-16 units, and Redshift counts bytes."""
+        if self.is_derby:
+            return f"VARCHAR({min(2 * code_points, 32_672)})"
+        return f"VARCHAR({min(4 * code_points, 65_535) if self.is_redshift else code_points})"
+
     @property
     def properties(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password, "driver": self.jdbc_class}
@@ -100,8 +107,9 @@ class Database:
                 connection.rollback()
                 raise
 
-    def has_table(self, schema: str | None, table: str) -> bool:
-        """Whether the database's catalog lists the table, by default in the current schema."""
+    def column_types(self, schema: str | None, table: str) -> dict[str, str]:
+        """A table's columns as the catalog lists them, in order; none if it lists no such table."""
+        columns = {}
         with self._connection() as connection:
             catalog = connection.getMetaData()
             escape = catalog.getSearchStringEscape()
@@ -111,11 +119,11 @@ class Database:
             elif catalog.storesLowerCaseIdentifiers():
                 names = [name.lower() for name in names]
             patterns = [name.replace("_", f"{escape}_") for name in names]
-            with closing(catalog.getTables(None, *patterns, None)) as found:
+            with closing(catalog.getColumns(None, *patterns, None)) as found:
                 while found.next():
                     if [found.getString("TABLE_SCHEM"), found.getString("TABLE_NAME")] == names:
-                        return True
-        return False
+                        columns[found.getString("COLUMN_NAME")] = _spelled_type(found)
+        return columns
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
@@ -161,6 +169,13 @@ def read_jdbc(
     )
 
 
+def _spelled_type(column: JavaObject) -> str:
+    name, size = column.getString("TYPE_NAME").upper(), column.getInt("COLUMN_SIZE")
+    if name in ("DECIMAL", "NUMERIC"):
+        return f"{name}({size},{column.getInt('DECIMAL_DIGITS')})"
+    return f"{name}({size})" if "CHAR" in name else name
+
+
 def _day_cuts(database: Database, relation: str, column: str) -> list[str]:
     """Midnights that cut the rows into equal shares. The database sends one count per day."""
     day = f"CAST({column} AS DATE)"

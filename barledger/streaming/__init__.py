@@ -2,5 +2,6 @@
 
 Rows may land days late and must still count, so no job sets a watermark. Small running results
 live in Spark's state store. Anything that grows with the rows lives in a table instead, updated in
-a way that a replayed batch does not change.
+a way that a replayed batch does not change. Tables that are updated by key are logs of changes:
+read them with `sinks.changelog.current_rows`.
 """

@@ -10,14 +10,27 @@ from barledger.functions.dates import micros, time_slot
 from barledger.operators.partitioning import join_summary
 from barledger.scratch import cached
 from barledger.sinks import ParquetTable
+from barledger.sinks.changelog import current_rows, log_changes, log_layout
 from barledger.sinks.layouts import PARTITION, Layout, hash_bucket
-from barledger.sinks.merge import append_missing, merge, replace_keys
+from barledger.sinks.merge import append_missing
 from barledger.sources.listings import flatten_repos
 from barledger.sources.web import OK
 from barledger.streaming.landing import StreamRun
 
+
+def _fold_records(logged: DataFrame) -> DataFrame:
+    """One row per id. Only least and greatest values are taken, so a replay changes nothing."""
+    values = [name for name in schemas.REPOS.names if name != "id"]
+    record = F.struct("last_seen", "response_id", "element", *values, "batch")
+    return (
+        logged.groupBy("id")
+        .agg(F.min("first_seen").alias("first_seen"), F.max(record).alias("record"))
+        .select("id", "first_seen", "record.*")
+    )
+
+
 # `response_id` and `element` let a later batch tell whether its record is the newer one.
-LIVE_CATALOG = Layout(
+LIVE_CATALOG = log_layout(
     schemas.schema_of(
         schemas.REPOS,
         first_seen=schemas.INSTANT,
@@ -25,11 +38,10 @@ LIVE_CATALOG = Layout(
         response_id=schemas.LONG,
         element=schemas.INT,
     ),
-    partition_by=hash_bucket("id"),
-    distribute_by=(PARTITION,),
-    sort_by=("id",),
+    keys=["id"],
+    fold=_fold_records,
 )
-BURSTS = Layout(
+BURSTS = log_layout(
     schemas.schema_of(
         owner=schemas.TEXT,
         started_at=schemas.INSTANT,
@@ -37,9 +49,7 @@ BURSTS = Layout(
         failures=schemas.LONG,
         timeouts=schemas.LONG,
     ),
-    partition_by=hash_bucket("owner"),
-    distribute_by=(PARTITION,),
-    sort_by=("owner", "started_at"),
+    keys=["owner"],
 )
 _FAILURES = Layout(
     schemas.schema_of(
@@ -54,9 +64,12 @@ def repo_catalog(landing: str, target: ParquetTable, run: StreamRun) -> DataFram
     """Keep each repository's last fetched record, with when it was first and last seen."""
     records = flatten_repos(run.read(target.spark, landing, schemas.REPO_RESPONSES))
     seen = records.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("fetched_at")))
-    changes = seen.select(*target.schema.names)
-    run.for_each_batch(changes, lambda batch, _: merge(target, batch, _fold_records))
-    return target.scan().drop("response_id", "element")
+
+    def log_records(batch: DataFrame, number: int) -> None:
+        log_changes(target, _fold_records(batch.withColumn("batch", F.lit(number))))
+
+    run.for_each_batch(seen, log_records)
+    return current_rows(target).drop("response_id", "element")
 
 
 def failure_bursts(
@@ -75,12 +88,12 @@ def failure_bursts(
             known = failures.scan(failures.partitions_of(arrived))
             owners = arrived.select("owner").distinct()
             affected = join_summary(known, owners, "owner", "left_semi")
-            replace_keys(target, group_failures(affected, gap), ["owner"])
+            log_changes(target, group_failures(affected, gap))
 
     responses = run.read(target.spark, landing, schemas.REPO_RESPONSES)
     failed = responses.where(~F.col("status").eqNullSafe(OK))
     run.for_each_batch(failed.select(*failures.schema.names), regroup)
-    return target.scan()
+    return current_rows(target)
 
 
 def group_failures(failures: DataFrame, gap: timedelta) -> DataFrame:
@@ -109,15 +122,3 @@ def group_failures(failures: DataFrame, gap: timedelta) -> DataFrame:
         )
         .drop("burst")
     )
-
-
-def _fold_records(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """One row per id. Only least and greatest values are taken, so a replay changes nothing."""
-    values = [name for name in schemas.REPOS.names if name != "id"]
-    record = F.struct("last_seen", "response_id", "element", *values)
-    return (
-        stored.unionByName(arrived)
-        .groupBy("id")
-        .agg(F.min("first_seen").alias("first_seen"), F.max(record).alias("record"))
-        .select("id", "first_seen", "record.*")
-    )

@@ -1,6 +1,6 @@
 """Reading a landing folder as a stream, and running that stream."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from barledger.folders import Folder
 from barledger.session import EVEN_SPLITS, temporarily
 from barledger.sinks import ParquetTable
-from barledger.sinks.merge import replace_keys
+from barledger.sinks.changelog import log_changes
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,8 @@ class StreamRun:
     partitions: int | None = None
 
     def read(self, spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
-        """The Parquet files in the folder `landing`, or that one file, as they appear."""
-        reader = spark.readStream.schema(schema)
+        """The Parquet files under the folder `landing`, or that one file, as they appear."""
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if Folder(spark, landing).is_file():
@@ -40,19 +40,11 @@ class StreamRun:
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         self._complete(rows.sparkSession, rows.writeStream.foreachBatch(handle))
 
-    def mirror(self, aggregate: DataFrame, target: ParquetTable, keys: Sequence[str]) -> None:
-        """Keep `target` equal to a running aggregate, by merging in the groups that changed."""
-
-        def store(changed: DataFrame, _number: int) -> None:
-            # Spark 4.1 cannot cache a batch that claims a sort order; the shuffle drops the claim.
-            replace_keys(target, changed.repartition(*keys), keys)
-
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
-        self._complete(aggregate.sparkSession, writer)
-
-    def append_to(self, rows: DataFrame, path: str) -> None:
-        """Append each batch to a Parquet folder exactly once."""
-        self._complete(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
+    def mirror(self, aggregate: DataFrame, target: ParquetTable) -> None:
+        """Keep the log `target` equal to a running aggregate, by adding the groups that changed."""
+        writer = aggregate.writeStream.outputMode("update")
+        logging_writer = writer.foreachBatch(lambda changed, _: log_changes(target, changed))
+        self._complete(aggregate.sparkSession, logging_writer)
 
     def _complete(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         """Start the stream and wait for it to end; its failure is raised here."""

@@ -2,31 +2,31 @@
 
 A stream-to-stream outer join needs watermarks, which would drop late rows and hold back the last
 requests, and it pairs each request with every row that answers it. Instead both streams go into one
-timeline table, and each batch matches anew the requests of the days that it can affect.
+timeline table, and each batch matches anew the requests of the tickers and times that it touches.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger import schemas
 from barledger.functions.dates import micros, time_slot, utc_day
+from barledger.operators.partitioning import join_summary
 from barledger.scratch import cached
 from barledger.sinks import ParquetTable
+from barledger.sinks.changelog import current_rows, log_changes, log_layout
 from barledger.sinks.layouts import PARTITION, Layout
 from barledger.streaming.landing import StreamRun
 
-VERDICTS = Layout(
+VERDICTS = log_layout(
     schemas.schema_of(
         run_id=schemas.LONG,
         ticker=schemas.TEXT,
         first_landed_at=schemas.INSTANT,
-        overdue=schemas.FLAG,
-        day=schemas.DAY,
+        due_at=schemas.INSTANT,
     ),
-    partition_by="day",
-    distribute_by=(PARTITION,),
+    keys=["run_id"],
 )
 # A request has a run id; a landing has none.
 _TIMELINE = Layout(
@@ -35,6 +35,7 @@ _TIMELINE = Layout(
     ),
     partition_by="day",
     distribute_by=(PARTITION,),
+    sort_by=("at",),
 )
 _DAY = timedelta(days=1)
 
@@ -46,7 +47,10 @@ def overdue_requests(
     run: StreamRun,
     wait: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
-    """Keep one verdict per request: when its ticker first landed within `wait`, or `overdue`."""
+    """Keep one verdict per request: when its ticker first landed within `wait`.
+
+    A run that stops once it has read all there is takes every wait to be over.
+    """
     if wait > _DAY:
         raise ValueError("the wait can be at most one day")
     spark = target.spark
@@ -56,19 +60,26 @@ def overdue_requests(
     events = requests.select("ticker", F.col("triggered_at").alias("at"), "run_id").unionByName(
         landings.select("ticker", F.col("landed_at").alias("at")), allowMissingColumns=True
     )
-    target.ensure()
 
     def update_verdicts(batch: DataFrame, _number: int) -> None:
         with cached(batch.distinct().withColumn("day", utc_day(F.col("at")))) as arrived:
             timeline.append(arrived)
-            days = {date.fromisoformat(name) for name in timeline.partitions_of(arrived)}
-        affected = days | {day - _DAY for day in days}
-        in_view = {str(day + offset * _DAY) for day in affected for offset in (0, 1)}
-        verdicts = match_requests(timeline.scan(in_view), wait)
-        target.replace_partitions(verdicts.where(F.col("day").isin(affected)))
+            # An event bears on the requests of its own slot and the one before, and those on the
+            # landings up to the slot after.
+            in_view = _near(_around(timeline, arrived, 2 * wait), arrived, wait, [-1, 0, 1])
+            affected = _near(match_requests(in_view, wait), arrived, wait, [-1, 0])
+            due_at = F.timestamp_micros(F.unix_micros("at") + micros(wait))
+            log_changes(target, affected.withColumn("due_at", due_at))
 
     run.for_each_batch(events, update_verdicts)
-    return target.scan().drop("day")
+    return read_verdicts(target, datetime.now(timezone.utc) if run.interval else None)
+
+
+def read_verdicts(target: ParquetTable, now: datetime | None) -> DataFrame:
+    """Each request and whether it is `overdue`, which is null while it still waits at `now`."""
+    unanswered = F.col("first_landed_at").isNull()
+    waiting = unanswered & (F.col("due_at") >= F.lit(now)) if now else F.lit(False)
+    return current_rows(target).withColumn("overdue", F.when(~waiting, unanswered)).drop("due_at")
 
 
 def match_requests(timeline: DataFrame, wait: timedelta) -> DataFrame:
@@ -90,5 +101,27 @@ def match_requests(timeline: DataFrame, wait: timedelta) -> DataFrame:
         .where(F.unix_micros("first_landed_at") - F.unix_micros(at) <= micros(wait))
         .select("ticker", at, "first_landed_at")
     )
-    matched = timeline.where(is_request).distinct().join(answers, ["ticker", "at"], "left")
-    return matched.withColumn("overdue", F.col("first_landed_at").isNull())
+    return timeline.where(is_request).distinct().join(answers, ["ticker", "at"], "left")
+
+
+def _around(timeline: ParquetTable, arrived: DataFrame, reach: timedelta) -> DataFrame:
+    """The stored events within `reach` of a batch's time span; other files are not read."""
+    first, last = arrived.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
+    if first is None:
+        return timeline.scan([])
+    days = map(date.fromisoformat, timeline.partitions_of(arrived))
+    offsets = range(-reach.days - 1, reach.days + 2)
+    nearby = timeline.scan({str(day + offset * _DAY) for day in days for offset in offsets})
+    ends = (F.timestamp_micros(F.lit(at)) for at in (first - micros(reach), last + micros(reach)))
+    return nearby.where(F.col("at").between(*ends))
+
+
+def _near(events: DataFrame, arrived: DataFrame, wait: timedelta, shifts: list[int]) -> DataFrame:
+    """The events that lie, for their ticker, so many slots from one that has arrived."""
+
+    def place(shift: int) -> Column:
+        return F.struct("ticker", (time_slot(F.col("at"), wait) + shift).alias("slot"))
+
+    touched = arrived.select(F.explode(F.array(*map(place, shifts))).alias("place")).distinct()
+    placed = events.withColumn("place", place(0))
+    return join_summary(placed, touched, "place", "left_semi").drop("place")

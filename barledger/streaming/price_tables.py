@@ -9,6 +9,7 @@ from barledger.functions.money import is_finite
 from barledger.operators import prices
 from barledger.operators.rows import dedup_by_key
 from barledger.sinks import ParquetTable
+from barledger.sinks.changelog import current_rows, log_layout
 from barledger.sinks.layouts import Layout
 from barledger.sinks.merge import append_missing, append_once
 from barledger.streaming.landing import StreamRun
@@ -18,9 +19,8 @@ PRICE_LOG = Layout(
     partition_by="process_date",
     sort_by=("row_id",),
 )
-LATEST_BARS = Layout(
-    schemas.schema_of(schemas.PRICES, row_id=schemas.LONG, fetched_at=schemas.INSTANT),
-    sort_by=("ticker",),
+LATEST_BARS = log_layout(
+    schemas.schema_of(schemas.PRICES, row_id=schemas.LONG, fetched_at=schemas.INSTANT), ["ticker"]
 )
 
 
@@ -79,5 +79,5 @@ def latest_bars(landing: str, target: ParquetTable, run: StreamRun) -> DataFrame
         .agg(F.max(bar).alias("bar"))
         .select("ticker", "bar.*")
     )
-    run.mirror(prices.in_cents(latest, keep=["row_id", "fetched_at"]), target, ["ticker"])
-    return target.scan()
+    run.mirror(prices.in_cents(latest, keep=["row_id", "fetched_at"]), target)
+    return current_rows(target)

@@ -9,10 +9,12 @@ from barledger import schemas
 from barledger.functions.dates import micros, time_slot, utc_day
 from barledger.functions.money import if_positive, is_finite
 from barledger.sinks import ParquetTable
+from barledger.sinks.changelog import current_rows, log_layout
 from barledger.sinks.layouts import PARTITION, Layout
+from barledger.sinks.merge import append_missing
 from barledger.streaming.landing import StreamRun
 
-LANDING_HOURS = Layout(
+LANDING_HOURS = log_layout(
     schemas.schema_of(
         process_date=schemas.DAY,
         hour_start=schemas.INSTANT,
@@ -21,10 +23,21 @@ LANDING_HOURS = Layout(
         late_rows=schemas.LONG,
         max_delay_seconds=schemas.LONG,
     ),
-    partition_by="year(process_date)",
+    keys=["process_date", "hour_start"],
+)
+ALERTS = Layout(
+    schemas.schema_of(
+        ticker=schemas.TEXT,
+        trade_day=schemas.DAY,
+        direction=schemas.TEXT,
+        company=schemas.TEXT,
+        sector=schemas.TEXT,
+    ),
+    partition_by="year(trade_day)",
     distribute_by=(PARTITION,),
-    sort_by=("process_date", "hour_start"),
+    sort_by=("trade_day", "ticker"),
 )
+_ALERT_KEYS = ["trade_day", "ticker", "direction"]
 _HOUR = timedelta(hours=1)
 
 
@@ -41,31 +54,31 @@ def landing_monitor(
         F.count_if(delay > micros(late_after)).alias("late_rows"),
         F.unix_seconds(F.timestamp_micros(F.max(delay))).alias("max_delay_seconds"),
     )
-    run.mirror(hours, target, ["process_date", "hour_start"])
-    return target.scan()
+    run.mirror(hours, target)
+    return current_rows(target)
 
 
 def move_alerts(
     landing: str,
     tickers: DataFrame,
-    alerts_path: str,
+    target: ParquetTable,
     run: StreamRun,
     up_from: float = 1.05,
     down_from: float = 0.95,
 ) -> DataFrame:
     """Append one alert per ticker, day and direction once close over open reaches a threshold.
 
-    The state holds one key per alert raised, so a bar that is fetched again raises none.
+    The table itself remembers which alerts were raised, so the stream holds no state.
     """
-    spark = tickers.sparkSession
     ratio = if_positive(F.col("close")) / if_positive(F.col("open"))
     direction = F.when(ratio >= up_from, "up").when(ratio <= down_from, "down")
-    alerts = (
-        run.read(spark, landing, schemas.RAW_PRICES)
-        .select("ticker", utc_day(F.col("date")).alias("trade_day"), direction.alias("direction"))
-        .dropna()
-        .dropDuplicates()
-        .join(tickers.select("ticker", "company", "sector"), "ticker", "left")
+    facts = tickers.select("ticker", "company", "sector")
+    moves = run.read(target.spark, landing, schemas.RAW_PRICES).select(
+        "ticker", utc_day(F.col("date")).alias("trade_day"), direction.alias("direction")
     )
-    run.append_to(alerts, alerts_path)
-    return spark.read.schema(alerts.schema).parquet(alerts_path)
+
+    def raise_alerts(batch: DataFrame, _number: int) -> None:
+        append_missing(target, batch.distinct().join(facts, "ticker", "left"), _ALERT_KEYS)
+
+    run.for_each_batch(moves.dropna(), raise_alerts)
+    return target.scan()

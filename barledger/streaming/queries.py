@@ -41,8 +41,8 @@ def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_watch.move_alerts(
         landing=table_path(data_dir, "raw_prices"),
         tickers=read_table(spark, data_dir, "tickers"),
-        alerts_path=scratch_folder(spark, "alerts"),
-        run=_first_run(spark, small_state=True),
+        target=ParquetTable.scratch(spark, price_watch.ALERTS),
+        run=_first_run(spark),
     )
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from barledger import schemas
 from barledger.errors import LoadError
 from barledger.folders import Folder
-from barledger.plans import upkeep
+from barledger.plans import price_loads, upkeep
 from barledger.scratch import scratch_folder, shared_root
+from barledger.session import temporarily
 from barledger.sinks import ParquetTable, layouts
 from barledger.sinks.catalog import find_table
 from barledger.sinks.merge import append_once
 from barledger.sources.files import read_table
-from tests.support import frame, rows_of, stored
+from tests.support import frame, landed, plan_of, rows_of, stored
 
 
 @pytest.fixture
@@ -66,12 +67,12 @@ def test_a_failed_write_leaves_the_stored_rows(table):
 def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(table, monkeypatch):
     expected = rows_of(table.scan().distinct())
 
-    def stop_after_dropping_old_files(_rows, distribute):
+    def stop_after_dropping_old_files(_partitions):
         shutil.rmtree(Path(table.path) / "part=2023-07-27")
         raise ConnectionError("made to fail")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(table, "_overwrite", stop_after_dropping_old_files)
+        patch.setattr(table, "_clear", stop_after_dropping_old_files)
         upkeep.compact_snapshots(table)
     assert rows_of(upkeep.compact_snapshots(table)) == expected
 
@@ -80,6 +81,26 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(table, monkeypatch):
     assert table.scan_snapshot(date(2023, 7, 27)).isEmpty()
 
 
+@pytest.mark.parametrize("write", ["append_whole", "rewrite"])
+def test_a_stop_while_files_are_moved_is_finished_by_the_next_job(spark, table, monkeypatch, write):
+    added = frame(spark, map(stored, ["2023-07-27", "2023-07-28"]), table.schema)
+    expected, move = rows_of(table.scan().union(added)), Folder.move_into
+
+    def stop_at_the_second_date(source, target, name):
+        if target.path.endswith("28"):
+            raise ConnectionError("made to fail")
+        move(source, target, name)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move_into", stop_at_the_second_date)
+        if write == "rewrite":
+            table.rewrite(table.partitions(), table.scan().union(added))
+        else:
+            table.append_whole(added)
+    table.ensure()
+    assert rows_of(table.scan()) == expected
+
+
 def test_files_left_by_a_killed_append_are_not_committed_by_the_next(spark, table):
     before = table.scan().count()
     leftover = Path(table.path, "_temporary/0/task_202307280600_0001_m_000000/part=2023-07-27")
@@ -117,6 +138,42 @@ def test_files_follow_the_sort_key(spark, awkward_dir, source, layout, column):
     assert_files_sorted(table, column)
 
 
+def assert_files_hold_separate_ranges(table):
+    tables = [pq.read_table(path, columns=list(table.layout.sort_by)) for path in data_files(table)]
+    keys = sorted(filter(None, map(rows_of, tables)))
+    assert all(earlier[-1] < later[0] for earlier, later in zip(keys, keys[1:]))
+    assert len(keys) > len({own[0][0] for own in keys}) > 1
+
+
+def test_a_hot_name_spans_several_files_of_an_ordered_table(spark):
+    rows = [{"project_name": "docs" if n % 2 else f"n{n}", "id": n} for n in range(2000)]
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = ParquetTable.copy_of(frame(spark, rows, schemas.REPOS), layouts.REPOS)
+    assert_files_hold_separate_ranges(table)
+
+
+def test_a_refresh_orders_and_counts_its_rows_with_one_shuffle(spark, monkeypatch):
+    rows = [landed(n, f"2023-07-2{n % 4}", ticker=f"T{n % 499}") for n in range(2000)]
+    table = ParquetTable.scratch(spark, layouts.PRICES)
+    count_rows, plans = price_loads.row_count, []
+
+    def count_and_note_plan(*arguments):
+        plans.append(plan_of(count_rows(*arguments)).split("InMemoryTableScan")[0])
+        return count_rows(*arguments)
+
+    monkeypatch.setattr(price_loads, "row_count", count_and_note_plan)
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        price_loads.refresh_prices(frame(spark, rows, schemas.RAW_PRICES), table)
+    assert_files_hold_separate_ranges(table)
+    assert "hashpartitioning" not in plans[0]
+
+
+def test_a_name_that_stands_for_another_folder_is_refused(spark, tmp_path):
+    ParquetTable(spark, str(tmp_path / "old one"), layouts.PRICES, "taken").ensure()
+    with pytest.raises(LoadError, match="old"):
+        ParquetTable(spark, str(tmp_path / "new"), layouts.PRICES, "taken").ensure()
+
+
 def test_a_named_table_can_be_queried_through_the_catalog(spark, tmp_path):
     named = ParquetTable(spark, str(tmp_path / "it's"), layouts.SNAPSHOTS, "default.Listed")
     assert not named.exists()

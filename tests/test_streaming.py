@@ -9,11 +9,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from barledger import schemas
 from barledger.sinks import ParquetTable, layouts
 from barledger.sources.files import read_table, table_path
 from barledger.streaming import crawl_watch, overdue, price_tables, price_watch
 from barledger.streaming.landing import StreamRun
-from tests.support import assert_same_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, utc
 
 PIECES = 3
 ONE_INPUT = {
@@ -88,9 +89,9 @@ def test_snapshots(spark, landing, awkward_dir):
     assert set(untouched) <= set(target.scan().inputFiles())
 
 
-def test_move_alerts(spark, landing, awkward_dir, tmp_path):
+def test_move_alerts(spark, landing, awkward_dir):
     folder, tickers = landing.folder("raw_prices"), read_table(spark, awkward_dir, "tickers")
-    alerts = str(tmp_path / "alerts")
+    alerts = ParquetTable.scratch(spark, price_watch.ALERTS)
     landing.check(
         "stream_move_alerts", lambda: price_watch.move_alerts(folder, tickers, alerts, landing.run)
     )
@@ -104,6 +105,17 @@ def test_overdue_requests(spark, landing):
     )
 
 
+def test_a_request_is_not_overdue_while_it_still_waits(spark, landing):
+    folders = landing.folder("run_parameters"), landing.folder("raw_prices")
+    request = {"run_id": 1, "ticker": "AAA", "triggered_at": utc("2023-07-28 06:00")}
+    pq.write_table(arrow_table([request], schemas.RUN_PARAMETERS), f"{folders[0]}/1.parquet")
+    target = ParquetTable.scratch(spark, overdue.VERDICTS)
+    overdue.overdue_requests(*folders, target, landing.run)
+    for now, verdict in [("06:00:01", None), ("06:05:00", None), ("06:05:01", True)]:
+        verdicts = overdue.read_verdicts(target, utc(f"2023-07-28 {now}"))
+        assert rows_of(verdicts, "overdue") == [(verdict,)]
+
+
 def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, landing, awkward_dir):
     folder, run = landing.folder("raw_prices"), replace(landing.run, interval="200 milliseconds")
     target = ParquetTable.scratch(spark, price_tables.PRICE_LOG)
