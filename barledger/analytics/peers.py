@@ -18,6 +18,8 @@ _PAIR = "ticker_a string, ticker_b string"
 # Below this share of the sum of squares, a variance from running sums has lost too many digits.
 _CANCELLATION = 1e-5
 _BUCKET_SIZE = 256
+# With fewer bits, the bands together would compare more than half of all pairs.
+_LEAST_BITS = 5
 _SERIES_PER_MATRIX = 1024
 
 
@@ -34,7 +36,7 @@ def peer_correlations(
 
 
 def similar_tickers(
-    bars: DataFrame, min_cosine: float = 0.9, min_bars: int = 60, recall: float = 0.999
+    bars: DataFrame, min_cosine: float = 0.9, min_bars: int = 60, recall: float = 0.99
 ) -> DataFrame:
     """Pairs of tickers anywhere in the market whose daily moves have a cosine of `min_cosine`.
 
@@ -50,6 +52,7 @@ def similar_tickers(
         partial(_hash_batches, bits=bits, bands=bands),
         "ticker string, days array<int>, values array<double>, buckets array<bigint>",
     )
+    hashed = materialize(hashed, "signatures")
     members = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
     compare = partial(_close_pairs, min_cosine=min_cosine)
     schema = f"{_PAIR}, similarity double"
@@ -90,7 +93,7 @@ def _careful_correlation(two_series: np.ndarray) -> float:
 
 def _hash_shape(tickers: int, min_cosine: float, recall: float) -> tuple[int, int]:
     """Bits per band that keep buckets small, and the number of bands that `recall` then needs."""
-    bits = max(2, math.ceil(math.log2(max(tickers, 1) / _BUCKET_SIZE)))
+    bits = max(_LEAST_BITS, math.ceil(math.log2(max(tickers, 1) / _BUCKET_SIZE)))
     same_bucket = (1 - math.acos(min(min_cosine, 0.999)) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
 

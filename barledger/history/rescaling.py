@@ -4,17 +4,19 @@ After a split or dividend the provider rescales all past prices, so successive s
 The rescaling between two of them is estimated as the median ratio of the closes that they share.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.money import money_ratio
 from barledger.history.revisions import snapshot_neighbours, stored_closes
+from barledger.operators.bars import in_day_order
 from barledger.operators.median import exact_median
 from barledger.operators.prices import daily_actions
-from barledger.schemas import SNAPSHOT_KEYS, TEXT
+from barledger.schemas import DAY, SNAPSHOT_KEYS
 from barledger.scratch import materialize
 
 _STEP = [*SNAPSHOT_KEYS, "later"]
+_HALF_CENT = 0.005
 
 
 def splice_price_history(snapshots: DataFrame) -> DataFrame:
@@ -34,33 +36,46 @@ def splice_price_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def explain_rescalings(
-    snapshots: DataFrame, raw: DataFrame, noise: float = 0.002, largest_payout: float = 0.1
-) -> DataFrame:
+def explain_rescalings(snapshots: DataFrame, raw: DataFrame, noise: float = 0.002) -> DataFrame:
     """Each rescaling of more than `noise` between successive snapshots, and its likely `cause`.
 
-    The cause is 'split' or 'dividend' if such actions landed for the days between the two process
-    dates and account for the ratio, dividends for at most `largest_payout` of the price. Anything
-    else is 'unexplained', as when a feed changes its unit or is loaded under the wrong symbol.
+    A split of s to 1 scales earlier prices by 1 / s, and a dividend d by 1 - d / previous close.
+    The cause is 'split' or 'dividend' if the actions that the later snapshot knows and the earlier
+    does not give the ratio, within `noise` and the rounding to cents. Anything else is
+    'unexplained', as when a feed changes its unit or is loaded under the wrong symbol.
     """
-    steps = _steps(_followed_closes(snapshots)).where(F.abs(F.col("median_ratio") - 1) > noise)
-    actions = daily_actions(raw).dropna(how="all", subset=["d", "s"])
-    between = F.col("trade_day").cast(TEXT).between(F.col("process_date"), F.col("later"))
-    split_factor = F.coalesce(F.product(F.when(between, F.col("s"))), F.lit(1.0))
-    dividends = F.count(F.when(between, F.col("d")))
+    closes = _followed_closes(snapshots)
+    steps = _steps(closes).where(F.abs(F.col("median_ratio") - 1) > noise)
+    last_close = F.last("close", ignorenulls=True).over(
+        in_day_order().rowsBetween(Window.unboundedPreceding, -1)
+    )
+    actions = (
+        daily_actions(raw.dropna(subset="date"))
+        .withColumn("payout", F.col("d") / F.coalesce(last_close, "close"))
+        .dropna(how="all", subset=["d", "s"])
+    )
+    is_news = (F.col("trade_day") > F.col("known")) & (F.col("trade_day") <= F.col("known_later"))
+
+    def product(factor: Column) -> Column:
+        return F.coalesce(F.product(F.when(is_news, factor)), F.lit(1.0))
+
+    split_factor, dividends = product(F.col("s")), F.count(F.when(is_news, F.col("d")))
+    # The landed previous close may or may not have been lowered by the dividend already.
+    least, most = product(1 - F.col("payout")), product(1 / (1 + F.col("payout")))
+    slack = noise + F.col("rounding")
     remainder = F.col("median_ratio") * split_factor
-    # Prices are smaller after a split, so their rounding to cents weighs more.
-    slack = noise * F.greatest(split_factor, F.lit(1))
-    accounted_for = remainder.between(1 - largest_payout, 1 + slack)
+    accounted_for = remainder.between(least * (1 - slack), most * (1 + slack))
     cause = (
         F.when(accounted_for & (split_factor != 1), "split")
         .when(accounted_for & (dividends > 0), "dividend")
         .otherwise("unexplained")
     )
     return (
-        steps.join(actions, "ticker", "left")
-        .groupBy(*_STEP, "median_ratio")
+        steps.join(_horizons(closes), SNAPSHOT_KEYS)
+        .join(actions, "ticker", "left")
+        .groupBy(*_STEP, "median_ratio", "rounding")
         .agg(split_factor, dividends, cause)
+        .drop("rounding")
         .toDF(
             "ticker",
             "previous_process_date",
@@ -73,6 +88,25 @@ def explain_rescalings(
     )
 
 
+def _horizons(closes: DataFrame) -> DataFrame:
+    """The last day whose actions each snapshot and the next one know, and their `rounding` error.
+
+    A snapshot knows the days before its process date, and any later day of which it has a bar.
+    """
+    eve = F.date_sub(F.col("process_date").try_cast(DAY), 1)
+    snapshots = closes.groupBy(*SNAPSHOT_KEYS).agg(
+        F.greatest(F.max("date").cast(DAY), eve).alias("known"),
+        (_HALF_CENT / F.median("close")).alias("rounding"),
+    )
+    in_order = Window.partitionBy("ticker").orderBy("process_date")
+    return snapshots.withColumns(
+        {
+            "known_later": F.lead("known").over(in_order),
+            "rounding": F.col("rounding") + F.lead("rounding").over(in_order),
+        }
+    )
+
+
 def _followed_closes(snapshots: DataFrame) -> DataFrame:
     """Each positive close, the `later` snapshot that next has its date, and the `ratio` to it."""
     by_bar = Window.partitionBy("ticker", "date").orderBy("process_date")

@@ -1,13 +1,16 @@
 """What a load reports about its own work."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.money import is_finite
 from barledger.schemas import PRICE_COLUMNS, SNAPSHOT_KEYS
 
+# Sums of squares overflow from about 1e154 on. Scaling by a power of two loses no digits.
+_HUGE, _SHRINK = 1e100, 2.0**-600
+
 
 def describe_prices(raw: DataFrame, per_ticker: bool = True) -> DataFrame:
     """Count, mean, sample deviation and range of the unrounded prices and of close minus open.
@@ -17,24 +20,37 @@ def describe_prices(raw: DataFrame, per_ticker: bool = True) -> DataFrame:
     """
     measures = {name: F.col(name) for name in PRICE_COLUMNS}
     measures["difference"] = F.col("close") - F.col("open")
-    finite = raw.select(
-        "ticker", *(F.when(is_finite(value), value).alias(name) for name, value in measures.items())
-    )
+    values = [F.when(is_finite(value), value).alias(name) for name, value in measures.items()]
+    finite = raw.select("ticker", F.lit(True).alias("landed"), *values)
     profiles = [
         F.struct(
             F.lit(name).alias("measure"),
             F.count(name).alias("value_count"),
-            (F.count("*") - F.count(name)).alias("skipped"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("stddev"),
+            (F.count("landed") - F.count(name)).alias("skipped"),
+            _without_overflow(F.avg, F.col(name)).alias("mean"),
+            _without_overflow(F.stddev_samp, F.col(name)).alias("stddev"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
         )
         for name in measures
     ]
-    keys = ["ticker"] if per_ticker else []
-    groups = finite.rollup(*keys) if per_ticker else finite.groupBy()
-    return groups.agg(F.array(*profiles).alias("profiles")).select(*keys, F.inline("profiles"))
+    if not per_ticker:
+        return finite.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    # A rollup of nothing has no overall row, so it gets a blank one that is not counted.
+    blank = raw.sparkSession.range(1, numPartitions=1).select()
+    is_wanted = (F.grouping("ticker") == 1) | (F.count("landed") > 0)
+    return (
+        finite.unionByName(blank, allowMissingColumns=True)
+        .rollup("ticker")
+        .agg(F.array(*profiles).alias("profiles"), is_wanted.alias("is_wanted"))
+        .where("is_wanted")
+        .select("ticker", F.inline("profiles"))
+    )
+
+
+def _without_overflow(statistic: Callable[[Column], Column], value: Column) -> Column:
+    has_huge = F.greatest(F.max(value), -F.min(value)) > _HUGE
+    return F.when(has_huge, statistic(value * _SHRINK) / _SHRINK).otherwise(statistic(value))
 
 
 def load_report(

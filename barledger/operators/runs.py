@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barledger.scratch import materialize
+
 
 def versions(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], state: Sequence[str]
@@ -48,6 +50,7 @@ def versions_in_slices(
     """
     sliced = [*keys, "_slice"]
     pieces = versions(rows.withColumn("_slice", time_slice), sliced, order_by, state)
+    pieces = materialize(pieces, "versions")
     slices = pieces.groupBy(*sliced).agg(
         F.max("version").alias("runs"),
         F.min("valid_from").alias("start"),

@@ -55,9 +55,13 @@ def fill_price_gaps(bars: DataFrame, tickers: DataFrame, trading_days: DataFrame
     day = F.col("trade_day")
     last_covered = F.coalesce(F.date_sub(F.lead(day).over(in_day_order()), 1), day)
     spans = bars.select("ticker", "close", day.alias("source_day"), last_covered.alias("until"))
+    # Spans are cut to the exchange's calendar, so a bar with a wild date makes no further rows.
+    ends = trading_days.groupBy("exchange").agg(F.min(day).alias("opens"), F.max(day).alias("ends"))
+    calendars = join_summary(tickers.select("ticker", "exchange"), ends, "exchange")
+    first, last = F.greatest("source_day", "opens"), F.least("until", "ends")
     return (
-        spans.join(tickers.select("ticker", "exchange"), "ticker")
-        .withColumn("trade_day", F.explode(F.sequence("source_day", "until")))
+        spans.join(calendars, "ticker")
+        .withColumn("trade_day", F.explode(F.when(first <= last, F.sequence(first, last))))
         .join(trading_days, _SESSION, "left_semi")
         .select("ticker", day, "close", "source_day", (F.col("source_day") < day).alias("filled"))
     )
@@ -68,9 +72,12 @@ def find_broken_fetches(
 ) -> DataFrame:
     """The fetches that brought less than `min_share` of the sessions in the year before them.
 
-    `is_newest` marks those that a full refresh would take, cutting the ticker's history short.
+    `is_newest` marks those that a full refresh would take, cutting the ticker's history short. A
+    ticker that is unknown, or whose exchange is, must bring the sessions common to all exchanges.
     """
-    fetch, sessions = ["ticker", *FETCH_ORDER], trading_days.select(*_SESSION).distinct()
+    fetch, sessions = ["ticker", *FETCH_ORDER], materialize(_calendars(trading_days), "calendars")
+    known = tickers.join(trading_days.select("exchange").distinct(), "exchange", "left_semi")
+    facts = tickers.drop("exchange").join(known.select("ticker", "exchange"), "ticker", "left")
     fetch_day, day = utc_day(F.col("fetched_at")), F.col("trade_day")
     span = {
         "since": F.greatest(F.date_add(F.add_months(fetch_day, -12), 1), "listed_on"),
@@ -79,8 +86,9 @@ def find_broken_fetches(
     in_span, calendar = day.between(F.col("since"), F.col("until")), ["exchange", *span]
     fetched_days = raw.select(*fetch, utc_day(F.col("date")).alias("trade_day")).distinct()
     traded = sessions.withColumn("traded", F.lit(True))
+    placed = fetched_days.join(facts, "ticker", "left").withColumn("exchange", F.struct("exchange"))
     fetches = materialize(
-        join_summary(fetched_days.join(tickers, "ticker"), traded, _SESSION, "left")
+        placed.join(traded, _SESSION, "left")
         .withColumns(span)
         .groupBy(*fetch, *calendar)
         .agg(F.count_if(in_span & F.col("traded")).alias("fetched_sessions")),
@@ -98,5 +106,14 @@ def find_broken_fetches(
     )
 
 
+def _calendars(trading_days: DataFrame) -> DataFrame:
+    """Each exchange's sessions, and under a null exchange the common ones. Structs make it join."""
+    sessions = trading_days.select(*_SESSION).distinct()
+    exchanges = sessions.select("exchange").distinct().count()
+    common = sessions.groupBy("trade_day").count().where(F.col("count") == exchanges).drop("count")
+    every = sessions.unionByName(common, allowMissingColumns=True)
+    return every.withColumn("exchange", F.struct("exchange"))
+
+
 def _is_listed(day: Column) -> Column:
     return day.between(F.coalesce("listed_on", day), F.coalesce("delisted_on", day))

@@ -38,17 +38,30 @@ def vanished_repos(stored: DataFrame, responses: DataFrame) -> DataFrame:
     Loads never delete, so these linger in the catalog. `fate` is 'moved' if another account lists
     the id, the least such being `new_owner`, and else 'gone'. Accounts without a complete crawl are
     not checked, since a lost page is no deletion.
+
+    Nor is a faulty id. An element without a usable one stands for the stored repositories of its
+    name or URL. If it matches none, it could be any, and what would be gone is only 'uncertain'.
     """
     records = _listed_records(responses)
     pages = materialize(_chosen_pages(records), "pages")
     listed = _records_on(pages, records).select("owner", "id").distinct()
     holders = listed.groupBy("id").agg(F.min("owner").alias("new_owner"))
-    fate = F.when(F.col("new_owner").isNull(), "gone").otherwise("moved")
-    return (
+    matches = materialize(_match_faulty_elements(pages, records, stored), "matches")
+    elements = matches.groupBy("owner", "place").agg(F.count("id").alias("matched"))
+    unmatched = elements.where(F.col("matched") == 0)
+    doubts = unmatched.select("owner", F.lit(True).alias("in_doubt")).distinct()
+    fate = (
+        F.when(F.col("new_owner").isNotNull(), "moved")
+        .when(F.col("in_doubt"), "uncertain")
+        .otherwise("gone")
+    )
+    missing = (
         join_summary(stored, pages.select("owner").distinct(), "owner", "left_semi")
-        .join(listed, ["owner", "id"], "left_anti")
+        .join(listed.union(matches.select("owner", "id")), ["owner", "id"], "left_anti")
         .join(holders, "id", "left")
-        .select("id", "owner", "project_name", fate.alias("fate"), "new_owner")
+    )
+    return join_summary(missing, doubts, "owner", "left").select(
+        "id", "owner", "project_name", fate.alias("fate"), "new_owner"
     )
 
 
@@ -88,7 +101,7 @@ def _listed_records(responses: DataFrame) -> DataFrame:
     """The elements of all usable pages, parsed once. An empty page has the one element 0."""
     pages = responses.where((F.col("status") == OK) & (F.col("page") >= 1))
     records = read_records(listing_elements(pages)).select(
-        *CRAWL_KEYS, "page", "has_next", "is_listing", *RECORD_ORDER, "id", "project_name"
+        *CRAWL_KEYS, "page", "has_next", "is_listing", *RECORD_ORDER, "id", "project_name", "url"
     )
     return materialize(records.distinct(), "records").where("is_listing")
 
@@ -98,6 +111,18 @@ def _records_on(pages: DataFrame, records: DataFrame) -> DataFrame:
     return identified.join(pages.select("response_id"), "response_id", "left_semi")
 
 
+def _match_faulty_elements(pages: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `place` of each element without an id, with any stored `id` of its name or URL."""
+    marks = F.posexplode(F.array("project_name", "url")).alias("field", "mark")
+    faulty = (
+        records.where(F.col("id").isNull() & (F.col("element") > 0))
+        .join(pages.select("response_id"), "response_id", "left_semi")
+        .select("owner", F.struct("response_id", "element").alias("place"), marks)
+    )
+    known = stored.select("owner", "id", marks)
+    return faulty.join(known, ["owner", "field", "mark"], "left").select("owner", "place", "id")
+
+
 def _chosen_pages(records: DataFrame) -> DataFrame:
     """The `owner` and `response_id` of each page of the accounts' newest complete crawls."""
     responses = records.where(F.col("element") <= 1)

@@ -5,9 +5,12 @@ from datetime import date
 import pytest
 
 from barledger.analytics.market import top_daily_movers
+from barledger.analytics.peers import similar_tickers
 from barledger.operators import prices
 from barledger.operators.partitioning import join_summary
 from barledger.operators.rows import dedup_by_key
+from barledger.quality.gaps import fill_price_gaps
+from barledger.repos.crawls import repo_name_history
 from barledger.sources import extracts, listings
 from barledger.sources.files import read_bars, read_table
 from tests.support import plan_of
@@ -42,7 +45,7 @@ def test_copies_are_dropped_before_the_shuffle(verbose, sample_dir):
 @pytest.mark.parametrize("parse", [listings.flatten_repos, listings.check_repos])
 def test_json_bodies_are_parsed_once_in_the_jvm(verbose, sample_dir, parse):
     plan = plan_of(parse(read_table(verbose, sample_dir, "repo_responses")))
-    assert plan.count("parseJson") == 1 and "Exchange" not in plan and "Python" not in plan
+    assert plan.count("from_json") == 1 and "Exchange" not in plan and "Python" not in plan
 
 
 @pytest.mark.parametrize(
@@ -59,6 +62,21 @@ def test_csv_bodies_are_split_once(verbose, sample_dir, parse):
     assert plan.count("replace(body") == 1 and "Exchange" not in plan
 
 
+def test_what_is_used_twice_is_parsed_or_hashed_once(verbose, sample_dir):
+    history = repo_name_history(read_table(verbose, sample_dir, "repo_responses"))
+    assert "from_json" not in plan_of(history)
+    assert "MapInArrow" not in plan_of(similar_tickers(read_bars(verbose, sample_dir)))
+
+
+def test_a_bar_far_beyond_the_calendar_adds_no_work(spark):
+    # The days up to the second bar would not fit into memory.
+    day = "date_from_unix_date(int(id * 2e9)) AS trade_day"
+    bars = spark.range(2).selectExpr("'A' AS ticker", "1 AS close", day)
+    tickers = spark.sql("SELECT 'A' ticker, 'X' exchange")
+    days = spark.sql("SELECT 'X' exchange, DATE '2023-07-28' trade_day")
+    assert fill_price_gaps(bars, tickers, days).count() == 1
+
+
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
