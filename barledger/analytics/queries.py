@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barledger.analytics import indicators, market, peers, sketches, summaries
+from barledger.analytics import backtests, indicators, market, peers, sketches, summaries
 from barledger.defaults import PROCESS_DATE
 from barledger.functions.dates import day_in_window, parse_date
 from barledger.sources.files import read_bars, read_table
@@ -89,3 +89,8 @@ def approx_difference_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct bars per snapshot and so far, to see how much storage is repetition."""
     return sketches.distinct_bars(read_table(spark, data_dir, "price_snapshots"))
+
+
+def backtest_momentum_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How five portfolios, sorted each month by the past three months' return, would have grown."""
+    return backtests.momentum_portfolios(read_bars(spark, data_dir))

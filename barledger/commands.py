@@ -6,22 +6,27 @@ database table. Secrets come from BARLEDGER_DB_USER, BARLEDGER_DB_PASSWORD and B
 
 import inspect
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barledger import schemas
 from barledger.named_queries import named_queries
 from barledger.plans import (
     catch_up,
+    crawling,
     current_prices,
-    fetching,
+    migration,
     price_loads,
+    release,
     repo_loads,
     requested_loads,
     upkeep,
 )
+from barledger.plans.landing import LANDED_PRICES, land_price_history
 from barledger.sinks import Database, DatabaseTable, ParquetTable, Table, layouts
+from barledger.sinks.changelog import current_rows
 from barledger.sources.files import read_source
 from barledger.sources.jdbc import read_jdbc
 from barledger.sources.providers import WebProvider
@@ -55,15 +60,46 @@ def query(
         result.show(truncate=40)
 
 
-def show(spark: SparkSession, target: str, rows: int = 20, jdbc_url: str | None = None) -> None:
-    """Print a stored table's schema, its first rows and its row count."""
+def show(
+    spark: SparkSession,
+    target: str,
+    rows: int = 20,
+    jdbc_url: str | None = None,
+    table: str | None = None,
+) -> None:
+    """Print a stored table's schema, its first rows and its row count.
+
+    To see the current rows of a table that a stream keeps, give its --table name or "verdicts".
+    """
     if jdbc_url:
-        table = read_jdbc(_database(spark, jdbc_url), target)
+        stored = read_jdbc(_database(spark, jdbc_url), target)
+    elif table:
+        stored = _stream_table(spark, table, target)
     else:
-        table = spark.read.parquet(target).drop(layouts.PARTITION)
-    table.printSchema()
-    table.show(rows, truncate=40)
-    print(f"{table.count()} rows")
+        stored = spark.read.parquet(target).drop(layouts.PARTITION)
+    stored.printSchema()
+    stored.show(rows, truncate=40)
+    print(f"{stored.count()} rows")
+
+
+def land_prices(
+    spark: SparkSession,
+    tickers: str,
+    url_pattern: str,
+    landing: str,
+    as_of: str | None = None,
+    rejects: str | None = None,
+    connections: int | None = None,
+) -> None:
+    """Fetch a year of prices for a table of tickers, and land them for the other commands to load.
+
+    The URL pattern may use {ticker}, {first_day} and {last_day}.
+    """
+    provider = WebProvider(_service(url_pattern, "text/csv", connections))
+    folder = ParquetTable(spark, landing, LANDED_PRICES)
+    landed = land_price_history(spark.read.parquet(tickers), provider, folder, as_of)
+    if rejects:
+        landed.report.write.mode("append").parquet(rejects)
 
 
 def fetch_snapshot(
@@ -118,13 +154,51 @@ def append_extracts(
 
 
 def load_requests(
-    spark: SparkSession, requests: str, source: str, target: str, output: str
+    spark: SparkSession,
+    requests: str,
+    source: str,
+    target: str,
+    output: str,
+    jdbc_url: str | None = None,
 ) -> None:
     """Carry out a table of load requests and write their outcomes."""
-    table = ParquetTable(spark, target, layouts.SNAPSHOTS)
+    table = _table(spark, target, layouts.SNAPSHOTS, jdbc_url)
     requested_loads.run_requested_loads(requests, source, table).write.parquet(output)
 
 
+def release_prices(
+    spark: SparkSession,
+    source: str,
+    tickers: str,
+    trading_days: str,
+    target: str,
+    output: str,
+    process_date: str | None = None,
+    jdbc_url: str | None = None,
+) -> None:
+    """Publish the tickers whose landed prices pass the checks, and write each one's decision."""
+    table = _table(spark, target, layouts.SNAPSHOTS, jdbc_url)
+    decisions = release.release_checked_prices(source, tickers, trading_days, table, process_date)
+    decisions.write.parquet(output)
+
+
+def migrate(
+    spark: SparkSession,
+    repos: str,
+    snapshots: str,
+    jdbc_url: str,
+    quarantine: str,
+    repos_table: str = "repos",
+    snapshots_table: str = "price_snapshots",
+) -> None:
+    """Replace the warehouse's catalog and snapshots with stored ones, and show every column."""
+    database = _database(spark, jdbc_url)
+    rejects = ParquetTable(spark, quarantine, migration.REJECTED_ROWS)
+    migration.migrate_to_warehouse(
+        repos, snapshots, database, rejects, repos_table, snapshots_table
+    ).rows.show(truncate=False)
+
+
 def backfill(spark: SparkSession, source: str, target: str, first: str, last: str) -> None:
     """Fill in the missing snapshots of a range of process dates."""
     table = ParquetTable(spark, target, layouts.SNAPSHOTS)
@@ -176,12 +250,13 @@ def crawl(
 ) -> None:
     """Fetch all repository pages of the listed accounts and land the raw answers.
 
-    The URL pattern may use {owner} and {page}. Give the same crawl id again to finish a crawl.
+    The URL pattern may use {owner} and {page}. The command fails if any account is left
+    unfinished; give the same crawl id again to take those up where they stopped.
     """
     owners = read_source(spark, accounts, schemas.ACCOUNTS)
     service = _service(url_pattern, "application/json", connections)
-    pages = ParquetTable(spark, landing, fetching.LANDED_PAGES)
-    fetching.crawl_accounts(owners, crawl_id, service, pages)
+    pages = ParquetTable(spark, landing, crawling.CRAWL_TRIES)
+    crawling.crawl_accounts(owners, crawl_id, service, pages)
 
 
 def load_repos(
@@ -198,9 +273,10 @@ def load_repos(
     repo_loads.load_repo_catalog(accounts, source, table, rejects)
 
 
-def upsert_repos(spark: SparkSession, source: str, target: str) -> None:
-    """Merge landed repository records into the catalog by id."""
-    repo_loads.upsert_repo_catalog(source, ParquetTable(spark, target, layouts.CURRENT_REPOS))
+def upsert_repos(spark: SparkSession, source: str, target: str, buckets: int = 8) -> None:
+    """Merge landed repository records into the catalog by id. A catalog keeps its bucket count."""
+    table = ParquetTable(spark, target, layouts.current_repos(buckets))
+    repo_loads.upsert_repo_catalog(source, table)
 
 
 def follow(
@@ -215,9 +291,7 @@ def follow(
 
     Tables: snapshots, price-log, latest-bars, landing-hours, repo-catalog and failure-bursts.
     """
-    if table not in _STREAMS:
-        raise ValueError(f"--table must be one of {', '.join(_STREAMS)}")
-    job, layout = _STREAMS[table]
+    job, layout = _stream(table)
     job(landing, ParquetTable(spark, target, layout), StreamRun(checkpoint, interval=interval))
 
 
@@ -231,7 +305,8 @@ def watch_moves(
 ) -> None:
     """Append an alert for each newly landed move of five percent."""
     facts = read_source(spark, tickers, schemas.TICKERS)
-    price_watch.move_alerts(landing, facts, target, StreamRun(checkpoint, interval=interval))
+    alerts = ParquetTable(spark, target, price_watch.ALERTS)
+    price_watch.move_alerts(landing, facts, alerts, StreamRun(checkpoint, interval=interval))
 
 
 def watch_requests(
@@ -250,12 +325,15 @@ def watch_requests(
 ALL = (
     query,
     show,
+    land_prices,
     fetch_snapshot,
     load_snapshot,
     import_snapshots,
     refresh,
     append_extracts,
     load_requests,
+    release_prices,
+    migrate,
     backfill,
     resume,
     delete_snapshot,
@@ -274,8 +352,21 @@ ALL = (
 def _table(spark: SparkSession, target: str, layout: layouts.Layout, url: str | None) -> Table:
     if url is None:
         return ParquetTable(spark, target, layout)
-    split_on = "date" if "date" in layout.schema.names else "id"
-    return DatabaseTable(_database(spark, url), target, layout.schema, split_on=split_on)
+    return DatabaseTable.of(_database(spark, url), target, layout)
+
+
+def _stream(table: str) -> tuple[Callable[..., DataFrame], layouts.Layout]:
+    if table not in _STREAMS:
+        raise ValueError(f"--table must be one of {', '.join(_STREAMS)}")
+    return _STREAMS[table]
+
+
+def _stream_table(spark: SparkSession, table: str, target: str) -> DataFrame:
+    if table == "verdicts":
+        verdicts = ParquetTable(spark, target, overdue.VERDICTS)
+        return overdue.read_verdicts(verdicts, datetime.now(timezone.utc))
+    stored = ParquetTable(spark, target, _stream(table)[1])
+    return current_rows(stored) if stored.layout.fold else stored.scan()
 
 
 def _database(spark: SparkSession, url: str) -> Database:

@@ -1,5 +1,7 @@
 """The ways in which a load refuses to go on."""
 
+from pyspark.sql import DataFrame
+
 
 class LoadError(RuntimeError):
     """A job stopped because its input or its result cannot be trusted."""
@@ -15,3 +17,11 @@ class SchemaMismatchError(LoadError):
 
 class VerificationError(LoadError):
     """What was read back from a table is not what was written to it."""
+
+
+class UnfinishedCrawlError(LoadError):
+    """Some accounts were not crawled to their end. `report` has the outcome of every crawl."""
+
+    def __init__(self, message: str, report: DataFrame) -> None:
+        super().__init__(message)
+        self.report = report

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barledger.functions.text import ascii_lower
-from barledger.schemas import DOUBLE, INSTANT, MONEY
+from barledger.schemas import DOUBLE, INSTANT, LONG, MONEY
 
 _NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _TIME_WITH_OFFSET = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
@@ -28,6 +28,11 @@ def cell_number(cell: Column) -> Column:
     return F.when(cell.rlike(_NUMBER), cell.try_cast(DOUBLE))
 
 
+def cell_integer(cell: Column) -> Column:
+    """A cell's signed digits as a 64-bit integer; null for anything else, such as `1.0`."""
+    return F.when(cell.rlike(r"\A[+-]?[0-9]+\z"), cell.try_cast(LONG))
+
+
 def cell_money(cell: Column) -> Column:
     """A cell's number rounded to cents from its own digits; null if it is none or does not fit."""
     # The decimal cast rejects, or takes very long over, zeros like 0e99 and 1e-99999999.

@@ -12,7 +12,7 @@ from barledger.plans.outcomes import Loaded
 from barledger.sinks import ParquetTable
 from barledger.sinks.layouts import Layout
 from barledger.sources.providers import Provider, price_history
-from barledger.sources.web import Service, fetch
+from barledger.sources.web import NOT_FOUND, Service, fetch
 
 log = logging.getLogger(__name__)
 
@@ -23,40 +23,25 @@ FETCHED_BARS = Layout(
 )
 
 
-def fetch_repo_listings(
-    requests: DataFrame, service: Service, landing: ParquetTable, follow_pages: bool = False
-) -> Loaded:
+def fetch_repo_listings(requests: DataFrame, service: Service, landing: ParquetTable) -> Loaded:
     """Fetch the pages named by `requests`, one row per crawl, owner and page, and land the answers.
 
-    Pages that have landed before are not fetched again. With `follow_pages`, each request goes on
-    to the pages announced after it. The report holds the requests that failed.
+    A page that was delivered or not found before is not asked for again. The report holds the
+    failed answers of the pages that are still undelivered.
     """
     landing.ensure()
     if landing.partitions():
-        requests = requests.join(landing.scan().select(*PAGE_KEYS), PAGE_KEYS, "left_anti")
-    landing.append(fetch(requests, PAGE_KEYS, service, "page" if follow_pages else None))
+        settled = landing.scan().where(F.col("ok") | (F.col("status") == NOT_FOUND))
+        requests = requests.join(settled.select(*PAGE_KEYS), PAGE_KEYS, "left_anti")
+    landing.append(fetch(requests, PAGE_KEYS, service))
     landed = landing.scan()
     failed = landed.where(~F.col("ok")).select(*PAGE_KEYS, "tries", "status")
+    failed = failed.join(landed.where("ok").select(*PAGE_KEYS), PAGE_KEYS, "left_anti")
     if failures := failed.count():
         log.warning("%d requests failed; their last answers are in %s", failures, landing)
     return Loaded(landed, failed)
 
 
-def crawl_accounts(
-    accounts: DataFrame, crawl_id: int, service: Service, landing: ParquetTable
-) -> Loaded:
-    """Walk through all pages of every account. A crawl that was stopped goes on where it was."""
-    landing.ensure()
-    first_pages = accounts.select(
-        F.lit(crawl_id).cast("long").alias("crawl_id"), "owner", F.lit(1).alias("page")
-    )
-    landed = landing.scan().where(F.col("crawl_id") == crawl_id)
-    announced = landed.where(F.col("ok") & F.col("has_next")).withColumn("page", F.col("page") + 1)
-    outstanding = missing_keys(landed, first_pages.unionByName(announced.select(*PAGE_KEYS)))
-    starts = outstanding.groupBy("crawl_id", "owner").agg(F.min("page").alias("page"))
-    return fetch_repo_listings(starts, service, landing, follow_pages=True)
-
-
 def fetch_price_history(
     tickers: DataFrame, as_of: str | date | None, provider: Provider, target: ParquetTable
 ) -> Loaded:

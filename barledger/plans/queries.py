@@ -9,34 +9,57 @@ from barledger import schemas
 from barledger.defaults import BACKFILL_RANGE, PROCESS_DATE
 from barledger.plans import (
     catch_up,
+    crawling,
     current_prices,
     fetching,
+    landing,
+    migration,
     price_loads,
+    release,
     repo_loads,
     requested_loads,
     upkeep,
 )
 from barledger.repos.owners import latest_repos
+from barledger.scratch import materialize
 from barledger.sinks import Database, DatabaseTable, ParquetTable, layouts
+from barledger.sinks.database import TEXT_WIDTHS
 from barledger.sources.files import read_table, table_path
 from barledger.sources.jdbc import read_jdbc
 from barledger.sources.providers import StoredProvider
-from barledger.sources.replay import recorded_requests, replay
+from barledger.sources.replay import recorded_crawls, recorded_requests, replay, replay_crawl
 from barledger.sources.web import Service
 
+_REPLAYED_PAGE = "replay:/users/{owner}/repos?page={page}"
+
 
 def fetch_repo_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last answer to each page of the listed accounts, replayed from the landed responses."""
-    service = Service("replay:/users/{owner}/repos?page={page}", transport=replay)
-    responses = repo_loads.of_accounts(
-        read_table(spark, data_dir, "repo_responses"), read_table(spark, data_dir, "repo_owners")
-    )
+    service = Service(_REPLAYED_PAGE, transport=replay)
+    responses = _listed_responses(spark, data_dir)
     requests = recorded_requests(responses, fetching.PAGE_KEYS, service.max_tries)
-    landing = ParquetTable.scratch(spark, fetching.LANDED_PAGES)
-    landed = fetching.fetch_repo_listings(requests, service, landing).rows
+    pages = ParquetTable.scratch(spark, fetching.LANDED_PAGES)
+    landed = fetching.fetch_repo_listings(requests, service, pages).rows
     return landed.select(*fetching.PAGE_KEYS, "tries", "response_id", "status", "body", "ok")
 
 
+def finish_repo_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each crawl stands after a run and a rerun, both replayed from the landed responses."""
+    service = Service(_REPLAYED_PAGE, transport=replay_crawl)
+    recorded = recorded_crawls(_listed_responses(spark, data_dir), 2 * service.max_tries)
+    crawls = materialize(recorded, "recording")
+    tries = ParquetTable.scratch(spark, crawling.CRAWL_TRIES)
+    crawling.run_crawls(crawls, service, tries)
+    return crawling.run_crawls(crawls, service, tries)
+
+
+def land_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw price rows that the landed CSV histories give, as read back from a landing folder."""
+    extracts = read_table(spark, data_dir, "price_extracts")
+    folder = ParquetTable.scratch(spark, landing.LANDED_PRICES)
+    return landing.land_price_history(extracts, StoredProvider(extracts), folder).rows
+
+
 def fetch_price_history(spark: SparkSession, data_dir: str, as_of: str = PROCESS_DATE) -> DataFrame:
     """Every known ticker's year of unrounded prices, read from the landed CSV histories."""
     provider = StoredProvider(read_table(spark, data_dir, "price_extracts"))
@@ -124,6 +147,45 @@ def run_requested_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_requested_loads(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Control totals after all requested loads into a database, by default one in this process."""
+    totals = requested_loads.publish_requested_loads(
+        requests=table_path(data_dir, "run_parameters"),
+        source=table_path(data_dir, "raw_prices"),
+        target=_database_copy_of_snapshots(spark, data_dir, database),
+    ).rows
+    return totals.select("ticker", "process_date", "row_count", "close_sum", "difference_sum")
+
+
+def migrate_to_warehouse(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Every column of the catalog and the snapshots after their move into new database tables."""
+    return migration.migrate_to_warehouse(
+        repos=table_path(data_dir, "repos"),
+        snapshots=table_path(data_dir, "price_snapshots"),
+        database=database or Database.embedded(spark),
+        quarantine=ParquetTable.scratch(spark, migration.REJECTED_ROWS),
+        repos_table=f"repos_{uuid4().hex}",
+        snapshots_table=f"snapshots_{uuid4().hex}",
+    ).rows
+
+
+def release_checked_prices(
+    spark: SparkSession, data_dir: str, as_of: str = PROCESS_DATE
+) -> DataFrame:
+    """Per ticker that landed for a date, whether its prices were published or why they were not."""
+    return release.release_checked_prices(
+        source=table_path(data_dir, "raw_prices"),
+        tickers=table_path(data_dir, "tickers"),
+        trading_days=table_path(data_dir, "trading_days"),
+        target=_copy_of_snapshots(spark, data_dir),
+        process_date=as_of,
+    )
+
+
 def backfill_price_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a backfill adds to the snapshot table."""
     source, target = table_path(data_dir, "raw_prices"), _copy_of_snapshots(spark, data_dir)
@@ -158,6 +220,12 @@ def expire_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.expire_snapshots(_copy_of_snapshots(spark, data_dir))
 
 
+def _listed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repo_loads.of_accounts(
+        read_table(spark, data_dir, "repo_responses"), read_table(spark, data_dir, "repo_owners")
+    )
+
+
 def _copy_of_snapshots(spark: SparkSession, data_dir: str) -> ParquetTable:
     return ParquetTable.copy_of(read_table(spark, data_dir, "price_snapshots"), layouts.SNAPSHOTS)
 
@@ -165,7 +233,20 @@ def _copy_of_snapshots(spark: SparkSession, data_dir: str) -> ParquetTable:
 def _database_copy_of_snapshots(
     spark: SparkSession, data_dir: str, database: Database | None
 ) -> DatabaseTable:
-    database = database or Database.embedded(spark)
-    table = DatabaseTable(database, f"snapshots_{uuid4().hex}", schemas.PRICE_SNAPSHOTS)
-    table.create_from(read_table(spark, data_dir, "price_snapshots"))
+    """The text columns are widened as far as the dataset needs, so that no row is left out."""
+    stored = read_table(spark, data_dir, "price_snapshots")
+    landed = read_table(spark, data_dir, "raw_prices").select("ticker")
+    widths = stored.unionByName(landed, allowMissingColumns=True).agg(
+        *(
+            F.greatest(F.max(F.length(key)), F.lit(TEXT_WIDTHS[key])).alias(key)
+            for key in schemas.SNAPSHOT_KEYS
+        )
+    )
+    table = DatabaseTable(
+        database or Database.embedded(spark),
+        f"snapshots_{uuid4().hex}",
+        schemas.PRICE_SNAPSHOTS,
+        widths=widths.first().asDict(),
+    )
+    table.create_from(stored)
     return table

@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from barledger.functions.csv_text import (
     cell_instant,
+    cell_integer,
     cell_money,
     cell_number,
     cells_of,
     header_names,
     lines_of,
 )
+from barledger.functions.money import is_finite
 from barledger.operators.columns import bind_columns
 from barledger.schemas import PRICE_COLUMNS
 
 # The provider's usual columns, in order.
 EXPECTED_HEADER = ("open", "high", "low", "close", "volume", "dividends", "splits", "date")
+_NEEDED = [*PRICE_COLUMNS, "date"]
 
 
 def check_extract_columns(extracts: DataFrame) -> DataFrame:
@@ -53,17 +56,63 @@ def bars_by_position(extracts: DataFrame) -> DataFrame:
 
 def unbound_lines(extracts: DataFrame) -> DataFrame:
     """What `bars_by_position` leaves out: whole extracts as line 0, and ragged data lines."""
+    return _left_out(extracts, _header_fault())
+
+
+def bars_by_name(extracts: DataFrame) -> DataFrame:
+    """Unrounded prices from the extracts whose header names each needed column exactly once."""
+    places = [_place_of(name).alias(name) for name in _NEEDED]
+    return _data_cells(extracts, _names_all_needed(), ["extract_id", "ticker", *places]).select(
+        "extract_id",
+        "ticker",
+        *(cell_number(F.get("cells", F.col(name))).alias(name) for name in PRICE_COLUMNS),
+        cell_instant(F.get("cells", F.col("date"))).alias("date"),
+    )
+
+
+def histories_by_name(extracts: DataFrame, keep: list[str]) -> DataFrame:
+    """The lines of `bars_by_name` with their number and with volume, dividends and splits.
+
+    These are `v`, `d` and `s`, and null unless the header names them exactly once. Numbers too
+    large for a double are null as well.
+    """
+    places = [_place_of(name).alias(name) for name in EXPECTED_HEADER]
+    cell = {name: F.get("cells", F.col(name)) for name in EXPECTED_HEADER}
+    amounts = {name: name for name in PRICE_COLUMNS} | {"d": "dividends", "s": "splits"}
+    parsed = _data_cells(extracts, _names_all_needed(), [*keep, *places]).select(
+        *keep,
+        "line",
+        *(cell_number(cell[name]).alias(column) for column, name in amounts.items()),
+        cell_integer(cell["volume"]).alias("v"),
+        cell_instant(cell["date"]).alias("date"),
+    )
+    finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in amounts}
+    return parsed.withColumns(finite)
+
+
+def unnamed_lines(extracts: DataFrame) -> DataFrame:
+    """What binding by name leaves out: extracts without any row as line 0, and ragged lines."""
+    has_rows = F.exists("data", lambda line: F.array_size(cells_of(line)) == F.array_size("header"))
+    fault = (
+        F.when(F.col("header").isNull(), "no_body")
+        .when(~_names_all_needed(), "wrong_names")
+        .when(~has_rows, "no_rows")
+    )
+    return _left_out(extracts, fault)
+
+
+def _left_out(extracts: DataFrame, extract_fault: Column) -> DataFrame:
     fault = F.col("fault")
     numbered = F.transform(
         "data", lambda line, place: F.struct((place + 1).alias("line"), line.alias("text"))
     )
     ragged = F.filter(
-        numbered, lambda line: F.array_size(cells_of(line["text"])) != len(EXPECTED_HEADER)
+        numbered, lambda line: F.array_size(cells_of(line["text"])) != F.array_size("header")
     )
     whole = F.array(F.struct(F.lit(0).alias("line"), F.col("body").alias("text")))
     return (
         _split_lines(extracts)
-        .withColumn("fault", _header_fault())
+        .withColumn("fault", extract_fault)
         .select(
             "extract_id",
             "ticker",
@@ -73,18 +122,15 @@ def unbound_lines(extracts: DataFrame) -> DataFrame:
     )
 
 
-def bars_by_name(extracts: DataFrame) -> DataFrame:
-    """Unrounded prices from the extracts whose header names each needed column exactly once."""
-    needed = [*PRICE_COLUMNS, "date"]
-    found = F.filter("header", lambda name: name.isin(needed))
-    usable = F.sort_array(found) == F.lit(sorted(needed))
-    places = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in needed]
-    return _data_cells(extracts, usable, ["extract_id", "ticker", *places]).select(
-        "extract_id",
-        "ticker",
-        *(cell_number(F.get("cells", F.col(name))).alias(name) for name in PRICE_COLUMNS),
-        cell_instant(F.get("cells", F.col("date"))).alias("date"),
-    )
+def _names_all_needed() -> Column:
+    found = F.filter("header", lambda name: name.isin(_NEEDED))
+    return F.sort_array(found) == F.lit(sorted(_NEEDED))
+
+
+def _place_of(name: str) -> Column:
+    """Where the header has `name`, from 0, if it has it exactly once."""
+    once = F.array_size("header") - F.array_size(F.array_remove("header", name)) == 1
+    return F.when(once, F.array_position("header", name) - 1).cast("int")
 
 
 def _split_lines(extracts: DataFrame) -> DataFrame:
@@ -111,11 +157,11 @@ def _header_fault() -> Column:
 
 
 def _data_cells(extracts: DataFrame, usable: Column, keep: list[str | Column]) -> DataFrame:
-    """One row with `cells` per line of a usable extract that is as wide as its header."""
+    """The `cells` of each `line`, from 1, of a usable extract that is as wide as its header."""
     # Emptying unusable extracts, instead of filtering them, lets Spark split each body once.
     bodies = _split_lines(extracts).select(
         *keep, _size(F.col("header")).alias("width"), F.when(usable, F.col("data")).alias("data")
     )
-    lines = bodies.withColumn("line", F.explode_outer("data"))
-    cells = lines.withColumn("cells", cells_of(F.col("line")))
+    lines = bodies.select("*", F.posexplode_outer("data").alias("place", "text"))
+    cells = lines.withColumns({"line": F.col("place") + 1, "cells": cells_of(F.col("text"))})
     return cells.where(F.array_size("cells") == F.col("width"))

@@ -14,7 +14,7 @@ from barledger.scratch import materialize
 from barledger.sources.extracts import bars_by_name
 from barledger.sources.web import Service, fetch
 
-# From rows of `ticker`, `first_day` and `last_day` to rows of `extract_id`, `ticker` and `body`.
+# From rows of `ticker`, `first_day` and `last_day` to rows like those of `price_extracts`.
 Provider = Callable[[DataFrame], DataFrame]
 
 
@@ -46,7 +46,12 @@ def price_history(
 ) -> DataFrame:
     """The bars of `tickers` in the `months` up to `as_of`, by default today."""
     last_day = parse_date_or_today(as_of)
+    extracts = provider(history_requests(tickers, last_day, months))
+    return trailing_window(bars_by_name(extracts), last_day, months)
+
+
+def history_requests(tickers: DataFrame, last_day: date, months: int = 12) -> DataFrame:
+    """What a provider is asked: each distinct ticker with the first and last day wanted."""
     symbols = tickers.select("ticker").dropna().distinct()
     first_day = F.date_add(F.add_months(F.lit(last_day), -months), 1)
-    extracts = provider(symbols.withColumns({"first_day": first_day, "last_day": F.lit(last_day)}))
-    return trailing_window(bars_by_name(extracts), last_day, months)
+    return symbols.withColumns({"first_day": first_day, "last_day": F.lit(last_day)})

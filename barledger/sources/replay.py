@@ -1,6 +1,7 @@
 """Answering requests from landed responses, to rerun a crawl without a network."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,3 +30,18 @@ def replay(request: Request) -> Answer | None:
     """The transport for the rows of `recorded_requests`."""
     recorded = request.row["recorded"]
     return Answer(**recorded[request.attempt - 1]) if request.attempt <= len(recorded) else None
+
+
+def recorded_crawls(responses: DataFrame, max_tries: int) -> DataFrame:
+    """The distinct crawls behind `responses`, each with the recording of all its pages."""
+    pages = recorded_requests(responses, ["owner", "crawl_id", "page"], max_tries)
+    listed = F.collect_list(F.struct("page", "recorded")).alias("recorded_pages")
+    return pages.groupBy("owner", "crawl_id").agg(listed)
+
+
+def replay_crawl(request: Request) -> Answer | None:
+    """The transport for the rows of `recorded_crawls`. It counts a page's tries across runs."""
+    row = request.row
+    pages = (page["recorded"] for page in row["recorded_pages"] if page["page"] == row["page"])
+    attempt = row["earlier_tries"] + request.attempt
+    return replay(replace(request, attempt=attempt, row={"recorded": next(pages, [])}))

@@ -3,7 +3,7 @@
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barledger.schemas import FLAG, INSTANT, INT, LONG, TEXT, schema_of
 
@@ -43,6 +44,10 @@ class Answer:
     response_id: int | None = None
     fetched_at: datetime | None = None
 
+    def as_row(self, request: Mapping[str, Any], keys: Sequence[str]) -> dict[str, Any]:
+        fetched_at = self.fetched_at or datetime.now(timezone.utc)
+        return {key: request[key] for key in keys} | vars(self) | {"fetched_at": fetched_at}
+
 
 # A transport returns None if no further try can be made.
 Transport = Callable[[Request], Answer | None]
@@ -91,33 +96,23 @@ class Service:
     max_tries: int = 3
     connections: int | None = None
 
+    def try_once(self, row: Mapping[str, Any], keys: Sequence[str], attempt: int) -> Answer | None:
+        url = self.url_pattern.format_map({key: quote(str(row[key]), safe="") for key in keys})
+        return self.transport(Request(url, self.headers, attempt, row))
+
     def ask(self, row: Mapping[str, Any], keys: Sequence[str]) -> dict[str, Any]:
         """Try until the status is 200 or no try is left, and describe the last try."""
-        url = self.url_pattern.format_map({key: quote(str(row[key]), safe="") for key in keys})
         tries, last = 0, Answer(status=None, body=None)
         while last.status != OK and tries < self.max_tries:
-            answer = self.transport(Request(url, self.headers, tries + 1, row))
+            answer = self.try_once(row, keys, tries + 1)
             if answer is None:
                 break
             tries, last = tries + 1, answer
-        return {
-            **{key: row[key] for key in keys},
-            **vars(last),
-            "tries": tries,
-            "fetched_at": last.fetched_at or datetime.now(timezone.utc),
-            "ok": last.status == OK,
-        }
+        return last.as_row(row, keys) | {"tries": tries, "ok": last.status == OK}
 
 
-def fetch(
-    requests: DataFrame, keys: Sequence[str], service: Service, page_key: str | None = None
-) -> DataFrame:
-    """Ask `service` once for each row of `requests`, and return the raw answers beside `keys`.
-
-    There are `service.connections` tasks, by default one per core, each with one call at a time.
-    With `page_key`, that key is counted up for as long as a further page is announced. Every action
-    on the result fetches again: store it before using it.
-    """
+def fetch(requests: DataFrame, keys: Sequence[str], service: Service) -> DataFrame:
+    """Ask `service` for each row of `requests`, and return the last raw answer beside `keys`."""
     schema = schema_of(
         requests.select(*keys).schema,
         tries=INT,
@@ -128,22 +123,29 @@ def fetch(
         has_next=FLAG,
         fetched_at=INSTANT,
     )
-    arrow_schema = to_arrow_schema(schema)
+    return ask_on_executors(requests, keys, service, lambda row: [service.ask(row, keys)], schema)
+
+
+def ask_on_executors(
+    requests: DataFrame,
+    keys: Sequence[str],
+    service: Service,
+    ask: Callable[[dict[str, Any]], Iterable[dict[str, Any]]],
+    schema: StructType,
+) -> DataFrame:
+    """The answers that `ask` gets for each row, with an id for those that came without one.
 
-    def pages(row: dict[str, Any]) -> Iterator[dict[str, Any]]:
-        while True:
-            answer = service.ask(row, keys)
-            yield answer
-            if not (page_key and answer["ok"] and answer["has_next"]):
-                return
-            row = {**row, page_key: row[page_key] + 1}
+    There are `service.connections` tasks, by default one per core, each with one call at a time.
+    Every action on the result fetches again: store it before using it.
+    """
+    arrow_schema = to_arrow_schema(schema)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answers = (page for batch in batches for row in batch.to_pylist() for page in pages(row))
+        answers = (answer for batch in batches for row in batch.to_pylist() for answer in ask(row))
         while chunk := list(islice(answers, _ANSWERS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     tasks = service.connections or requests.sparkSession.sparkContext.defaultParallelism
     fetched = requests.repartition(tasks, *keys).mapInArrow(fetch_batches, schema)
-    own_id = F.xxhash64(*keys, "fetched_at")
+    own_id = F.xxhash64(*(name for name in schema.names if name != "body"))
     return fetched.withColumn("response_id", F.coalesce("response_id", own_id))

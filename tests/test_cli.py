@@ -62,6 +62,8 @@ def test_commands_with_tables_of_their_own(run, awkward_dir, tmp_path, capsys):
         assert run(command, target=tmp_path / command, **options) == 0
         assert run("show", target=tmp_path / command) == 0
         assert int(capsys.readouterr().out.split()[-2]) > 0
+    assert run("show", target=tmp_path / "watch-requests", table="verdicts") == 0
+    assert "overdue" in capsys.readouterr().out
 
 
 def test_named_queries_can_be_listed_and_written(spark, run, awkward_dir, tmp_path, capsys):
@@ -87,3 +89,11 @@ def test_fetching_from_a_mirror_of_files(spark, run, tmp_path):
     pattern = f"{tmp_path.as_uri()}/{{owner}}-{{page}}.json"
     assert run("crawl", accounts=accounts, crawl_id=1, url_pattern=pattern, landing=pages) == 0
     assert rows_of(spark.read.parquet(pages), "owner", "status", "body") == [("ada", 200, "[]")]
+    nowhere = f"{pattern}.missing"
+    assert run("crawl", accounts=accounts, crawl_id=2, url_pattern=nowhere, landing=pages) == 1
+
+    symbols, landed = str(tmp_path / "symbols"), str(tmp_path / "landed")
+    spark.sql("SELECT 'AAA' AS ticker").write.parquet(symbols)
+    histories = options["url_pattern"]
+    assert run("land-prices", tickers=symbols, url_pattern=histories, landing=landed) == 0
+    assert rows_of(spark.read.parquet(landed), "ticker", "close") == [("AAA", 2.5)]

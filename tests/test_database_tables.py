@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from barledger import schemas
 from barledger.errors import SchemaMismatchError
-from barledger.sinks import Database, DatabaseTable
+from barledger.plans import migration, requested_loads
+from barledger.sinks import Database, DatabaseTable, ParquetTable, layouts
 from barledger.sources.files import read_table
 from barledger.sources.jdbc import Statement, read_jdbc
-from tests.support import frame, rows_of, stored
+from tests.support import frame, landed, rows_of, stored
 
 
 @pytest.fixture
@@ -23,7 +24,8 @@ def database(spark):
 @pytest.mark.parametrize(("source", "column"), [("price_snapshots", "date"), ("repos", "id")])
 def test_any_number_of_readers_gives_the_same_rows(spark, awkward_dir, database, source, column):
     rows = read_table(spark, awkward_dir, source)
-    DatabaseTable(database, "copied", rows.schema).create_from(rows)
+    wide_enough = dict.fromkeys(rows.columns, 10_000)
+    DatabaseTable(database, "copied", rows.schema, widths=wide_enough).create_from(rows)
     for readers in (1, 2, 7):
         found = read_jdbc(replace(database, readers=readers), "copied", rows.schema, column)
         assert rows_of(found) == rows_of(rows)
@@ -76,3 +78,47 @@ def test_names_are_validated_and_passwords_stay_out_of_sight(spark, database):
     for name in ("prices; DROP TABLE repos", "a.b.c", "", "prices\n"):
         with pytest.raises(ValueError):
             DatabaseTable(database, name, schemas.PRICES)
+
+
+def test_a_migration_declares_each_width_and_rejects_what_is_longer(spark, database):
+    names = ["😀" * 255, "x" * 255 + " ", None, " padded "]
+    repos = frame(spark, [{"id": 1, "project_name": name} for name in names], schemas.REPOS)
+    snapshots = frame(spark, map(stored, ["2023-07-28", "2023-07-28 "]), schemas.PRICE_SNAPSHOTS)
+    quarantine = ParquetTable.scratch(spark, migration.REJECTED_ROWS)
+    for _ in range(2):
+        moved = migration.migrate_to_warehouse(repos, snapshots, database, quarantine)
+    columns = {row[1]: row[2:] for row in rows_of(moved.rows)}
+    assert columns["project_name"] == (3, "VARCHAR(510)", 3, 1, 1, 255)
+    assert columns["url"] == (4, "VARCHAR(1000)", 3, 1, 3, None)
+    assert columns["process_date"] == (8, "VARCHAR(20)", 1, 1, 0, 10)
+    assert columns["close"] == (5, "DECIMAL(10,2)", 1, 1, 0, None)
+    reasons = [("process_date too long",), ("project_name too long",)]
+    assert rows_of(moved.report, "reason") == reasons
+
+
+def test_keys_are_declared_where_the_database_has_them(spark, database):
+    warehouse = Database(spark, "jdbc:postgresql://made-up.redshift.example/market")
+    keys = DatabaseTable.of(warehouse, "snapshots", layouts.SNAPSHOTS).options
+    assert keys == 'DISTKEY("process_date") SORTKEY("process_date")'
+    assert warehouse.varchar(10) == "VARCHAR(40)"
+    assert DatabaseTable.of(database, "snapshots", layouts.SNAPSHOTS).options == ""
+
+
+def test_a_requested_load_replaces_one_ticker_and_date_or_nothing(spark, database):
+    day, target = "2023-07-28", DatabaseTable.of(database, "snapshots", layouts.SNAPSHOTS)
+    before = [stored(day), stored(day, ticker="AAA "), stored("2023-07-27")]
+    target.create_from(frame(spark, before, target.schema))
+    database.transact(Statement('ALTER TABLE snapshots ADD CHECK ("close" < 100)'))
+    requests = frame(spark, [{"ticker": "AAA", "process_date": day}], schemas.RUN_PARAMETERS)
+
+    def publish(close):
+        raw = frame(spark, [landed(1, close=12.0), landed(2, close=close)], schemas.RAW_PRICES)
+        return requested_loads.publish_requested_loads(requests, raw, target)
+
+    with pytest.raises(Py4JJavaError):
+        publish(500.0)
+    assert rows_of(target.scan(), "close") == [(11,)] * 3
+    published = publish(13.0)
+    assert rows_of(published.report, "outcome", "stored_rows") == [("loaded", 2)]
+    totals = rows_of(published.rows, "ticker", "process_date", "close_sum")
+    assert totals == [("AAA", "2023-07-27", 11), ("AAA", day, 25), ("AAA ", day, 11)]

@@ -9,12 +9,16 @@ import urllib.response
 import pytest
 from pyspark import TaskContext
 
-from barledger.errors import EmptyExtractError
-from barledger.plans import fetching, price_loads, repo_loads
+from barledger import schemas
+from barledger.errors import EmptyExtractError, UnfinishedCrawlError
+from barledger.plans import crawling, fetching, price_loads, repo_loads
+from barledger.plans.landing import LANDED_PRICES, land_price_history
 from barledger.sinks import ParquetTable, layouts
-from barledger.sources.providers import WebProvider
+from barledger.sources.providers import StoredProvider, WebProvider
 from barledger.sources.web import Answer, HttpTransport, Request, Service, fetch
-from tests.support import rows_of
+from barledger.streaming.landing import StreamRun
+from barledger.streaming.price_tables import load_snapshots_incrementally
+from tests.support import frame, rows_of, utc
 
 URL = "https://code.example/users/{owner}/repos?page={page}"
 
@@ -23,11 +27,14 @@ def names(spark, column, *values):
     return spark.createDataFrame([(value,) for value in values], f"{column} string")
 
 
-def paging_service(pages):
+def paging_service(pages, busy_at=None):
     def transport(request):
         page = request.row["page"]
         if request.row["owner"] == "gone":
             return Answer(404, "{}")
+        if page == busy_at:
+            failures = [Answer(503, "[]"), Answer(200, "[NaN]"), Answer(None, None)]
+            return failures[request.attempt - 1]
         record = dict.fromkeys(["name", "html_url", "created_at", "updated_at"]) | {"id": page}
         return Answer(200, json.dumps([record]), has_next=page < pages)
 
@@ -69,11 +76,12 @@ def test_trying_ends_at_the_first_success_or_the_third_failure(spark):
 
 def test_a_crawl_lands_every_page_once_and_can_be_loaded(spark):
     accounts = names(spark, "owner", "ada", "ada", "gone")
-    landing = ParquetTable.scratch(spark, fetching.LANDED_PAGES)
-    first = fetching.crawl_accounts(accounts, 1, paging_service(3), landing)
-    assert rows_of(first.report, "owner", "tries", "status") == [("gone", 3, 404)]
-    landed = rows_of(first.rows)
-    assert rows_of(fetching.crawl_accounts(accounts, 1, paging_service(5), landing).rows) == landed
+    landing = ParquetTable.scratch(spark, crawling.CRAWL_TRIES)
+    for pages in (3, 5):
+        with pytest.raises(UnfinishedCrawlError) as failure:
+            crawling.crawl_accounts(accounts, 1, paging_service(pages), landing)
+        outcomes = [("ada", 1, "complete", 3, 3, 3, 200), ("gone", 1, "not_found", 1, 0, 0, 404)]
+        assert rows_of(failure.value.report) == outcomes
 
     target = ParquetTable.scratch(spark, layouts.REPOS)
     quarantine = ParquetTable.scratch(spark, repo_loads.REJECTED_RECORDS)
@@ -84,13 +92,46 @@ def test_a_crawl_lands_every_page_once_and_can_be_loaded(spark):
 
 def test_a_stopped_crawl_goes_on_at_the_first_missing_page(spark):
     accounts, service = names(spark, "owner", "ada"), paging_service(4)
-    whole = ParquetTable.scratch(spark, fetching.LANDED_PAGES)
-    pages = fetching.crawl_accounts(accounts, 1, service, whole).rows
-    stopped = ParquetTable.copy_of(pages.where("page <= 2"), fetching.LANDED_PAGES)
-    finished = fetching.crawl_accounts(accounts, 1, service, stopped).rows
+    whole = ParquetTable.scratch(spark, crawling.CRAWL_TRIES)
+    pages = crawling.crawl_accounts(accounts, 1, service, whole).rows
+    stopped = ParquetTable.copy_of(pages.where("page <= 2"), crawling.CRAWL_TRIES)
+    finished = crawling.crawl_accounts(accounts, 1, service, stopped).rows
     assert rows_of(finished, "page") == [(1,), (2,), (3,), (4,)]
 
 
+def test_a_rerun_asks_again_for_the_page_that_failed_and_for_no_earlier_one(spark):
+    accounts = names(spark, "owner", "ada")
+    landing = ParquetTable.scratch(spark, crawling.CRAWL_TRIES)
+    with pytest.raises(UnfinishedCrawlError, match="failed"):
+        crawling.crawl_accounts(accounts, 1, paging_service(3, busy_at=2), landing)
+    rerun = crawling.crawl_accounts(accounts, 1, paging_service(3, busy_at=1), landing)
+    assert rows_of(rerun.report) == [("ada", 1, "recovered", 6, 3, 3, 200)]
+    assert rerun.rows.select("response_id").distinct().count() == 6
+
+
+def test_landed_histories_feed_the_refresh_and_the_incremental_load(spark, tmp_path):
+    landing, provider = ParquetTable.scratch(spark, LANDED_PRICES), price_provider()
+    for tickers in (["AAA"], ["AAA", "BBB", "NONE"]):
+        wanted = names(spark, "ticker", *tickers)
+        landed = land_price_history(wanted, provider, landing, "2023-07-28")
+    assert rows_of(landed.report, "ticker", "reason") == [("NONE", "no_answer")]
+    assert landed.rows.count() == landed.rows.select("row_id").distinct().count() == 6
+    target = ParquetTable.scratch(spark, layouts.PRICES)
+    refreshed = price_loads.refresh_prices(landing.path, target)
+    assert refreshed.row_count == 6
+
+    history = "Date,Open,High,Low,Close\n2023-07-27 00:00:00-04:00,1,3,1,2\nragged"
+    answer = {"extract_id": 1, "ticker": "CCC", "fetched_at": utc("2023-07-28 06:00")}
+    answers = [answer | {"body": history}, answer | {"extract_id": 2, "body": "<html>"}]
+    extracts = frame(spark, answers, schemas.PRICE_EXTRACTS)
+    for _ in range(2):
+        landed = land_price_history(extracts, StoredProvider(extracts), landing)
+    assert rows_of(landed.report, "line", "reason") == [(0, "wrong_names"), (2, "ragged")]
+    snapshots = ParquetTable.scratch(spark, layouts.SNAPSHOTS)
+    loaded = load_snapshots_incrementally(landing.path, snapshots, StreamRun(str(tmp_path)))
+    assert rows_of(loaded, "ticker", "process_date", "difference") == [("CCC", "2023-07-28", 1)]
+
+
 def test_price_histories_report_tickers_without_rows(spark):
     target = ParquetTable.scratch(spark, fetching.FETCHED_BARS)
     tickers = names(spark, "ticker", "AAA", "NONE")
