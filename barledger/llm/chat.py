@@ -23,7 +23,9 @@ from barledger.llm.templates import CompiledTemplate, Rendering, compile_templat
 
 _PIECE_TURNS = 256
 _ROWS_AT_ONCE = 256
-_PIECE = "first_turn long, n_turns long, text string, loss_spans array<struct<start long, end long>>"
+_PIECE = (
+    "first_turn long, n_turns long, text string, loss_spans array<struct<start long, end long>>"
+)
 _SUMMARY = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )

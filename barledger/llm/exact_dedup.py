@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barledger.llm.rows import WHITE_SPACE, document_key, keep_rows, text_of
+from barledger.llm.rows import WHITE_SPACE, document_key, keep_rows, keyed_texts
 from barledger.scratch import materialize
 
 Digest = Callable[[Column], Column]
@@ -65,9 +65,8 @@ def _is_kept() -> Column:
 
 
 def _assign_groups(docs: DataFrame, id_col: str, text_col: str, digest: Digest) -> DataFrame:
-    texts = docs.select(
-        document_key(id_col, text_col).alias("key"), normalise(text_of(text_col)).alias("text")
-    ).withColumn("digest", digest(F.col("text")))
+    texts = keyed_texts(docs, id_col, text_col).withColumn("text", normalise(F.col("text")))
+    texts = texts.withColumn("digest", digest(F.col("text")))
     members = materialize(
         texts.select("key", "digest", F.sha2("text", 256).alias("text_sha256")), "digests"
     )

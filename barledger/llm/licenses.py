@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barledger.llm.license_templates import TEMPLATES, LicenseTemplate
-from barledger.llm.rows import document_key, text_of
+from barledger.llm.rows import keyed_texts
 from barledger.scratch import materialize
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -49,7 +49,7 @@ def scan_licenses(
     Null and empty texts have no words and no spans; a null id is carried through.
     """
     grams = _template_grams(docs.sparkSession, templates)
-    texts = docs.select(document_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
+    texts = keyed_texts(docs, id_col, text_col)
     found = materialize(_look_up(texts, grams), "license-hits")
 
     hits = found.where(F.col("template").isNotNull())

@@ -9,7 +9,7 @@ _EXPANDED_AT_ONCE = 96
 
 
 def propose(neighbourhoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
-    """For each member, its best partners that beat its worst neighbour and were not tried before."""
+    """For each member, its best untried partners that beat its worst neighbour."""
     members = members.sort_by("node")
     ids, vectors = members["node"].to_numpy(), _matrix(members["vector"])
     owners, wanted = _flatten(neighbourhoods["wanted"])
@@ -38,7 +38,8 @@ def propose(neighbourhoods: pa.Table, members: pa.Table, degree: int) -> pa.Tabl
     nodes, partners, scores = map(np.concatenate, zip(*found))
     best = _best_per_owner(nodes, partners, scores, degree)
     proposing, counts = np.unique(nodes[best], return_counts=True)
-    lists = {"neighbours": _lists(counts, ids[partners[best]]), "scores": _lists(counts, scores[best])}
+    chosen = {"neighbours": ids[partners[best]], "scores": scores[best]}
+    lists = {name: _lists(counts, values) for name, values in chosen.items()}
     return pa.table({"node": ids[proposing], **lists})
 
 
@@ -46,7 +47,8 @@ def accept(known: pa.Table, proposed: pa.Table, degree: int) -> pa.Table:
     """Each node's best of its known and its proposed neighbours, with the latter marked as new."""
     known = known.sort_by("node")
     names = ["node", "neighbours", "scores"]
-    both = pa.concat_tables([known.select(names), proposed.select(names)], promote_options="default")
+    sides = [known.select(names), proposed.select(names)]
+    both = pa.concat_tables(sides, promote_options="default")
     rows, partners = _flatten(both["neighbours"])
     scores = _flatten(both["scores"])[1]
     owners = np.searchsorted(known["node"].to_numpy(), both["node"].to_numpy())[rows]
@@ -65,7 +67,7 @@ def accept(known: pa.Table, proposed: pa.Table, degree: int) -> pa.Table:
 
 
 def advance(searches: pa.Table, nodes: pa.Table, width: int) -> pa.Table:
-    """Merge what each search has reached into its beam, and pick the best nodes not yet expanded."""
+    """Merge what each search has reached into its beam, and pick the best unexpanded nodes."""
     dimensions = max(_longest(searches["vector"]), _longest(nodes["vector"]))
     ids, vectors = nodes["node"].to_numpy(), _matrix(nodes["vector"], dimensions)
     owners, wanted = _flatten(searches["wanted"])

@@ -118,7 +118,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the 20 other rows with the largest inner product that were found."""
     embeddings = read(spark, data_dir, "embeddings")
     asking = embeddings.where(F.col("vec_id") % 20 == 0)
-    return neighbours.search_graph(neighbours.build_graph(embeddings), asking, 20, exclude_self=True)
+    graph = neighbours.build_graph(embeddings)
+    return neighbours.search_graph(graph, asking, 20, exclude_self=True)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,10 @@ def document_key(id_col: str, *content_cols: str) -> Column:
     return F.struct(column(id_col).alias("doc_id"), content.alias("content"))
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(document_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
+
+
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
     """`key` and the whole `row`, once per key. Each task drops its repeats before the shuffle."""
     rows = docs.select(key.alias("key"), F.struct(*map(column, docs.columns)).alias("row"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.llm import trigrams
-from barledger.llm.rows import document_key, text_of
+from barledger.llm.rows import keyed_texts
 from barledger.scratch import materialize
 
 
@@ -76,7 +76,7 @@ def find_secrets(
     queries = {rule.kind: trigrams.trigram_query(rule.pattern) for rule in rules}
     queries = {kind: query for kind, query in queries.items() if query != trigrams.EVERY_TEXT}
 
-    texts = _keyed_texts(docs, id_col, text_col)
+    texts = keyed_texts(docs, id_col, text_col)
     if queries:
         if index is None:
             asked = set().union(*map(trigrams.trigrams_of, queries.values()))
@@ -92,12 +92,8 @@ def find_secrets(
 
 
 def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The postings of all trigrams. Stored sorted by `trigram`, a scan reads only those it needs."""
-    return trigrams.trigram_index(_keyed_texts(docs, id_col, text_col))
-
-
-def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(document_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
+    """The postings of all trigrams. Stored in `trigram` order, a scan reads only what it needs."""
+    return trigrams.trigram_index(keyed_texts(docs, id_col, text_col))
 
 
 def _matches(rule: SecretRule) -> Column:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barledger.llm.rows import document_key, keep_rows, slabs, text_of
+from barledger.llm.rows import document_key, keep_rows, keyed_texts, slabs
 from barledger.operators.graph import connected_components, solve_batches
 from barledger.operators.partitioning import join_summary
 from barledger.scratch import materialize
@@ -106,9 +106,7 @@ def _assign_groups(
             found = [fingerprint(text, shingle_words) for text in slab["text"].to_pylist()]
             yield pa.record_batch({"key": slab["key"], "fingerprint": pa.array(found, pa.int64())})
 
-    texts = docs.select(
-        document_key(id_col, text_col).alias("key"), text_of(text_col).cast("binary").alias("text")
-    )
+    texts = keyed_texts(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
     schema = texts.select("key", F.lit(0).cast("long").alias("fingerprint")).schema
     prints = materialize(texts.mapInArrow(with_fingerprints, schema), "fingerprints")
     null_ids_last = F.struct(F.isnull("key.doc_id").alias("no_id"), "key")

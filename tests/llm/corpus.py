@@ -30,7 +30,8 @@ def prose(seed, words=120):
     sentences = []
     while words > 0:
         length = min(words, chance.randint(4, 14))
-        sentence = ["".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(length)]
+        sizes = chance.choices([1, 2, 3], k=length)
+        sentence = ["".join(chance.choices(syllables, k=size)) for size in sizes]
         sentences.append(" ".join(sentence).capitalize() + chance.choice([". ", ". ", ".\n"]))
         words -= length
     return "".join(sentences).strip()

@@ -50,7 +50,7 @@ def test_furniture_goes_even_if_it_is_longer_than_the_article(furniture):
     [
         ("<p> a\n\tb&nbsp;c </p><p></p><ul><li>d<li>e</ul>f<br>g", "a b c d e f g"),
         ("<p>un<b>bro</b><a href=x>ken</a> &amp;lt; &#x1F600; &copy</p>", "unbroken &lt; 😀 ©"),
-        ("<header><h1>Head</h1></header><p>a<div class=ad>Buy</div>b<footer>x</footer>", "Head a b"),
+        ("<header><h1>Top</h1></header><p>a<div class=ad>Buy</div>b<footer>x</footer>", "Top a b"),
         ("<p><b>open<p>next</b> one</p></span></div><p>1 < 2", "open next one 1 < 2"),
         (f"<p><a href=x>one</a> <a href=y>two</a></p><div><p>{FIRST}</div>", f"one two {FIRST}"),
         ("<table><tr><td>a<td>b<tr><td>c</table><![odd]>&#" + "9" * 5000 + ";", "a b c \ufffd"),
@@ -81,7 +81,8 @@ def test_odd_rows(spark):
     schema = "page_id long, url string, html string, text int"
     rows = [(1, "a", None, 0), (2, None, "", 0), *[(None, "c", "<p>x", 0)] * 2]
     pages = spark.createDataFrame(rows, schema)
-    assert tuples(extract_main_text(pages)) == [(1, "a", ""), (2, None, ""), *[(None, "c", "x")] * 2]
+    expected = [(1, "a", ""), (2, None, ""), (None, "c", "x"), (None, "c", "x")]
+    assert tuples(extract_main_text(pages)) == expected
     assert extract_main_text(pages.limit(0)).count() == 0
 
 

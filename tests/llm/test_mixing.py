@@ -41,7 +41,8 @@ def assert_targets_met(report, rows):
     targets = plain_targets(sizes)
     assert Counter(row.doc_id for row in report) == Counter(row[0] for row in rows)
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.501 for source, target in targets.items())

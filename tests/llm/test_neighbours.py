@@ -27,7 +27,8 @@ def recall(found, vectors, query_ids, k=20):
         assert [row.rank for row in rows] == list(range(1, k + 1))
         assert [row.score for row in rows] == pytest.approx(scores[[r.vec_id for r in rows]], 1e-12)
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        hits += len({row.vec_id for row in rows} & {*np.argsort(-scores.round(9), kind="stable")[:k]})
+        nearest = np.argsort(-scores.round(9), kind="stable")[:k]
+        hits += len({row.vec_id for row in rows} & set(nearest))
     return hits / (k * len(lists))
 
 
@@ -43,7 +44,7 @@ def test_recall_with_clusters_uneven_lengths_and_a_hot_vector(spark):
 
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [2.0]), (5, [-(2.0**100), 0.0])]
+    usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [2.0]), (5, [-(2.0**100)])]
     rows = [*usable, usable[0], (None, [9.0, 9.0]), *enumerate(unusable, start=10)]
     queries = vectors_table(spark, [usable[1], (10, None), (99, [0.0, 1.0, 7.0])])
     found = search_graph(build_graph(vectors_table(spark, rows)), queries, 20, exclude_self=True)

@@ -7,9 +7,9 @@ import corpus_pipeline
 from barledger.scratch import materialize
 from tests.llm.corpus import documents, prose
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 
-CLEAN = [(doc_id, prose(doc_id, 100 + doc_id), ("a", None)[doc_id % 4 == 0]) for doc_id in range(600)]
+CLEAN = [(n, prose(n, 100 + n), "a" if n % 4 else None) for n in range(600)]
 LONG = (600, prose(600, 8000), "a")
 # Texts that are corrupted on purpose, and texts without words.
 JUNK = [(1000 + n, prose(-n).replace(" ", " | "), "a") for n in range(100)] + [(1100, None, "a")]
@@ -21,7 +21,8 @@ NEAR_COPY = (3000, LONG[1] + " More.", "a")
 def data_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     labels = [(doc_id, 1) for doc_id, _, _ in [*CLEAN, LONG]] + [(1000, None), (None, 1)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    table = spark.createDataFrame(labels, "doc_id long, quality int")
+    table.write.parquet(f"{folder}/labels.parquet")
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     return folder
 

@@ -66,8 +66,10 @@ def test_the_risk_stays_non_negative_where_the_unbiased_one_would_not():
 def test_held_out_labels_are_predicted_and_not_learnt_from(spark, sample_dir):
     scores = {row.doc_id: row for row in quality_scores(spark, sample_dir).collect()}
     assert len(scores) == len(sample_table(sample_dir, "documents"))
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores.values())
-    assert not any(scores[row.doc_id].held_out for row in trusted_documents(spark, sample_dir).collect())
+    for row in scores.values():
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
+    learnt_from = trusted_documents(spark, sample_dir).collect()
+    assert not any(scores[row.doc_id].held_out for row in learnt_from)
     labels = [row for row in sample_table(sample_dir, "labels") if scores[row["doc_id"]].held_out]
     for label in (0, 1):
         verdicts = [scores[row["doc_id"]].predicted for row in labels if row["quality"] == label]
