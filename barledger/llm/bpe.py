@@ -111,8 +111,11 @@ class Tokenizer:
 
     def _encode_run(self, run: bytes) -> bytes:
         text = run.decode(errors="replace")
-        if known := self._cache.get(text):
-            return known
+        # Most runs are one word, or one word and a mark, and need no pattern to tell.
+        if text.removeprefix(" ").isalpha():
+            return self._encode_word(text)
+        if text[-1] in ".," and text[:-1].removeprefix(" ").isalpha():
+            return self._encode_word(text[:-1]) + self._encode_word(text[-1])
         packed = []
         for part in self._around_added.split(text):
             if part in self._added:

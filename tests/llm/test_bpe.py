@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, prose, sample_table, tuples
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 
-PIECES = ["  ", "'s", "'S", "12", *" \n\taé😀 　\x1c\x85"]
+PIECES = ["  ", "'s", "'S", "12", *" \n\taé.,😀\u00a0\u3000\x1c\x85"]
 ROWS = [
     (1, "It's  a test\n\n  of 1234 things… <|endoftext|> <|endoftext|>x"),
     *[(2, None), (3, ""), (4, " "), (5, "a" * 50_000), (6, prose(1, 400_000))],
