@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from barledger.llm.rows import column, text_of
 from barledger.llm.text_features import FEATURES, text_features
+from barledger.operators.partitioning import join_summary
 from barledger.scratch import materialize
 
 _WEIGHTS = len(FEATURES) + 1
@@ -80,7 +81,7 @@ def describe_documents(
         column(id_col).alias("doc_id"), text_features(text_of(text_col)).alias("features")
     )
     marks = trusted.select(column(id_col).alias("doc_id"), F.lit(True).alias("trusted")).distinct()
-    examples = described.join(marks, "doc_id", "left").fillna(False, ["trusted"])
+    examples = join_summary(described, marks, "doc_id", "left").fillna(False, ["trusted"])
     return materialize(examples.hint("rebalance"), "text-features")
 
 
