@@ -219,16 +219,15 @@ def _byte_alphabet() -> dict[str, int]:
 def _require_plain_byte_level(spec: dict) -> None:
     """Refuse the settings that would call for other ids than this module computes."""
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
+    added = spec.get("added_tokens", [])
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     unsupported = [
         model.get("type") != "BPE" or splitter.get("type") != "ByteLevel",
         spec.get("normalizer") or splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *(model.get(name) for name in variants),
-        *(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
-            for token in spec.get("added_tokens", [])
-        ),
+        *(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added),
+        *(regex.search(r" |\A[\p{L}.,]+\Z", token["content"]) for token in added),
     ]
     if any(unsupported):
         raise ValueError("only plain byte-level BPE tokenizers are supported")

@@ -22,7 +22,7 @@ from barledger.llm.rows import column, slabs, text_of
 from barledger.llm.templates import CompiledTemplate, Rendering, compile_template
 
 _PIECE_TURNS = 256
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 64
 _PIECE = (
     "first_turn long, n_turns long, text string, loss_spans array<struct<start long, end long>>"
 )

@@ -22,7 +22,7 @@ from barledger.scratch import materialize
 _PACKING_BUCKETS = 4096
 # A source's draws and shards are numbered in runs of so many, for the same reason.
 _RUN = 16_384
-_PERMUTATION_ROUNDS = 32
+_PERMUTATION_STEPS = 32
 
 
 @dataclass(frozen=True)
@@ -160,7 +160,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - at, size)
         return F.when(F.xxhash64(key, step, F.greatest(at, partner)) < 0, partner).otherwise(at)
 
-    steps = F.sequence(F.lit(1), F.lit(_PERMUTATION_ROUNDS))
+    steps = F.sequence(F.lit(1), F.lit(_PERMUTATION_STEPS))
     return F.aggregate(steps, index.cast("long"), swap_or_not)
 
 

@@ -1,13 +1,13 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph, and greedy search on it.
 
 NN-descent (Dong, Charikar and Li, 2011) rests on a neighbour's neighbour being a likely neighbour.
-Each round joins every node's neighbours, forward and reverse, to their vectors, lets them propose
+Each pass joins every node's neighbours, forward and reverse, to their vectors, lets them propose
 one another, and keeps each node's best. A query then walks the graph: it expands the best nodes of
 its beam that it has not yet expanded, until there are none.
 
 Both work in blocks of a bounded number of nodes or queries. A block fetches the vectors that it
 needs by a join, each of them once, so nothing is broadcast and no task holds the whole index. Equal
-vectors are one node, and a hub's reverse neighbours are sampled anew in each round.
+vectors are one node, and a hub's reverse neighbours are sampled anew in each pass.
 """
 
 import math
@@ -52,7 +52,7 @@ def build_graph(
     settled: float = 0.35,
     seed: int = 0,
 ) -> NeighbourGraph:
-    """Index every usable row. Rounds go on until under the share `settled` of all links is new.
+    """Index every usable row. Passes go on until under the share `settled` of all links is new.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite component,
     take no part. A shorter vector counts as padded with zeros. Of rows that share an id, the least
@@ -198,7 +198,7 @@ def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _descend(graph: DataFrame, neighbourhoods: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One round: each neighbourhood's members propose one another, and nodes keep their best."""
+    """One pass: each neighbourhood's members propose one another, and nodes keep their best."""
     requests = neighbourhoods.withColumn("block", _block_of("pivot", blocks))
     requests = requests.repartitionById(blocks, "block").persist()
     to_beat = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf)).alias("to_beat")
