@@ -73,7 +73,7 @@ class Database:
 
     @property
     def is_redshift(self) -> bool:
-        """Known by its own driver, or by its host name when reached through PostgreSQL's."""
+        """Known by its URL scheme, or by its host name when it is reached as PostgreSQL."""
         return bool(re.match(r"jdbc:redshift:|[^/]*//[^/]*\.redshift(-serverless)?\.", self.url))
 
     def varchar(self, code_points: int) -> str:
