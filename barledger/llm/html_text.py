@@ -18,6 +18,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barledger.llm.rows import column, slabs, text_of
 
@@ -66,10 +67,11 @@ def extract_main_text(
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in
     page order by a space. Null or empty html, and a page with nothing but furniture, give the
-    empty text. Broken markup is read as far as it goes, at any depth. Nothing is shuffled.
+    empty text. Broken markup is read as far as it goes, at any depth, and broken UTF-8 becomes
+    U+FFFD. Nothing is shuffled.
     """
     kept = [column(name) for name in keep if name.lower() != "text"]
-    source = pages.select(*kept, text_of(html_col).alias("text"))
+    source = pages.select(*kept, F.make_valid_utf8(text_of(html_col)).alias("text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "text"):
@@ -129,12 +131,12 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _WRAPPERS:
+        if tag in _WRAPPERS or (tag == "a" and "href" not in dict(attrs)):
             return
         if tag == "br":
             self.handle_data(" ")
             return
-        is_block = tag not in _INLINE and tag not in _UNSEEN
+        is_block = self._parts_blocks(tag)
         if is_block:
             self._end_run()
             self.handle_endtag("p")
@@ -162,12 +164,12 @@ class _TreeBuilder(HTMLParser):
             # A style that ends inside a block that it began before does not end that block.
             self._depth[tag] = 0
             return
-        if tag not in _INLINE and tag not in _UNSEEN:
-            self._end_run()
         closed = None
         while closed != tag and (tag not in _INLINE or self._open[-1][0] in _INLINE):
             closed, _ = self._open.pop()
             self._depth[closed] = max(0, self._depth[closed] - 1)
+        if self._parts_blocks(tag):
+            self._end_run()
 
     def handle_data(self, data: str) -> None:
         if self._open[-1][1] is not None:
@@ -175,6 +177,11 @@ class _TreeBuilder(HTMLParser):
             self._run.append(data)
             self._run_link_chars += len(data.strip()) if self._depth["a"] else 0
 
+    def _parts_blocks(self, tag: str) -> bool:
+        """The inside of an icon or a control does not end the paragraph around it."""
+        in_unseen = self._open[-1][1] is None and any(map(self._depth.get, _UNSEEN))
+        return tag not in _INLINE and tag not in _UNSEEN and not in_unseen
+
     def _end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
             run = self._add(self._run_parent, "")

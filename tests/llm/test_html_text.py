@@ -53,9 +53,10 @@ def test_furniture_goes_even_if_it_is_longer_than_the_article(furniture):
         ("<header><h1>Top</h1></header><p>a<div class=ad>Buy</div>b<footer>x</footer>", "Top a b"),
         ("<p><b>open<p>next</b> one</p></span></div><p>1 < 2", "open next one 1 < 2"),
         (f"<p><a href=x>one</a> <a href=y>two</a></p><div><p>{FIRST}</div>", f"one two {FIRST}"),
+        ("<p>a<svg><g><text>x</text></g></svg>b <select><option>y</select>c", "ab c"),
         ("<table><tr><td>a<td>b<tr><td>c</table><![odd]>&#" + "9" * 5000 + ";", "a b c \ufffd"),
     ],
-    ids=["blocks", "references", "inner furniture", "misnested", "links", "table"],
+    ids=["blocks", "references", "inner furniture", "misnested", "links", "controls", "table"],
 )
 def test_an_article_is_kept_whole(inside, text):
     assert main_text(f'<div class="has-sidebar">{LINKS}<article>{inside}</article></div>') == text
@@ -65,6 +66,10 @@ def test_the_main_element_counts_whatever_it_is_wrapped_in():
     assert main_text("<form>Search<div id=sidebar-wrap><main><p>Text.</main>Side</div>") == "Text."
 
 
+def test_an_unclosed_anchor_without_a_target_is_no_link():
+    assert main_text(f"<a name=top><div>{FIRST}</div><div>{SECOND}</div>") == f"{FIRST} {SECOND}"
+
+
 def test_depth_and_length_have_no_limit():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
     assert main_text("<p>some words" * 20_000) == " ".join(["some words"] * 20_000)
@@ -83,6 +88,9 @@ def test_odd_rows(spark):
     pages = spark.createDataFrame(rows, schema)
     expected = [(1, "a", ""), (2, None, ""), (None, "c", "x"), (None, "c", "x")]
     assert tuples(extract_main_text(pages)) == expected
+    # Bytes that are corrupted on purpose.
+    broken = spark.sql("SELECT string(X'61FF62') AS html")
+    assert tuples(extract_main_text(broken, keep=())) == [("a\ufffdb",)]
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
