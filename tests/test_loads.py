@@ -23,7 +23,8 @@ def new_table(request, spark, tmp_path):
     def make(layout):
         if request.param == "parquet":
             return ParquetTable(spark, str(tmp_path / "table"), layout)
-        return DatabaseTable(Database.embedded(spark), "market.prices", layout.schema)
+        database, room_for_padding = Database.embedded(spark), {"process_date": 20}
+        return DatabaseTable(database, "market.prices", layout.schema, widths=room_for_padding)
 
     return make
 
