@@ -199,9 +199,16 @@ def migrate(
     ).rows.show(truncate=False)
 
 
-def backfill(spark: SparkSession, source: str, target: str, first: str, last: str) -> None:
+def backfill(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    first: str,
+    last: str,
+    jdbc_url: str | None = None,
+) -> None:
     """Fill in the missing snapshots of a range of process dates."""
-    table = ParquetTable(spark, target, layouts.SNAPSHOTS)
+    table = _table(spark, target, layouts.SNAPSHOTS, jdbc_url)
     catch_up.backfill_price_snapshots(source, table, first, last)
 
 

@@ -10,14 +10,14 @@ from barledger.functions.dates import day_end, day_in_window, parse_date, parse_
 from barledger.operators import prices
 from barledger.schemas import SNAPSHOT_KEYS
 from barledger.scratch import materialize
-from barledger.sinks import ParquetTable, Table
+from barledger.sinks import Table
 from barledger.sources.files import Source, read_source
 
 _LONGEST_YEAR_DAYS = 366
 
 
 def backfill_price_snapshots(
-    source: Source, target: ParquetTable, first: str | date, last: str | date
+    source: Source, target: Table, first: str | date, last: str | date
 ) -> DataFrame:
     """Give each ticker the snapshots that it lacks from `first` to `last`; return the added rows.
 
@@ -32,10 +32,10 @@ def backfill_price_snapshots(
     raw = read_source(target.spark, source, schemas.RAW_PRICES)
 
     target.ensure()
-    present = materialize(target.scan(dates).select(*SNAPSHOT_KEYS).distinct(), "present")
+    present = materialize(target.scan_snapshots(dates).select(*SNAPSHOT_KEYS).distinct(), "present")
     missing = _snapshots_between(raw, first_day, last_day).join(present, SNAPSHOT_KEYS, "left_anti")
     target.append_whole(missing)
-    read_back = target.scan(dates).where(F.col("ticker").isNotNull())
+    read_back = target.scan_snapshots(dates).where(F.col("ticker").isNotNull())
     return read_back.join(present, SNAPSHOT_KEYS, "left_anti").select(*target.schema.names)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
@@ -114,6 +114,10 @@ class DatabaseTable:
     def append(self, rows: DataFrame) -> None:
         self._swap_in(rows, [])
 
+    def append_whole(self, rows: DataFrame) -> None:
+        """Every append here is one transaction already."""
+        self.append(rows)
+
     def replace(self, rows: DataFrame, distributed: bool = False) -> None:
         """The database arranges its own rows, so it does not matter how they are `distributed`."""
         self._swap_in(rows, [Statement(f"DELETE FROM {self.name}")])
@@ -123,10 +127,9 @@ class DatabaseTable:
         query = f"SELECT * FROM {self.name} WHERE {condition}"
         return read_jdbc(self.database, query, self.schema, self.split_on)
 
-    def scan_snapshots(self, keys: DataFrame) -> DataFrame:
-        """At least the rows of the process dates in `keys`, which the calendar bounds."""
-        dates = [row[0] for row in keys.select("process_date").dropna().distinct().collect()]
-        return self.scan().where(F.col("process_date").isin(dates))
+    def scan_snapshots(self, process_dates: Collection[str]) -> DataFrame:
+        is_unpadded = F.length("process_date") == 10
+        return self.scan().where(F.col("process_date").isin(list(process_dates)) & is_unpadded)
 
     def replace_snapshots(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the only rows of the distinct tickers and process dates in `keys`."""

@@ -165,9 +165,8 @@ class ParquetTable:
     def scan_snapshot(self, process_date: date) -> DataFrame:
         return self.scan([process_date.isoformat()])
 
-    def scan_snapshots(self, keys: DataFrame) -> DataFrame:
-        """At least the rows of the process dates in `keys`."""
-        return self.scan(self.partitions_of(keys.dropna(subset="process_date")))
+    def scan_snapshots(self, process_dates: Collection[str]) -> DataFrame:
+        return self.scan(process_dates)
 
     def replace_snapshots(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the only rows of the distinct tickers and process dates in `keys`."""

@@ -195,3 +195,11 @@ def test_each_landed_row_is_either_clean_or_quarantined(spark, awkward_dir):
     faulty = landed_checks.quarantine_bad_bars(source, clean, quarantine)
     faulty_ids, clean_ids = set(rows_of(faulty, "row_id")), set(rows_of(clean.scan(), "row_id"))
     assert clean_ids and clean_ids == set(rows_of(source, "row_id")) - faulty_ids
+
+
+def test_a_backfill_adds_each_lacking_snapshot_once(spark, snapshots):
+    before, source = snapshots.scan().count(), raw(spark, landed(1), landed(2, ticker="OLD"))
+    for expected in ([("AAA", "2023-07-28")], []):
+        added = catch_up.backfill_price_snapshots(source, snapshots, "2023-07-28", "2023-07-28")
+        assert rows_of(added, "ticker", "process_date") == expected
+    assert snapshots.scan().count() == before + 1
