@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from barledger import schemas
 from barledger.errors import VerificationError
+from barledger.functions.dates import parse_date
 from barledger.names import split_table_name
 from barledger.operators.columns import conform_types
 from barledger.sinks.layouts import Layout
@@ -34,7 +35,7 @@ _SQL_TYPES = {
 TEXT_WIDTHS = {"process_date": 10, "ticker": 255, "owner": 255, "project_name": 255, "url": 500}
 _FILL_TRIES = 3
 # SQL pads texts with spaces before comparing them; the length rules out padded spellings.
-_IS_SNAPSHOT = '"process_date" = {} AND LENGTH("process_date") = 10'
+_IS_SNAPSHOT = '"process_date" IN ({}) AND LENGTH("process_date") = 10'
 
 
 class DatabaseTable:
@@ -123,13 +124,12 @@ class DatabaseTable:
         self._swap_in(rows, [Statement(f"DELETE FROM {self.name}")])
 
     def scan_snapshot(self, process_date: date) -> DataFrame:
-        condition = _IS_SNAPSHOT.format(f"'{process_date.isoformat()}'")
-        query = f"SELECT * FROM {self.name} WHERE {condition}"
-        return read_jdbc(self.database, query, self.schema, self.split_on)
+        return self.scan_snapshots([process_date.isoformat()])
 
     def scan_snapshots(self, process_dates: Collection[str]) -> DataFrame:
-        is_unpadded = F.length("process_date") == 10
-        return self.scan().where(F.col("process_date").isin(list(process_dates)) & is_unpadded)
+        listed = ", ".join(f"'{parse_date(day)}'" for day in sorted(process_dates)) or "''"
+        query = f"SELECT * FROM {self.name} WHERE {_IS_SNAPSHOT.format(listed)}"
+        return read_jdbc(self.database, query, self.schema, self.split_on)
 
     def replace_snapshots(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the only rows of the distinct tickers and process dates in `keys`."""
