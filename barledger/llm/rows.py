@@ -36,6 +36,8 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
     """`key` and the whole `row`, once per key. Each task drops its repeats before the shuffle."""
+    # Stored keys have nullable fields. A join would cast to that type, and shuffle the rows again.
+    key = key.cast(docs.select(key).schema.toNullable()[0].dataType)
     rows = docs.select(key.alias("key"), F.struct(*map(column, docs.columns)).alias("row"))
     in_any_fixed_order = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     ranked = rows.withColumn("rank", F.row_number().over(in_any_fixed_order))
