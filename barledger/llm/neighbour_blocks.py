@@ -5,7 +5,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _PAIRS_AT_ONCE = 1 << 18
-_EXPANDED_AT_ONCE = 96
+_EXPANDED_AT_ONCE = 128
+# A step costs a pass over the index, and the last few nodes of a beam hardly ever repay one.
+_LEFT_UNEXPANDED = 0.25
 
 
 def propose(neighbourhoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
@@ -66,8 +68,11 @@ def accept(known: pa.Table, proposed: pa.Table, degree: int) -> pa.Table:
     )
 
 
-def advance(searches: pa.Table, nodes: pa.Table, width: int) -> pa.Table:
-    """Merge what each search has reached into its beam, and pick the best unexpanded nodes."""
+def advance(searches: pa.Table, nodes: pa.Table, width: int, needed: int) -> pa.Table:
+    """Merge what each search has reached into its beam, and pick the best unexpanded nodes.
+
+    A search ends when the `needed` best nodes of its beam, and most of the others, are expanded.
+    """
     dimensions = max(_longest(searches["vector"]), _longest(nodes["vector"]))
     ids, vectors = nodes["node"].to_numpy(), _matrix(nodes["vector"], dimensions)
     owners, wanted = _flatten(searches["wanted"])
@@ -83,7 +88,9 @@ def advance(searches: pa.Table, nodes: pa.Table, width: int) -> pa.Table:
         scores = np.append(scores, new_scores[entering])[once]
         best = np.argsort(-scores, kind="stable")[:width]
         expanded = np.append(expanded, frontier)
-        frontier = beam[best][~np.isin(beam[best], expanded)][:_EXPANDED_AT_ONCE]
+        is_open = ~np.isin(beam[best], expanded)
+        goes_on = is_open[:needed].any() or is_open.sum() > _LEFT_UNEXPANDED * len(best)
+        frontier = beam[best][is_open & goes_on][:_EXPANDED_AT_ONCE]
         for values, own in zip(after.values(), (beam[best], scores[best], expanded, frontier)):
             values.append(own)
     return pa.table({"query_id": searches["query_id"], "vector": searches["vector"], **after})

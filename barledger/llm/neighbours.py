@@ -3,7 +3,7 @@
 NN-descent (Dong, Charikar and Li, 2011) rests on a neighbour's neighbour being a likely neighbour.
 Each pass joins every node's neighbours, forward and reverse, to their vectors, lets them propose
 one another, and keeps each node's best. A query then walks the graph: it expands the best nodes of
-its beam that it has not yet expanded, until there are none.
+its beam that it has not yet expanded, until few are left.
 
 Both work in blocks of a bounded number of nodes or queries. A block fetches the vectors that it
 needs by a join, each of them once, so nothing is broadcast and no task holds the whole index. Equal
@@ -103,14 +103,15 @@ def search_graph(
     blocks = _block_count(state, state.count(), _BLOCK_QUERIES)
     finished = state.where(F.lit(False))
     searching = F.size("frontier") > 0
+    # One more than k, of nodes and of each node's rows, leaves k when the query itself is left out.
+    needed = k + 1
     while not state.where(searching).isEmpty():
-        state = materialize(_expand(graph, state.where(searching), beam, blocks), "beams")
+        state = materialize(_expand(graph, state.where(searching), beam, needed, blocks), "beams")
         finished = finished.unionByName(state.where(~searching))
 
-    # One more than k, of nodes and of each node's rows, leaves k when the query itself is left out.
     best = F.arrays_zip(F.col("beam").alias("node"), F.col("scores").alias("score"))
-    found = finished.select("query_id", F.inline(F.slice(best, 1, k + 1)))
-    found = found.join(_first(graph.members, "node", ["id"], k + 1).drop("rank"), "node")
+    found = finished.select("query_id", F.inline(F.slice(best, 1, needed)))
+    found = found.join(_first(graph.members, "node", ["id"], needed).drop("rank"), "node")
     if exclude_self:
         found = found.where(F.col("id") != F.col("query_id"))
     ranked = _first(found, "query_id", [F.desc("score"), "id"], k)
@@ -234,7 +235,9 @@ def _enter(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     )
 
 
-def _expand(graph: NeighbourGraph, state: DataFrame, beam: int, blocks: int) -> DataFrame:
+def _expand(
+    graph: NeighbourGraph, state: DataFrame, beam: int, needed: int, blocks: int
+) -> DataFrame:
     """One step of all searches: score what their frontiers link to, and choose the next ones."""
     reached = (
         state.select("query_id", F.explode("frontier").alias("node"))
@@ -250,4 +253,6 @@ def _expand(graph: NeighbourGraph, state: DataFrame, beam: int, blocks: int) ->
         .repartitionById(blocks, "block")
     )
     vectors = _fetch(requests, graph.nodes)
-    return _by_block(requests, vectors, blocks, lambda a, b: advance(a, b, beam), state.schema)
+    return _by_block(
+        requests, vectors, blocks, lambda own, met: advance(own, met, beam, needed), state.schema
+    )
