@@ -9,6 +9,7 @@ integers per text. Nothing is shuffled, and the tables of merges are broadcast o
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -24,6 +25,22 @@ from barledger.llm.rows import column, slabs, text_of
 
 # The split pattern of byte-level BPE vocabularies.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that came after Unicode 16. `regex` knows them, but to the tokenizers
+# library they are symbols.
+_NEWER_THAN_UNICODE_16 = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    "\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    "\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    "\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    "\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3\U00016FF4-\U00016FF6\U000187F8-\U000187FF"
+    "\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    "\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    "\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    "\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    "\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    "\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+_NEWER_CHARACTER = re.compile(f"[{_NEWER_THAN_UNICODE_16}]")
 # The bytes with which white space can begin in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -82,6 +99,13 @@ class Tokenizer:
         texts = _binary(starts[offsets // _ID.itemsize], joined).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def split(self, text: str) -> list[str]:
+        """The words of a text, by the character classes of Unicode 16. No merge crosses them."""
+        if text.isascii() or not _NEWER_CHARACTER.search(text):
+            return self._words.findall(text)
+        with_symbols = _NEWER_CHARACTER.sub("#", text)
+        return [text[word.start() : word.end()] for word in self._words.finditer(with_symbols)]
+
     def merge(self, word: bytes) -> list[int]:
         """Apply the merges to one word: lowest rank first, and of equal ranks the leftmost."""
         ranks, merged_ids, place_mask = self._ranks, self._merged_ids, (1 << _PLACE_BITS) - 1
@@ -121,7 +145,7 @@ class Tokenizer:
             if part in self._added:
                 packed.append(self._added[part])
             else:
-                packed += map(self._encode_word, self._words.findall(part))
+                packed += map(self._encode_word, self.split(part))
         return b"".join(packed)
 
     def _encode_word(self, word: str) -> bytes:

@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, prose, sample_table, tuples
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 
-PIECES = ["  ", "'s", "'S", "12", *" \n\taé.,😀\u00a0\u3000\x1c\x85"]
+PIECES = ["  ", "'s", "'S", "12", *" \n\taé.,😀\u00a0\u3000\x1c\x85\u088f\U00011de0"]
 ROWS = [
     (1, "It's  a test\n\n  of 1234 things… <|endoftext|> <|endoftext|>x"),
     *[(2, None), (3, ""), (4, " "), (5, "a" * 50_000), (6, prose(1, 400_000))],
@@ -47,6 +47,15 @@ def test_ids_equal_those_of_the_tokenizers_library(tokenizer, library, texts):
     assert found.to_pylist() == [packed(ids_of(library, text)) for text in texts]
 
 
+def test_every_character_splits_as_in_the_tokenizers_library(tokenizer, library):
+    planes_with_letters = range(0x40000)
+    characters = [chr(code) for code in planes_with_letters if not 0xD800 <= code < 0xE000]
+    for start in range(0, len(characters), 256):
+        text = "a".join(characters[start : start + 256])
+        words = [text[slice(*span)] for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert tokenizer.split(text) == words
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.integers(94, 255) | st.integers(0, 50_300)))
 def test_any_ids_decode_as_in_the_tokenizers_library(tokenizer, library, ids):
