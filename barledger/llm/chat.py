@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -24,7 +24,8 @@ from barledger.llm.templates import CompiledTemplate, Rendering, compile_templat
 _PIECE_TURNS = 256
 _ROWS_AT_ONCE = 64
 _PIECE = (
-    "first_turn long, n_turns long, text string, loss_spans array<struct<start long, end long>>"
+    "first_turn long, n_turns long, whole boolean, text string, "
+    "loss_spans array<struct<start long, end long>>"
 )
 _SUMMARY = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -95,9 +96,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of turns into pieces: `conv_id`, `first_turn`, `n_turns`, `text`, `loss_spans`.
 
-    `first_turn` counts from 0, and spans are code points of the piece's text, end exclusive. Every
-    row is a turn, repeated rows too. They are ordered by turn number, null last, then by role and
-    text. A null role or text is empty, and the rows without an id form one conversation.
+    `first_turn` counts from 0, spans are code points of the piece's text, end exclusive, and
+    `whole` marks a piece that is all of its conversation. Every row is a turn, repeated rows too.
+    They are ordered by turn number, null last, then by role and text. A null role or text is
+    empty, and the rows without an id form one conversation.
     """
     template = compile_template(chat_format.template, chat_format.constants)
     numbered = _number_turns(
@@ -123,17 +125,37 @@ def read_back(pieces: DataFrame, chat_format: ChatFormat = INSTRUCT) -> DataFram
 
     Returns per conversation `n_turns`, `turns_sha256` (over role and text of each turn, a line
     break after either), `loss_chars` and `loss_sha256` (the unescaped text under the mask) and
-    `formatted_chars`. A digest must be computed in order, so pieces stream past it one at a time.
+    `formatted_chars`.
+
+    A conversation of one piece is summarised where it lies. Only the texts of longer ones are
+    shuffled: a digest must be computed in order, so their pieces stream past it one at a time.
     """
     schema = _with_id(pieces, _SUMMARY)
+    piece_or_summary = _with_id(pieces, f"{_PIECE}, summary struct<{_SUMMARY}>")
+
+    def summary_if_whole(piece: dict) -> dict:
+        if not piece["whole"]:
+            return piece
+        return {"conv_id": piece["conv_id"], "summary": _digest([piece], chat_format)}
+
+    def summary_of(own: Iterator[dict]) -> dict:
+        first = next(own)
+        return first["summary"] or _digest(chain([first], own), chat_format)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(map(summary_if_whole, _rows(batches)), piece_or_summary)
+
+    def summarise_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(_rows(batches), lambda piece: piece["conv_id"])
-        summaries = ({"conv_id": key} | _digest(own, chat_format) for key, own in conversations)
-        return _batches(summaries, schema)
+        return _batches(({"conv_id": key} | summary_of(own) for key, own in conversations), schema)
 
-    in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(summarise, schema)
+    return (
+        pieces.select(_with_id(pieces, _PIECE).names)
+        .mapInArrow(summarise_whole, piece_or_summary)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "first_turn")
+        .mapInArrow(summarise_rest, schema)
+    )
 
 
 def _number_turns(turns: DataFrame) -> DataFrame:
@@ -176,7 +198,7 @@ def _render(template: CompiledTemplate, chat_format: ChatFormat, turns: list[dic
         if last:
             template.closing({}, out)
     made = {"n_turns": len(turns), "text": "".join(out.parts), "loss_spans": out.generated}
-    return turns[0] | made
+    return turns[0] | made | {"whole": len(turns) == turns[0]["length"]}
 
 
 def _digest(pieces: Iterable[dict], chat_format: ChatFormat) -> dict:
@@ -211,5 +233,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batches(rows: Iterator[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
+    arrow_schema = to_arrow_schema(schema)
     while some := list(islice(rows, _ROWS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
+        yield pa.RecordBatch.from_pylist(some, arrow_schema)

@@ -62,5 +62,13 @@ def test_the_pieces_of_a_long_conversation_join_up(spark):
     assert "".join(texts) == "(" + "".join(f"{turn}/700 " for turn in range(700)) + ")"
 
 
+def test_only_the_sole_piece_of_a_conversation_is_whole(spark):
+    far_apart = [(0, "user", "a"), (1000, "assistant", "b")]
+    pieces = format_conversations(turns_table(spark, {1: CONVERSATIONS[1], 2: far_apart}))
+    assert tuples(pieces.select("conv_id", "whole")) == [(1, True), (2, False), (2, False)]
+    summaries = read_back(pieces.selectExpr("*", "'clashes' AS summary"))
+    assert tuples(summaries.select("conv_id", "n_turns")) == [(1, 3), (2, 2)]
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     assert read_back(format_conversations(turns_table(spark, {}))).count() == 0
