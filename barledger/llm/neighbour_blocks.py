@@ -5,7 +5,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _PAIRS_AT_ONCE = 1 << 18
-_EXPANDED_AT_ONCE = 128
+# The share of its beam that a search expands in one step.
+_EXPANDED_AT_ONCE = 2 / 3
 # A step costs a pass over the index, and the last few nodes of a beam hardly ever repay one.
 _LEFT_UNEXPANDED = 0.25
 
@@ -90,12 +91,28 @@ def advance(searches: pa.Table, nodes: pa.Table, width: int, needed: int) -> pa.
         expanded = np.append(expanded, frontier)
         is_open = ~np.isin(beam[best], expanded)
         goes_on = is_open[:needed].any() or is_open.sum() > _LEFT_UNEXPANDED * len(best)
-        frontier = beam[best][is_open & goes_on][:_EXPANDED_AT_ONCE]
+        frontier = beam[best][is_open & goes_on][: round(_EXPANDED_AT_ONCE * width)]
         for values, own in zip(after.values(), (beam[best], scores[best], expanded, frontier)):
             values.append(own)
     return pa.table({"query_id": searches["query_id"], "vector": searches["vector"], **after})
 
 
+def score_all(queries: pa.Table, nodes: pa.RecordBatch, most: int) -> pa.RecordBatch:
+    """Each query's `most` best of a batch of nodes, by brute force and in no order."""
+    dimensions = max(_longest(queries["vector"]), _longest(nodes["vector"]))
+    asking = _matrix(queries["vector"], dimensions).astype(np.float64)
+    scores = asking @ _matrix(nodes["vector"], dimensions).astype(np.float64).T
+    most = min(most, nodes.num_rows)
+    best = np.argpartition(scores, -most)[:, -most:]
+    return pa.record_batch(
+        {
+            "query_id": np.repeat(queries["id"].to_numpy(), most),
+            "node": nodes["node"].to_numpy()[best].ravel(),
+            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+        }
+    )
+
+
 def _best_per_owner(
     owners: np.ndarray, partners: np.ndarray, scores: np.ndarray, most: int
 ) -> np.ndarray:

@@ -23,7 +23,10 @@ from barledger.llm.neighbour_blocks import accept, advance, propose
 from barledger.llm.rows import column
 from barledger.scratch import materialize
 
-_BLOCK_NODES, _BLOCK_QUERIES = 4096, 128
+BEAM = 192
+
+# The size of a block: so many nodes, or queries whose beams together have so many places.
+_BLOCK_NODES, _BLOCK_BEAM_PLACES = 4096, 128 * BEAM
 # The first neighbours come from so many random splits of the nodes into groups of about this size.
 _FIRST_SPLITS, _FIRST_GROUP = 2, 256
 # So many of those first neighbours stay in the graph, as long links between its clusters.
@@ -60,7 +63,7 @@ def build_graph(
     """
     if degree < 1 or not 0 < settled <= 1:
         raise ValueError("degree must be positive, and settled a share above 0")
-    rows = materialize(_usable(vectors, id_col, vector_col), "vectors")
+    rows = materialize(usable_vectors(vectors, id_col, vector_col), "vectors")
     nodes = materialize(rows.groupBy("vector").agg(F.min("id").alias("node")), "nodes")
     count = nodes.count()
     blocks = _block_count(nodes, count, _BLOCK_NODES)
@@ -88,7 +91,7 @@ def search_graph(
     k: int,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    beam: int = 192,
+    beam: int = BEAM,
     exclude_self: bool = False,
 ) -> DataFrame:
     """Each query's `k` nearest found: `query_id`, `rank` (from 1), `vec_id` and `score`.
@@ -99,8 +102,8 @@ def search_graph(
     """
     if not 0 < k < beam:
         raise ValueError("k must be positive and less than the beam")
-    state = materialize(_enter(graph, _usable(queries, id_col, vector_col)), "beams")
-    blocks = _block_count(state, state.count(), _BLOCK_QUERIES)
+    state = materialize(_enter(graph, usable_vectors(queries, id_col, vector_col)), "beams")
+    blocks = _block_count(state, state.count() * beam, _BLOCK_BEAM_PLACES)
     finished = state.where(F.lit(False))
     searching = F.size("frontier") > 0
     # One more than k, of nodes and of each node's rows, leaves k when the query itself is left out.
@@ -111,14 +114,21 @@ def search_graph(
 
     best = F.arrays_zip(F.col("beam").alias("node"), F.col("scores").alias("score"))
     found = finished.select("query_id", F.inline(F.slice(best, 1, needed)))
-    found = found.join(_first(graph.members, "node", ["id"], needed).drop("rank"), "node")
+    return rank_rows(graph, found, k, exclude_self)
+
+
+def rank_rows(graph: NeighbourGraph, scored: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    """Turn nodes that have a `score` for a `query_id` into each query's `k` best rows."""
+    best = _first(scored, "query_id", [F.desc("score"), "node"], k + 1).drop("rank")
+    found = best.join(_first(graph.members, "node", ["id"], k + 1).drop("rank"), "node")
     if exclude_self:
         found = found.where(F.col("id") != F.col("query_id"))
     ranked = _first(found, "query_id", [F.desc("score"), "id"], k)
     return ranked.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
-def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """The `id` and `vector` of the rows that take part, as `build_graph` describes them."""
     rows = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)

@@ -15,6 +15,7 @@ from barledger.llm.html_text import extract_main_text
 from barledger.llm.license_templates import BASE_PHRASES
 from barledger.llm.licenses import scan_licenses
 from barledger.llm.quality import score_quality
+from barledger.llm.recall import search_to_recall
 from barledger.llm.simhash import simhash_groups
 from barledger.sources.files import table_path
 
@@ -119,7 +120,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read(spark, data_dir, "embeddings")
     asking = embeddings.where(F.col("vec_id") % 20 == 0)
     graph = neighbours.build_graph(embeddings)
-    return neighbours.search_graph(graph, asking, 20, exclude_self=True)
+    return search_to_recall(graph, asking, 20, exclude_self=True).neighbours
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

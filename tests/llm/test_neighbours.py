@@ -4,8 +4,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from barledger.llm.neighbours import build_graph, search_graph
+from barledger.llm.neighbours import NeighbourGraph, build_graph, search_graph
 from barledger.llm.queries import nearest_embeddings
+from barledger.llm.recall import search_to_recall
 from tests.llm.corpus import sample_table
 
 VECTORS = "vec_id long, embedding array<float>, node int, score int"
@@ -57,7 +58,30 @@ def test_odd_rows_and_ties(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "alone"])
 def test_without_other_rows_nothing_is_found(spark, rows):
     table = vectors_table(spark, rows)
-    assert search_graph(build_graph(table), table, 20, exclude_self=True).count() == 0
+    search = search_to_recall(build_graph(table), table, 20, exclude_self=True)
+    assert (search.neighbours.count(), search.recall) == (0, 1.0)
+
+
+def test_a_beam_that_is_too_narrow_is_widened_until_the_recall_is_reached(spark):
+    points = np.random.default_rng(1).normal(size=(2000, 32)).astype(np.float32).astype(float)
+    table = vectors_table(spark, enumerate(points.tolist()))
+    graph, queries = build_graph(table, degree=8, settled=1), table.where("vec_id % 20 = 0")
+    search = search_to_recall(graph, queries, 20, beam=24, exclude_self=True, min_recall=0.88)
+    assert search.beam > 24 and search.recall >= 0.88
+    assert search.recall == pytest.approx(recall(search.neighbours, points, range(0, 2000, 20)))
+
+
+def test_ties_count_as_found_and_a_graph_that_falls_short_is_reported(spark, caplog):
+    rows = [(1, [1.0, 1.0]), (2, [1.0, 2.0]), (3, [1.0, 3.0]), (4, [5.0])]
+    nodes = spark.createDataFrame(rows, "node long, vector array<float>")
+    members = nodes.selectExpr("node", "node AS id")
+    links = nodes.selectExpr("node", "array(node) AS linked")
+    query = vectors_table(spark, [(9, [1.0]), (10, None)])
+    whole = search_to_recall(NeighbourGraph(nodes, links, members), query, 2, min_recall=1)
+    assert (sorted(whole.neighbours.collect()), whole.recall) == ([(9, 1, 4, 5), (9, 2, 1, 1)], 1)
+    assert "WARNING" not in caplog.text
+    unlinked = search_to_recall(NeighbourGraph(nodes, links.limit(0), members), query, 2)
+    assert unlinked.recall == 0 and "recall is 0.000 on 1 probes" in caplog.text
 
 
 def test_the_query_finds_what_brute_force_finds(spark, sample_dir):
