@@ -20,8 +20,14 @@ from pyspark.sql.types import StructField, StructType
 
 from barledger.llm.rows import column, slabs, text_of
 from barledger.llm.templates import CompiledTemplate, Rendering, compile_template
+from barledger.operators.offsets import Order, with_offsets
+from barledger.operators.partitioning import spread
+from barledger.scratch import materialize
 
 _PIECE_TURNS = 256
+_STRETCH = ["conversation", "stretch"]
+# Only repeated or null turn numbers put so many turns into one stretch.
+_CROWDED_TURNS = 4 * _PIECE_TURNS
 _ROWS_AT_ONCE = 64
 _PIECE = (
     "first_turn long, n_turns long, whole boolean, text string, "
@@ -99,7 +105,8 @@ def format_conversations(
     `first_turn` counts from 0, spans are code points of the piece's text, end exclusive, and
     `whole` marks a piece that is all of its conversation. Every row is a turn, repeated rows too.
     They are ordered by turn number, null last, then by role and text. A null role or text is
-    empty, and the rows without an id form one conversation.
+    empty, and the rows without an id form one conversation. Any number of rows may tie in both id
+    and turn number; they are shared among tasks like the others.
     """
     template = compile_template(chat_format.template, chat_format.constants)
     numbered = _number_turns(
@@ -161,29 +168,52 @@ def read_back(pieces: DataFrame, chat_format: ChatFormat = INSTRUCT) -> DataFram
 def _number_turns(turns: DataFrame) -> DataFrame:
     """Give each turn its place. Tasks get stretches of turn numbers, not whole conversations."""
     after_all = F.lit(2**63 - 1)
-    stretch = ["conversation", "stretch"]
     turns = turns.withColumn("stretch", F.coalesce(F.expr(f"turn div {_PIECE_TURNS}"), after_all))
     whole = Window.partitionBy("conversation")
-    places = (
-        turns.groupBy(stretch)
+    places = materialize(
+        turns.groupBy(_STRETCH)
         .count()
         .withColumn("length", F.sum("count").over(whole))
-        .withColumn("earlier", F.sum("count").over(whole.orderBy("stretch")) - F.col("count"))
+        .withColumn("earlier", F.sum("count").over(whole.orderBy("stretch")) - F.col("count")),
+        "stretches",
     )
-    order = [F.col("turn").asc_nulls_last(), "role", "text"]
-    inside = F.col("inside")
-    return (
-        turns.join(places, stretch)
-        .withColumn("inside", F.row_number().over(Window.partitionBy(stretch).orderBy(order)) - 1)
-        .sortWithinPartitions(*stretch, *order)
-        .select(
-            "conversation.conv_id",
-            "role",
-            "text",
-            "length",
-            (F.col("earlier") + inside).alias("index0"),
-            (F.col("earlier") + inside - inside % _PIECE_TURNS).alias("first_turn"),
-        )
+    crowded = materialize(places.where(F.col("count") > _CROWDED_TURNS), "crowded-stretches")
+    # Stored keys have nullable fields. A join would cast to that type, and shuffle the rows again.
+    turns = turns.to(turns.schema.toNullable())
+    # Crowded stretches leave before the shuffle, or one task would have to read them after all.
+    others = turns.join(crowded, _STRETCH, "left_anti").join(places, _STRETCH)
+    in_order = Window.partitionBy(_STRETCH).orderBy(_turn_order())
+    numbered = others.withColumn("inside", F.row_number().over(in_order) - 1)
+    return _in_pieces(numbered, _turn_order()).unionByName(
+        _in_pieces(_number_crowded(turns.join(crowded, _STRETCH)), ["inside"])
+    )
+
+
+def _number_crowded(turns: DataFrame) -> DataFrame:
+    """Count equal turns, number the distinct ones by ranges, and deal them out piece by piece."""
+    distinct = turns.groupBy(turns.columns).agg(F.count("*").alias("copies"))
+    first, last = F.col("offset"), F.col("offset") + F.col("copies") - 1
+    starts = F.sequence(first - first % _PIECE_TURNS, last, F.lit(_PIECE_TURNS))
+    own = F.sequence(F.greatest(first, "start"), F.least(last, F.col("start") + _PIECE_TURNS - 1))
+    numbered = with_offsets(distinct, "copies", _STRETCH, _turn_order())
+    pieces = spread(numbered.withColumn("start", F.explode(starts)), [*_STRETCH, "start"])
+    return pieces.withColumn("inside", F.explode(own))
+
+
+def _turn_order() -> Order:
+    return [F.col("turn").asc_nulls_last(), "role", "text"]
+
+
+def _in_pieces(numbered: DataFrame, order: Order) -> DataFrame:
+    """Turn places `inside` a stretch into places in the conversation, each piece's in a row."""
+    index = F.col("earlier") + F.col("inside")
+    return numbered.sortWithinPartitions(*_STRETCH, *order).select(
+        "conversation.conv_id",
+        "role",
+        "text",
+        "length",
+        index.alias("index0"),
+        (index - F.col("inside") % _PIECE_TURNS).alias("first_turn"),
     )
 
 

@@ -1,8 +1,10 @@
 import hashlib
 from dataclasses import replace
+from itertools import accumulate
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from barledger.llm.chat import INSTRUCT, format_conversations, read_back
 from tests.llm.corpus import tuples
@@ -62,6 +64,24 @@ def test_the_pieces_of_a_long_conversation_join_up(spark):
     assert "".join(texts) == "(" + "".join(f"{turn}/700 " for turn in range(700)) + ")"
 
 
+def test_turns_that_tie_in_their_number_are_shared_among_tasks(spark):
+    turns = [
+        (-900, "system", "first"),
+        *[(1, "assistant", f"{nth:04}") for nth in range(700)],
+        *[(1, "user", "again")] * 3000,
+        (900, "user", "between"),
+        *[(None, "user", f"{nth // 3:04}") for nth in range(1500)],
+    ]
+    formatted = format_conversations(turns_table(spark, {None: turns}))
+    pieces = formatted.withColumn("task", F.spark_partition_id()).collect()
+    pieces.sort(key=lambda piece: piece.first_turn)
+    sizes = [piece.n_turns for piece in pieces]
+    assert INSTRUCT.read_turns("".join(piece.text for piece in pieces)) == [t[1:] for t in turns]
+    assert [piece.first_turn for piece in pieces] == [0, *accumulate(sizes[:-1])]
+    assert sizes == [1, *[256] * 14, 116, 1, *[256] * 5, 220]
+    assert len({piece.task for piece in pieces if "again" in piece.text}) > 3
+
+
 def test_only_the_sole_piece_of_a_conversation_is_whole(spark):
     far_apart = [(0, "user", "a"), (1000, "assistant", "b")]
     pieces = format_conversations(turns_table(spark, {1: CONVERSATIONS[1], 2: far_apart}))
