@@ -7,6 +7,9 @@ what it fetches is verified on all 64 bits.
 
 Equal fingerprints are searched once. A crowded table entry is cut into tiles of bounded size, and
 a task hands on only enough links to keep its groups connected, not all pairs.
+
+The joins ask for a merge, as both their sides grow with the corpus. Spark judges exploded rows by
+the size of the file they came from, and would broadcast millions of probes as a small table.
 """
 
 from collections.abc import Iterator
@@ -84,7 +87,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, segments: int) ->
     if not 2 <= segments <= _BITS or max_distance < 0:
         raise ValueError("segments must lie between 2 and 64, and the distance not below 0")
     entries = _table_entries(distinct, segments)
-    sizes = entries.groupBy("cell").agg(F.count("*").alias("entries"))
+    sizes = entries.groupBy("cell").agg(F.count("*").alias("entries")).hint("merge")
     probes = join_summary(_probes(entries, max_distance // segments, segments), sizes, "cell")
     # A probe that fetches only the fingerprint that sent it has nothing to verify.
     probes = probes.where((F.col("flipped") != 0) | (F.col("entries") > 1))
@@ -162,7 +165,7 @@ def _tiles(entries: DataFrame, probes: DataFrame) -> DataFrame:
         return F.explode(F.when(takes_one, own).otherwise(every))
 
     return (
-        join_summary(members, grids, "cell")
+        join_summary(members, grids.hint("merge"), "cell")
         .withColumn("row", lines("rows", is_entry))
         .withColumn("column", lines("columns", ~is_entry))
         .groupBy("cell", "row", "column")

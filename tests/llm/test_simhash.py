@@ -82,3 +82,26 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_table(sample_dir, "documents")]
     expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in brute_force(rows)]
     assert tuples(near_copies(spark, sample_dir)) == sorted(expected, key=repr)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan of each intermediate result by its label, as Spark makes it from size estimates."""
+    plans, materialize = {}, simhash.materialize
+
+    def recording(rows, label):
+        plans[label] = estimated_plan(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(simhash, "materialize", recording)
+    return plans
+
+
+def estimated_plan(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_probes_are_not_broadcast_for_the_small_file_they_come_from(spark, stored_plans):
+    prints = simhash.materialize(spark.range(100).toDF("fingerprint"), "fingerprints")
+    links = simhash.link_fingerprints(prints, 3, 2)
+    assert "Broadcast" not in stored_plans["probes"] + estimated_plan(links)
