@@ -116,12 +116,12 @@ def _assign_groups(
     distinct = prints.groupBy("fingerprint").agg(F.min(null_ids_last).alias("first"))
     distinct = materialize(distinct, "distinct-fingerprints")
 
-    roots = connected_components(link_fingerprints(distinct, distance, segments))
+    roots = connected_components(link_fingerprints(distinct, distance, segments)).hint("merge")
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))
+    firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first")).hint("merge")
     labels = join_summary(rooted.drop("first"), firsts, "root").select("fingerprint", "first")
-    return prints.join(labels, "fingerprint")
+    return prints.join(labels.hint("merge"), "fingerprint")
 
 
 def _table_entries(distinct: DataFrame, segments: int) -> DataFrame:

@@ -105,3 +105,8 @@ def test_probes_are_not_broadcast_for_the_small_file_they_come_from(spark, store
     prints = simhash.materialize(spark.range(100).toDF("fingerprint"), "fingerprints")
     links = simhash.link_fingerprints(prints, 3, 2)
     assert "Broadcast" not in stored_plans["probes"] + estimated_plan(links)
+
+
+def test_documents_get_their_groups_without_a_broadcast(spark, stored_plans):
+    groups = simhash.simhash_groups(documents(spark, ROWS[:4]))
+    assert "Broadcast" not in "".join(stored_plans.values()) + estimated_plan(groups)
