@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
-from itertools import islice
 from typing import Any
 from urllib.parse import quote
 
@@ -22,6 +21,7 @@ from barledger.schemas import FLAG, INSTANT, INT, LONG, TEXT, schema_of
 OK = 200
 NOT_FOUND = 404
 _ANSWERS_PER_BATCH = 256
+_CHARACTERS_PER_BATCH = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -141,11 +141,25 @@ def ask_on_executors(
     arrow_schema = to_arrow_schema(schema)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answers = (answer for batch in batches for row in batch.to_pylist() for answer in ask(row))
-        while chunk := list(islice(answers, _ANSWERS_PER_BATCH)):
+        # Rows can be large, and are several times larger as Python objects: convert one at a time.
+        rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        for chunk in _chunks(answer for row in rows for answer in ask(row)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     tasks = service.connections or requests.sparkSession.sparkContext.defaultParallelism
     fetched = requests.repartition(tasks, *keys).mapInArrow(fetch_batches, schema)
     own_id = F.xxhash64(*(name for name in schema.names if name != "body"))
     return fetched.withColumn("response_id", F.coalesce("response_id", own_id))
+
+
+def _chunks(answers: Iterable[dict[str, Any]]) -> Iterator[list[dict[str, Any]]]:
+    """Lists of answers, bounded both in number and in the length of their bodies."""
+    chunk, characters = [], 0
+    for answer in answers:
+        chunk.append(answer)
+        characters += len(answer["body"] or "")
+        if len(chunk) == _ANSWERS_PER_BATCH or characters >= _CHARACTERS_PER_BATCH:
+            yield chunk
+            chunk, characters = [], 0
+    if chunk:
+        yield chunk

@@ -1,5 +1,6 @@
 """Fetching without a network. All services, answers and tokens here are made up for the tests."""
 
+import gc
 import io
 import json
 import urllib.error
@@ -168,3 +169,16 @@ def test_http_replies_refusals_and_timeouts_all_become_answers(monkeypatch):
     ]
     assert answers == [Answer(200, "[]", True), Answer(503, "later"), Answer(None, None)]
     assert "made-up" not in repr(Service(URL, headers))
+
+
+def test_a_task_holds_few_requests_and_few_long_answers_at_once(spark):
+    def transport(request):
+        rows = [held for held in gc.get_objects() if type(held) is dict and "cargo" in held]
+        answered = sum("body" in row for row in rows)
+        return Answer(200, f"{len(rows) - answered} {answered} ".ljust(400_000))
+
+    requests = spark.range(20).selectExpr("id AS owner", "array(id) AS cargo")
+    service = Service("replay:/{owner}", transport=transport, connections=1)
+    answers = fetch(requests, ["owner", "cargo"], service).collect()
+    assert sorted(row.owner for row in answers) == list(range(20))
+    assert max(int(held) for row in answers for held in row.body.split()) <= 6
