@@ -1,19 +1,48 @@
-"""The matrix work on one block of the neighbour graph or of its queries."""
+"""The matrix work on one block of the neighbour graph or of its queries, or on one shard."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 _PAIRS_AT_ONCE = 1 << 18
+_REQUESTS_AT_ONCE = 1024
 # The share of its beam that a search expands in one step.
 _EXPANDED_AT_ONCE = 2 / 3
 # A step costs a pass over the index, and the last few nodes of a beam hardly ever repay one.
 _LEFT_UNEXPANDED = 0.25
+# A prime and its golden section, for a hash that spreads ids evenly whatever their stride.
+_HASH_PRIME, _HASH_FACTOR = 2_147_483_647, 1_327_217_885
 
 
-def propose(neighbourhoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
+def shard_of(nodes: Column | np.ndarray, shards: int) -> Column | np.ndarray:
+    """The shard of each node, by arithmetic that gives the same in Spark and in NumPy."""
+    return (nodes % _HASH_PRIME + _HASH_PRIME) * _HASH_FACTOR % _HASH_PRIME % shards
+
+
+def order_members(neighbourhoods: pa.Table, shards: int) -> pa.Table:
+    """The distinct nodes that a `block` has `wanted` from each `shard`."""
+    rows, wanted = _flatten(neighbourhoods["wanted"])
+    orders = _split_by_shard(neighbourhoods["block"].to_numpy()[rows], wanted, shards)
+    return orders.rename_columns(["block", "shard", "wanted"])
+
+
+def pack_members(orders: pa.Table, members: pa.Table) -> pa.Table:
+    """A shard's answer to each order as one `parcel`, which is far cheaper to shuffle than rows."""
+    members = members.select(["node", "vector", "to_beat"]).sort_by("node").combine_chunks()
+    ids, parcels = members["node"].to_numpy(), []
+    for wanted in orders["wanted"]:
+        parcel = pa.BufferOutputStream()
+        with pa.ipc.new_stream(parcel, members.schema) as stream:
+            stream.write_table(members.take(np.searchsorted(ids, wanted.values.to_numpy())))
+        parcels.append(pa.array([parcel.getvalue().to_pybytes()], pa.binary()))
+    return pa.table({"block": orders["block"], "parcel": pa.chunked_array(parcels, pa.binary())})
+
+
+def propose(neighbourhoods: pa.Table, parcels: pa.Table, degree: int) -> pa.Table:
     """For each member, its best untried partners that beat its worst neighbour."""
-    members = members.sort_by("node")
+    unpacked = (pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in parcels["parcel"])
+    members = pa.concat_tables(unpacked).sort_by("node")
     ids, vectors = members["node"].to_numpy(), _matrix(members["vector"])
     owners, wanted = _flatten(neighbourhoods["wanted"])
     sizes = np.bincount(owners, minlength=neighbourhoods.num_rows)
@@ -58,34 +87,76 @@ def accept(known: pa.Table, proposed: pa.Table, degree: int) -> pa.Table:
     numbered = pc.index_in(partners, pc.unique(partners).sort()).to_numpy()
     best = _best_per_owner(owners, numbered, scores, degree)
     counts = np.bincount(owners[best], minlength=known.num_rows)
+    is_new = rows >= known.num_rows
+    is_new[~is_new] = _flatten(known["is_new"])[1]
     return pa.table(
         {
             "node": known["node"],
-            "vector": known["vector"],
             "neighbours": _lists(counts, partners[best]),
             "scores": _lists(counts, scores[best]),
-            "is_new": _lists(counts, rows[best] >= known.num_rows),
+            "is_new": _lists(counts, is_new[best]),
         }
     )
 
 
-def advance(searches: pa.Table, nodes: pa.Table, width: int, needed: int) -> pa.Table:
-    """Merge what each search has reached into its beam, and pick the best unexpanded nodes.
+def route(searches: pa.Table, links: pa.Table, shards: int) -> pa.Table:
+    """A request to each `shard` that holds some of a search's frontier or of what that links to."""
+    owners, frontier = _flatten(searches["frontier"])
+    slots = pc.index_in(frontier, links["node"].combine_chunks())
+    linking = owners[slots.is_valid().to_numpy(zero_copy_only=False)]
+    rows, linked = _flatten(links["linked"].take(slots.drop_null()))
+    in_graph = np.isin(owners, linking)
+    asked = _split_by_shard(
+        np.append(owners[in_graph], linking[rows]), np.append(frontier[in_graph], linked), shards
+    )
+    own = {name: searches[name].take(asked["owner"]) for name in ("query_id", "vector", "to_beat")}
+    return pa.table({**own, "shard": asked["shard"], "wanted": asked["wanted"]})
+
+
+def score_wanted(requests: pa.Table, nodes: pa.Table, width: int) -> pa.Table:
+    """For each request, those of its `wanted` nodes in this shard that can enter its beam."""
+    dimensions = max(_longest(requests["vector"]), _longest(nodes["vector"]))
+    nodes = nodes.sort_by("node")
+    ids, vectors = nodes["node"].to_numpy(), _matrix(nodes["vector"], dimensions)
+    found, found_scores = [], []
+    for some in requests.to_batches(_REQUESTS_AT_ONCE):
+        slots = pc.index_in(pc.list_flatten(some["wanted"]), pa.array(ids)).to_numpy()
+        reached = np.split(slots, np.cumsum(pc.list_value_length(some["wanted"]))[:-1])
+        queries = _matrix(some["vector"], dimensions).astype(np.float64)
+        for query, own, to_beat in zip(queries, reached, some["to_beat"].to_numpy()):
+            scores = np.einsum("ij,j->i", vectors[own].astype(np.float64), query)
+            best = np.flatnonzero(scores >= to_beat)
+            if len(best) > width:
+                best = best[np.lexsort((own[best], -scores[best]))[:width]]
+            found.append(ids[own[best]])
+            found_scores.append(scores[best])
+    return pa.table(
+        {
+            "query_id": requests["query_id"],
+            "nodes": pa.array(found, pa.list_(pa.int64())),
+            "scores": pa.array(found_scores, pa.list_(pa.float64())),
+        }
+    )
+
+
+def advance(searches: pa.Table, replies: pa.Table, width: int, needed: int) -> pa.Table:
+    """Merge the replies to each search into its beam, and pick the best unexpanded nodes.
 
     A search ends when the `needed` best nodes of its beam, and most of the others, are expanded.
+    One without any reply stands outside the graph and is dropped.
     """
-    dimensions = max(_longest(searches["vector"]), _longest(nodes["vector"]))
-    ids, vectors = nodes["node"].to_numpy(), _matrix(nodes["vector"], dimensions)
-    owners, wanted = _flatten(searches["wanted"])
-    slots = pc.index_in(wanted, nodes["node"].combine_chunks()).to_numpy()
-    reached = np.split(slots, np.searchsorted(owners, np.arange(1, searches.num_rows)))
+    replies = replies.sort_by("query_id")
+    searches = searches.filter(np.isin(searches["query_id"], replies["query_id"]))
+    if not searches.num_rows:
+        return searches.drop_columns("block")
+    rows, reached = _flatten(replies["nodes"])
+    askers, new_scores = replies["query_id"].to_numpy()[rows], _flatten(replies["scores"])[1]
 
     after = {name: [] for name in ("beam", "scores", "expanded", "frontier")}
-    for row, query in enumerate(_matrix(searches["vector"], dimensions).astype(np.float64)):
+    for row, query_id in enumerate(searches["query_id"].to_numpy()):
         beam, scores, expanded, frontier = (searches[name][row].values.to_numpy() for name in after)
-        new_scores = np.einsum("ij,j->i", vectors[reached[row]].astype(np.float64), query)
-        entering = new_scores >= (scores[-1] if len(beam) == width else -np.inf)
-        beam, once = np.unique(np.append(beam, ids[reached[row][entering]]), return_index=True)
+        entering = slice(askers.searchsorted(query_id), askers.searchsorted(query_id, "right"))
+        beam, once = np.unique(np.append(beam, reached[entering]), return_index=True)
         scores = np.append(scores, new_scores[entering])[once]
         best = np.argsort(-scores, kind="stable")[:width]
         expanded = np.append(expanded, frontier)
@@ -113,6 +184,14 @@ def score_all(queries: pa.Table, nodes: pa.RecordBatch, most: int) -> pa.RecordB
     )
 
 
+def _split_by_shard(owners: np.ndarray, wanted: np.ndarray, shards: int) -> pa.Table:
+    """The distinct nodes that each `owner` has `wanted` from each `shard`."""
+    homes = shard_of(wanted, shards).astype(np.int32)
+    pairs = pa.table({"owner": owners, "shard": homes, "node": wanted})
+    lists = pairs.group_by(["owner", "shard"], use_threads=False).aggregate([("node", "distinct")])
+    return lists.select(["owner", "shard"]).append_column("wanted", lists["node_distinct"])
+
+
 def _best_per_owner(
     owners: np.ndarray, partners: np.ndarray, scores: np.ndarray, most: int
 ) -> np.ndarray:
@@ -137,7 +216,7 @@ def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
 
 
 def _longest(lists: pa.ChunkedArray) -> int:
-    return pc.max(pc.list_value_length(lists)).as_py()
+    return pc.max(pc.list_value_length(lists)).as_py() or 0
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:

@@ -5,34 +5,55 @@ Each pass joins every node's neighbours, forward and reverse, to their vectors,
 one another, and keeps each node's best. A query then walks the graph: it expands the best nodes of
 its beam that it has not yet expanded, until few are left.
 
-Both work in blocks of a bounded number of nodes or queries. A block fetches the vectors that it
-needs by a join, each of them once, so nothing is broadcast and no task holds the whole index. Equal
-vectors are one node, and a hub's reverse neighbours are sampled anew in each pass.
+Both work in blocks of a bounded number of nodes or queries, and the vectors lie in shards of
+bounded size, so no task holds the whole index. A block of nodes fetches the vectors that it needs,
+each of them once. A query reaches thousands of nodes, so it goes to their shards instead and only
+its best scores come back. Equal vectors are one node, and a hub's reverse neighbours are sampled
+anew in each pass.
+
+A pass or a search moves many times the size of the index. It therefore runs in waves, and each
+wave's shuffle files and the state that it supersedes are removed before the next begins.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barledger.llm.neighbour_blocks import accept, advance, propose
+from barledger.llm.neighbour_blocks import (
+    accept,
+    advance,
+    order_members,
+    pack_members,
+    propose,
+    route,
+    score_wanted,
+    shard_of,
+)
 from barledger.llm.rows import column
-from barledger.scratch import materialize
+from barledger.scratch import DROP_SHUFFLE_FILES, latest_only, materialize
+from barledger.session import temporarily
 
 BEAM = 192
 
 # The size of a block: so many nodes, or queries whose beams together have so many places.
 _BLOCK_NODES, _BLOCK_BEAM_PLACES = 4096, 128 * BEAM
+_SHARD_NODES = 16_384
+# A wave moves as much as so many copies of the index, or so many vectors if that is more.
+_WAVE_COPIES, _WAVE_VECTORS = 8, 1 << 20
 # The first neighbours come from so many random splits of the nodes into groups of about this size.
 _FIRST_SPLITS, _FIRST_GROUP = 2, 256
 # So many of those first neighbours stay in the graph, as long links between its clusters.
 _LONG_LINKS = 8
 _ENTRY_NODES = 64
 _PROPOSALS = "node long, neighbours array<long>, scores array<double>"
+_ORDERS = "block int, shard int, wanted array<long>"
+_REPLIES = "query_id long, nodes array<long>, scores array<double>"
 
 
 @dataclass(frozen=True)
@@ -63,26 +84,12 @@ def build_graph(
     """
     if degree < 1 or not 0 < settled <= 1:
         raise ValueError("degree must be positive, and settled a share above 0")
-    rows = materialize(usable_vectors(vectors, id_col, vector_col), "vectors")
-    nodes = materialize(rows.groupBy("vector").agg(F.min("id").alias("node")), "nodes")
-    count = nodes.count()
-    blocks = _block_count(nodes, count, _BLOCK_NODES)
-
-    unlinked = nodes.select(
-        "node", "vector", *_empty_lists(neighbours="long", scores="double", is_new="boolean")
-    )
-    first = graph = _descend(unlinked, _groups(nodes, count, seed), degree, blocks)
-    while _share_of_new_links(graph) >= settled:
-        seed += 1
-        graph = _descend(graph, _neighbourhoods(graph, degree, seed), degree, blocks)
-
-    long_links = first.select("node", F.slice("neighbours", 1, _LONG_LINKS).alias("far"))
-    around = _neighbourhoods(graph, degree, seed).withColumnRenamed("pivot", "node")
-    links = around.join(long_links, "node").select(
-        "node", F.array_union("wanted", "far").alias("linked")
-    )
-    members = rows.join(nodes, "vector").select("node", "id")
-    return NeighbourGraph(nodes, materialize(links, "links"), members)
+    with temporarily(vectors.sparkSession, DROP_SHUFFLE_FILES):
+        with latest_only("vectors") as store:
+            rows = store(usable_vectors(vectors, id_col, vector_col))
+            nodes = materialize(rows.groupBy("vector").agg(F.min("id").alias("node")), "nodes")
+            members = materialize(rows.join(nodes, "vector").select("node", "id"), "members")
+        return NeighbourGraph(nodes, _link(nodes, degree, settled, seed), members)
 
 
 def search_graph(
@@ -102,19 +109,16 @@ def search_graph(
     """
     if not 0 < k < beam:
         raise ValueError("k must be positive and less than the beam")
-    state = materialize(_enter(graph, usable_vectors(queries, id_col, vector_col)), "beams")
-    blocks = _block_count(state, state.count() * beam, _BLOCK_BEAM_PLACES)
-    finished = state.where(F.lit(False))
-    searching = F.size("frontier") > 0
-    # One more than k, of nodes and of each node's rows, leaves k when the query itself is left out.
-    needed = k + 1
-    while not state.where(searching).isEmpty():
-        state = materialize(_expand(graph, state.where(searching), beam, needed, blocks), "beams")
-        finished = finished.unionByName(state.where(~searching))
-
-    best = F.arrays_zip(F.col("beam").alias("node"), F.col("scores").alias("score"))
-    found = finished.select("query_id", F.inline(F.slice(best, 1, needed)))
-    return rank_rows(graph, found, k, exclude_self)
+    with temporarily(queries.sparkSession, DROP_SHUFFLE_FILES), latest_only("entries") as store:
+        starts = store(_enter(graph, usable_vectors(queries, id_col, vector_col)))
+        asking, count = starts.count(), graph.nodes.count()
+        shards = _shard_count(graph.nodes, count)
+        # The links of one place in a beam weigh about as much as a vector, and they travel twice.
+        waves = _waves(starts, "query_id", asking * (2 * beam + shards), count)
+        blocks = _block_count(starts, asking * beam // len(waves), _BLOCK_BEAM_PLACES)
+        # One more than k, of nodes and of each node's rows, leaves k without the query itself.
+        found = [_walk(graph, wave, beam, k + 1, blocks, shards) for wave in waves]
+    return rank_rows(graph, reduce(lambda some, more: some.union(more), found), k, exclude_self)
 
 
 def rank_rows(graph: NeighbourGraph, scored: DataFrame, k: int, exclude_self: bool) -> DataFrame:
@@ -150,27 +154,64 @@ def _block_count(rows: DataFrame, count: int, block_size: int) -> int:
     return max(math.ceil(count / block_size), 2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _block_of(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+def _shard_count(nodes: DataFrame, count: int) -> int:
+    return max(math.ceil(count / _SHARD_NODES), nodes.sparkSession.sparkContext.defaultParallelism)
+
+
+def _in_blocks(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int"))
+
+
+def _in_shards(nodes: DataFrame, shards: int) -> DataFrame:
+    return nodes.withColumn("shard", shard_of(F.col("node"), shards).cast("int"))
+
+
+def _waves(rows: DataFrame, key: str, moved: int, count: int) -> list[DataFrame]:
+    """Split work that moves as much as `moved` vectors, on an index of `count` nodes."""
+    waves = max(1, math.ceil(moved / max(_WAVE_COPIES * count, _WAVE_VECTORS)))
+    own_wave = F.pmod(F.xxhash64(key, F.lit("wave")), F.lit(waves))
+    return [rows.where(own_wave == wave) for wave in range(waves)]
 
 
-def _by_block(
+def _cogroup(
     left: DataFrame,
     right: DataFrame,
-    blocks: int,
+    key: str,
+    tasks: int,
     combine: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """One task per block. Hashing so few keys again would leave some tasks with several."""
-    right = right.withColumnRenamed("block", "for_block").repartitionById(blocks, "for_block")
-    groups = left.repartitionById(blocks, "block").groupBy("block")
-    return groups.cogroup(right.groupBy("for_block")).applyInArrow(combine, schema)
+    """One task per block or shard. Hashing so few keys again would give some tasks several."""
+    right = right.withColumnRenamed(key, f"for_{key}").repartitionById(tasks, f"for_{key}")
+    groups = left.repartitionById(tasks, key).groupBy(key)
+    return groups.cogroup(right.groupBy(f"for_{key}")).applyInArrow(combine, schema)
 
 
-def _fetch(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each `block` of requests, the rows of `nodes` that any of them has `wanted`."""
-    wanted = requests.select("block", F.explode("wanted").alias("node"))
-    return wanted.distinct().join(nodes, "node")
+def _link(nodes: DataFrame, degree: int, settled: float, seed: int) -> DataFrame:
+    """The nodes `linked` to each `node` once the descent has settled."""
+    count = nodes.count()
+    blocks, shards = _block_count(nodes, count, _BLOCK_NODES), _shard_count(nodes, count)
+    graph = nodes.select(
+        "node", *_empty_lists(neighbours="long", scores="double", is_new="boolean")
+    )
+    with latest_only("graph") as store, latest_only("neighbourhoods") as store_around:
+        graph = store(_descend(nodes, graph, _groups(nodes, count, seed), degree, blocks, shards))
+        far = F.slice("neighbours", 1, _LONG_LINKS).alias("far")
+        long_links = materialize(graph.select("node", far), "long-links")
+        while _share_of_new_links(graph) >= settled:
+            seed += 1
+            around = store_around(_neighbourhoods(graph, degree, seed))
+            graph = graph.withColumn("is_new", F.array_repeat(F.lit(False), F.size("is_new")))
+            waves = _waves(around, "pivot", count * min(blocks, 2 * degree), count)
+            wave_blocks = _block_count(nodes, count // len(waves), _BLOCK_NODES)
+            for wave in waves:
+                graph = store(_descend(nodes, graph, wave, degree, wave_blocks, shards))
+
+        around = _neighbourhoods(graph, degree, seed).withColumnRenamed("pivot", "node")
+        links = around.join(long_links.hint("merge"), "node").select(
+            "node", F.array_union("wanted", "far").alias("linked")
+        )
+        return materialize(links, "links")
 
 
 def _groups(nodes: DataFrame, count: int, seed: int) -> DataFrame:
@@ -208,24 +249,27 @@ def _neighbourhoods(graph: DataFrame, degree: int, seed: int) -> DataFrame:
     )
 
 
-def _descend(graph: DataFrame, neighbourhoods: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """One pass: each neighbourhood's members propose one another, and nodes keep their best."""
-    requests = neighbourhoods.withColumn("block", _block_of("pivot", blocks))
-    requests = requests.repartitionById(blocks, "block").persist()
+def _descend(
+    nodes: DataFrame, graph: DataFrame, around: DataFrame, degree: int, blocks: int, shards: int
+) -> DataFrame:
+    """The members of each neighbourhood in `around` propose one another; nodes keep their best."""
+    requests = _in_blocks(around, "pivot", blocks)
+    orders = requests.repartitionById(blocks, "block").groupBy("block")
+    orders = orders.applyInArrow(lambda own: order_members(own, shards), _ORDERS)
     to_beat = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf)).alias("to_beat")
-    members = _fetch(requests, graph.select("node", "vector", to_beat))
-    proposals = _by_block(requests, members, blocks, lambda a, b: propose(a, b, degree), _PROPOSALS)
-    merged = _by_block(
-        graph.withColumn("block", _block_of("node", blocks)),
-        proposals.withColumn("block", _block_of("node", blocks)),
-        blocks,
+    members = _in_shards(nodes.join(graph.select("node", to_beat).hint("merge"), "node"), shards)
+    parcels = _cogroup(orders, members, "shard", shards, pack_members, "block int, parcel binary")
+    proposals = _cogroup(
+        requests, parcels, "block", blocks, lambda own, met: propose(own, met, degree), _PROPOSALS
+    )
+    return _cogroup(
+        _in_blocks(graph, "node", shards),
+        _in_blocks(proposals, "node", shards),
+        "block",
+        shards,
         lambda known, proposed: accept(known, proposed, degree),
         graph.schema.toNullable(),
     )
-    try:
-        return materialize(merged, "graph")
-    finally:
-        requests.unpersist()
 
 
 def _share_of_new_links(graph: DataFrame) -> float:
@@ -245,24 +289,44 @@ def _enter(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     )
 
 
+def _walk(
+    graph: NeighbourGraph, state: DataFrame, beam: int, needed: int, blocks: int, shards: int
+) -> DataFrame:
+    """Take searches to their end: the `needed` best of each, as `query_id`, `node` and `score`."""
+    searching = F.size("frontier") > 0
+    with latest_only("beams") as store:
+        while not state.where(searching).isEmpty():
+            advanced = _expand(graph, state.where(searching), beam, needed, blocks, shards)
+            state = store(advanced.unionByName(state.where(~searching)))
+        best = F.arrays_zip(F.col("beam").alias("node"), F.col("scores").alias("score"))
+        return materialize(state.select("query_id", F.inline(F.slice(best, 1, needed))), "found")
+
+
 def _expand(
-    graph: NeighbourGraph, state: DataFrame, beam: int, needed: int, blocks: int
+    graph: NeighbourGraph, state: DataFrame, beam: int, needed: int, blocks: int, shards: int
 ) -> DataFrame:
     """One step of all searches: score what their frontiers link to, and choose the next ones."""
-    reached = (
-        state.select("query_id", F.explode("frontier").alias("node"))
-        .join(graph.links, "node")
-        .groupBy("query_id")
-        .agg(F.flatten(F.collect_list("linked")).alias("reached"))
+    searches = _in_blocks(state, "query_id", blocks)
+    frontiers = searches.select("block", F.explode("frontier").alias("node")).distinct()
+    to_beat = F.coalesce(F.get("scores", beam - 1), F.lit(-math.inf)).alias("to_beat")
+    vector_type = state.schema["vector"].dataType.simpleString()
+    requests = _cogroup(
+        searches.select("block", "query_id", "vector", to_beat, "frontier"),
+        frontiers.join(graph.links.hint("merge"), "node"),
+        "block",
+        blocks,
+        lambda own, links: route(own, links, shards),
+        f"query_id long, vector {vector_type}, to_beat double, shard int, wanted array<long>",
     )
-    requests = (
-        state.join(reached, "query_id")
-        .withColumn("wanted", F.array_union("frontier", "reached"))
-        .withColumn("block", _block_of("query_id", blocks))
-        .drop("reached")
-        .repartitionById(blocks, "block")
+    nodes = _in_shards(graph.nodes, shards)
+    replies = _cogroup(
+        requests, nodes, "shard", shards, lambda met, own: score_wanted(met, own, beam), _REPLIES
     )
-    vectors = _fetch(requests, graph.nodes)
-    return _by_block(
-        requests, vectors, blocks, lambda own, met: advance(own, met, beam, needed), state.schema
+    return _cogroup(
+        searches,
+        _in_blocks(replies, "query_id", blocks),
+        "block",
+        blocks,
+        lambda own, met: advance(own, met, beam, needed),
+        state.schema,
     )

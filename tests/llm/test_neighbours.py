@@ -1,12 +1,16 @@
 import math
+import time
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from barledger.llm import neighbours
 from barledger.llm.neighbours import NeighbourGraph, build_graph, search_graph
 from barledger.llm.queries import nearest_embeddings
 from barledger.llm.recall import search_to_recall
+from barledger.scratch import shared_root
 from tests.llm.corpus import sample_table
 
 VECTORS = "vec_id long, embedding array<float>, node int, score int"
@@ -88,3 +92,45 @@ def test_the_query_finds_what_brute_force_finds(spark, sample_dir):
     rows = sorted(sample_table(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
     assert recall(nearest_embeddings(spark, sample_dir), vectors, range(0, len(rows), 20)) >= 0.99
+
+
+def random_vectors(spark, ids):
+    points = np.random.default_rng(2).normal(size=(len(ids), 8))
+    return vectors_table(spark, zip(ids, points.tolist()))
+
+
+def test_superseded_steps_and_their_shuffle_files_leave_the_disk(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    table, shared = random_vectors(spark, range(300)), Path(shared_root(spark))
+    before, stored_before = shuffle_files(), set(shared.rglob("_SUCCESS"))
+    found = search_graph(build_graph(table, degree=8, settled=1), table, 5, beam=16)
+    stored = set(shared.rglob("_SUCCESS")) - stored_before
+    left = sorted(marker.parent.name.rpartition("-")[0] for marker in stored)
+    assert left == ["found", "links", "long-links", "members", "nodes"]
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert found.count() == 300 * 5
+
+
+def test_waves_and_shards_change_neither_the_graph_nor_the_result(spark, monkeypatch):
+    table = random_vectors(spark, [-(2**63), 2**63 - 1, *range(-150 << 32, 150 << 32, 1 << 32)])
+
+    def links_and_result():
+        graph = build_graph(table, degree=8, settled=1)
+        links = {row.node: set(row.linked) for row in graph.links.collect()}
+        queries = table.where(f"vec_id BETWEEN 0 AND {79 << 32}")
+        return links, sorted(search_graph(graph, queries, 5, beam=16).collect())
+
+    monkeypatch.setattr(neighbours, "_FIRST_GROUP", 16)
+    at_once = links_and_result()
+    monkeypatch.setattr(neighbours, "_WAVE_VECTORS", 1)
+    monkeypatch.setattr(neighbours, "_SHARD_NODES", 28)
+    assert links_and_result() == at_once
