@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger import schemas
+from barledger.functions.dates import utc_wall_time
 from barledger.operators import prices
 from barledger.operators.bars import STORED_ORDER
 from barledger.operators.rows import dedup_by_key
@@ -23,7 +24,10 @@ def current_from_snapshots(snapshots: DataFrame) -> DataFrame:
 def upsert_current_prices(source: Source, target: ParquetTable) -> DataFrame:
     """Merge in the newest landed version of each bar, and return the table with each `action`."""
     raw = read_source(target.spark, source, schemas.RAW_PRICES)
-    changes = prices.in_cents(prices.newest_bars(raw.where(F.col("date").isNotNull())))
+    # Bars are chosen by the date as the table has it, so that the merge reuses their shuffle.
+    dated = raw.where(F.col("date").isNotNull()).withColumn("wall", utc_wall_time(F.col("date")))
+    newest = prices.in_cents(prices.newest_bars(dated, ["ticker", "wall"]), keep=["wall"])
+    changes = newest.drop("date").withColumnRenamed("wall", "date")
     return upsert(target, changes, BAR_KEYS, _landed_bar_wins)
 
 

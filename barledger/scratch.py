@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barledger.folders import Folder, OwnFolder
 from barledger.session import EVEN_SPLITS, temporarily
 
-_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_SIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # By default, shuffle files stay until the JVM happens to collect the plan that wrote them.
 DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -63,12 +63,16 @@ def latest_only(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the actions inside the block. Lost blocks are recomputed."""
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` for the actions inside the block. Lost blocks are recomputed.
+
+    Small partitions are merged, after which a join has to shuffle the rows again. With
+    `keep_partitioning`, a join on the keys of their last shuffle takes them as they lie.
+    """
     if rows.is_cached:
         yield rows
         return
-    with temporarily(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+    with temporarily(rows.sparkSession, {_SIZE_CACHED_PARTITIONS: not keep_partitioning}):
         rows.persist()
     try:
         yield rows

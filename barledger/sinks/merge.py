@@ -19,7 +19,8 @@ def upsert(
 
     A new key is 'inserted' and a key without a change is 'kept'. Where both sides have the key,
     `on_match(stored, incoming)` gets their values as structs and names the action; the incoming
-    values are taken if it is 'updated'.
+    values are taken if it is 'updated'. Changes that were just deduplicated by `keys` are not
+    shuffled again.
     """
     values = [name for name in target.schema.names if name not in (*keys, "action")]
     old, new = F.col("stored"), F.col("incoming")
@@ -37,19 +38,28 @@ def upsert(
         return decided.withColumn("winner", winner).select(*keys, "winner.*", "action")
 
     target.ensure()
-    with cached(changes):
+    with cached(changes, keep_partitioning=True):
         touched = target.partitions_of(changes)
         with cached(decide(target.scan(touched))) as merged:
             changed = target.partitions_of(merged.where(takes_change))
-            in_changed = target.partition_of_row().isin(changed)
-            # The partitions that are left alone do not learn what this merge found out about them.
-            noted = merged.where(~in_changed & (F.col("action") != "kept"))
-            noted = materialize(noted.select(*keys, "action"), "actions")
+            left_alone = _scan_with_actions(target, set(touched) - set(changed), merged, keys)
             if changed:
-                target.rewrite(changed, merged.where(in_changed))
-    others = target.scan(set(target.partitions()) - set(changed)).drop("action")
-    others = others.join(noted, list(keys), "left").fillna({"action": "kept"})
-    return target.scan(changed).unionByName(others)
+                target.rewrite(changed, merged.where(target.partition_of_row().isin(changed)))
+    untouched = target.scan(set(target.partitions()) - set(touched))
+    kept = untouched.withColumn("action", F.lit("kept"))
+    return target.scan(changed).unionByName(left_alone).unionByName(kept)
+
+
+def _scan_with_actions(
+    target: ParquetTable, partitions: set[str], merged: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Partitions that were compared but not rewritten, with the actions that only `merged` has."""
+    stored = target.scan(partitions)
+    if not partitions:
+        return stored
+    noted = merged.where(target.partition_of_row().isin(partitions) & (F.col("action") != "kept"))
+    noted = materialize(noted.select(*keys, "action"), "actions")
+    return stored.drop("action").join(noted, list(keys), "left").fillna({"action": "kept"})
 
 
 def append_missing(target: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -1,6 +1,7 @@
 """Updates leave alone the files that they do not change."""
 
 import json
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -12,13 +13,23 @@ from barledger.plans import catch_up, current_prices, repo_loads, requested_load
 from barledger.sinks import ParquetTable, changelog, layouts
 from barledger.streaming import crawl_watch
 from barledger.streaming.landing import StreamRun
-from tests.support import arrow_table, frame, landed, rows_of, stored, utc
+from tests.support import arrow_table, frame, landed, plan_of, rows_of, stored, utc
 
 
 def files_of(table):
     return set(table.scan().inputFiles())
 
 
+def current_bars(spark, *days):
+    rows = frame(spark, [stored("2023-07-28", day) for day in days], schemas.PRICE_SNAPSHOTS)
+    return ParquetTable.copy_of(current_prices.current_from_snapshots(rows), layouts.CURRENT_PRICES)
+
+
+def merge_bars(target, *rows):
+    raw = frame(target.spark, rows, schemas.RAW_PRICES)
+    return current_prices.upsert_current_prices(raw, target)
+
+
 def listing(response_id, ids, name):
     body = json.dumps([{"id": repo_id, "name": name} for repo_id in ids])
     answer = {"status": 200, "body": body, "fetched_at": utc("2023-07-28")}
@@ -71,6 +82,42 @@ def test_an_upsert_rewrites_only_the_quarters_in_which_an_amount_changed(spark):
     assert winter < files_of(target)
 
 
+def test_an_upsert_shuffles_landed_and_stored_bars_by_key_once_each(spark, monkeypatch):
+    target, plans = current_bars(spark, "2023-07-03"), []
+    monkeypatch.setattr(target, "rewrite", lambda _, rows: plans.append(plan_of(rows)))
+    merge_bars(target, landed(1), landed(2, "2023-07-03"))
+    assert len(set(re.findall(r"Exchange hashpartitioning\(ticker.*?\)", plans[0]))) == 2
+
+
+def test_quarters_that_were_rewritten_or_not_touched_are_read_back_without_a_join(spark):
+    merged = merge_bars(current_bars(spark, "2023-01-03", "2023-07-03"), landed(1))
+    assert "Join" not in plan_of(merged)
+    assert rows_of(merged, "action") == [("inserted",), ("kept",), ("kept",)]
+
+
+def test_an_upsert_copes_with_null_keys_repeated_rows_and_no_rows(spark):
+    target = current_bars(spark, "2023-01-03", "2023-04-03", "2023-04-04", "2023-07-27")
+    # The session's clocks show 01:30 at both of these instants.
+    early, late = utc("2022-11-06 08:30"), utc("2022-11-06 09:30")
+    rows = [
+        *[landed(1, date=early), landed(2, date=late)],
+        landed(3, "2023-04-03", high=11.0, low=10.0),
+        *[landed(4), landed(5, close=None), landed(6, ticker=None), landed(7, None)],
+    ]
+    expected = [
+        ("AAA", datetime(2022, 11, 6, 8, 30), 11, "inserted"),
+        ("AAA", datetime(2022, 11, 6, 9, 30), 11, "inserted"),
+        ("AAA", datetime(2023, 1, 3, 4), 11, "kept"),
+        ("AAA", datetime(2023, 4, 3, 4), 11, "unchanged"),
+        ("AAA", datetime(2023, 4, 4, 4), 11, "kept"),
+        ("AAA", datetime(2023, 7, 27, 4), None, "updated"),
+        (None, datetime(2023, 7, 27, 4), 11, "inserted"),
+    ]
+    columns = ["ticker", "date", "close", "action"]
+    assert rows_of(merge_bars(target, *rows, *rows), *columns) == expected
+    assert rows_of(merge_bars(target), *columns) == [(*row[:-1], "kept") for row in expected]
+
+
 def test_a_catalog_has_the_buckets_that_its_maker_chose_and_keeps_them(spark):
     target = ParquetTable.scratch(spark, layouts.current_repos(buckets=20))
 
