market_breadth: stop shuffling the moves to their median brackets

Symptom: Every bar's move was shuffled three times, once per scope, only to be joined to its group's median bracket.
Evidence: On 0.03 GB the query wrote and read 206 MB of shuffle, 113 MB of it for joining 3.3 million rows to 8,457 brackets whose size Spark did not know when it planned the join.
Fix: exact_median takes few_groups, which stores the brackets first. Spark broadcasts them while they measure small and otherwise falls back to a merge join; each task then sends counts of its bracketed values. Other callers keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 652 -> 611 s, shuffle 1.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 2707 -> 2094 s, shuffle 11.63 -> 5.60 GB, spill 4.38 -> 4.47 GB, read 3.22 -> 3.22 GB, longest task 84 -> 67 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 719 -> 515 s, shuffle 1.79 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -48,7 +48,8 @@ def market_breadth(bars: DataFrame, tickers: DataFrame) -> DataFrame:
         F.count_if(move < 0).alias("fallers"),
         F.count_if(move == 0).alias("unchanged"),
     ]
-    return exact_median(scoped, ["trade_day", "scope", "name"], "move", also=counts)
+    keys = ["trade_day", "scope", "name"]
+    return exact_median(scoped, keys, "move", also=counts, few_groups=True)
 
 
 def sector_index(bars: DataFrame, tickers: DataFrame) -> DataFrame:

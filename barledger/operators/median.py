@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.operators.partitioning import join_summary
+from barledger.scratch import scratch_folder
 
 _SKETCH_ACCURACY = 10_000
 # Five times the sketch's rank error, so that the bracket is sure to hold the median.
@@ -13,19 +14,44 @@ _MARGIN = 5 / _SKETCH_ACCURACY
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, also: Sequence[Column] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    also: Sequence[Column] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group: the keys, the aggregates `also` and `median_<value>`. Reads `rows` twice.
 
     Spark's `median` holds every distinct value of a group in one buffer, so a quantile sketch first
     brackets each median. Moving the values outside the bracket onto its edges leaves the median
     where it is, and about a thousandth of them to hold.
+
+    Set `few_groups` if the groups do not multiply as the data grows. Their brackets are then stored
+    first, so that Spark knows their size and need not shuffle `rows` while they are small.
     """
     # A struct is equal to itself even where its fields are null.
-    grouped = rows.withColumn("_group", F.struct(*keys))
+    group = F.struct(*keys).alias("_group")
     bracket = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _SKETCH_ACCURACY)
-    brackets = grouped.groupBy("_group").agg(bracket.alias("_bracket"))
     number, lower, upper = F.col(value), F.col("_bracket")[0], F.col("_bracket")[1]
     within = F.when(number < lower, lower).when(number > upper, upper).otherwise(number)
-    groups = join_summary(grouped, brackets, "_group").groupBy(*keys)
-    return groups.agg(*also, F.median(within).alias(f"median_{value}"))
+    if not few_groups:
+        grouped = rows.withColumn("_group", group)
+        brackets = grouped.groupBy("_group").agg(bracket.alias("_bracket"))
+        groups = join_summary(grouped, brackets, "_group").groupBy(*keys)
+        return groups.agg(*also, F.median(within).alias(f"median_{value}"))
+
+    summary = rows.groupBy(*keys).agg(*also, bracket.alias("_bracket"))
+    brackets = _stored(summary.select(group, "*").drop(*keys))
+    bracketed = join_summary(rows.select(group, value), brackets, "_group").select("_group.*", "*")
+    # Equal values are counted first, or each task would sort all of its rows for the percentile.
+    reported = summary.drop("_bracket").columns
+    counted = bracketed.groupBy(*reported, within.alias("_within")).agg(F.count("*").alias("_rows"))
+    median = F.percentile("_within", 0.5, F.col("_rows"))
+    return counted.groupBy(*reported).agg(median.alias(f"median_{value}"))
+
+
+def _stored(brackets: DataFrame) -> DataFrame:
+    """Unlike `materialize`, this packs no more files into a task, whose rows the sketches sort."""
+    folder = scratch_folder(brackets.sparkSession, "brackets")
+    brackets.hint("rebalance").write.mode("append").parquet(folder)
+    return brackets.sparkSession.read.schema(brackets.schema).parquet(folder)

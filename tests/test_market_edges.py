@@ -28,6 +28,21 @@ def test_movers_compare_as_exact_fractions(spark):
     assert movers.select("move").distinct().count() == 1
 
 
+def test_breadth_with_missing_attributes_repeated_tickers_and_no_bars(spark):
+    day = date(2023, 1, 1)
+    bars = bars_from_moves(spark, {"A": [0.5], "B": [-0.25], "C": [0], None: [1]}, day)
+    listed = [("A", "X", ""), ("A", "X", ""), ("B", "X", None), (None, "Y", "energy")]
+    tickers = spark.createDataFrame(listed, ["ticker", "exchange", "sector"])
+    assert rows_of(market.market_breadth(bars, tickers)) == [
+        (day, "exchange", "X", 2, 1, 0, 0.5),
+        (day, "exchange", None, 1, 0, 1, 0.5),
+        (day, "market", "all", 3, 1, 1, 0.5),
+        (day, "sector", "", 2, 0, 0, 0.5),
+        (day, "sector", None, 1, 1, 1, 0.0),
+    ]
+    assert rows_of(market.market_breadth(bars.limit(0), tickers)) == []
+
+
 def test_beta_is_null_where_a_move_is_constant(spark):
     waves = np.random.default_rng(0).normal(0, 0.02, 60)
     steady_market = market.market_beta(bars_from_moves(spark, {"A": 0.1 + waves, "B": 0.2 - waves}))

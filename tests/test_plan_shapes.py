@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from barledger.analytics.market import top_daily_movers
+from barledger.analytics.market import market_breadth, top_daily_movers
 from barledger.analytics.peers import similar_tickers
 from barledger.operators import prices
 from barledger.operators.partitioning import join_summary
@@ -13,7 +13,7 @@ from barledger.quality.gaps import fill_price_gaps
 from barledger.repos.crawls import repo_name_history
 from barledger.sources import extracts, listings
 from barledger.sources.files import read_bars, read_table
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +77,20 @@ def test_a_bar_far_beyond_the_calendar_adds_no_work(spark):
     assert fill_price_gaps(bars, tickers, days).count() == 1
 
 
+def test_moves_are_shuffled_for_their_medians_only_if_the_groups_are_too_many(spark):
+    session = spark.newSession()
+    day = "date_from_unix_date(int(id % 2)) AS trade_day"
+    bars = session.range(30_000).selectExpr("string(id) AS ticker", day, "sin(id) AS move")
+    tickers = session.sql("SELECT '1' ticker, 'X' exchange, 'energy' sector")
+    results = []
+    for threshold, shuffled in [("32k", False), ("1", True)]:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        breadth = market_breadth(bars, tickers)
+        assert ("SortMergeJoin" in plan_of(breadth)) == shuffled
+        results.append(rows_of(breadth))
+    assert results[0] == results[1]
+
+
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
