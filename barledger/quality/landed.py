@@ -1,5 +1,6 @@
 """Faults and repeats in the landed price rows."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -58,12 +59,14 @@ def count_duplicate_bars(raw: DataFrame) -> DataFrame:
     A date is in conflict if it came with more than one set of prices.
     """
     load = ["process_date", "ticker"]
-    varies = [
-        ~F.min(name).eqNullSafe(F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-        for name in PRICE_COLUMNS
-    ]
+    least = [F.min(name) for name in PRICE_COLUMNS]
+    greatest = [F.max(name) for name in PRICE_COLUMNS]
+    # All minima come before all maxima: if they agree, shuffle compression finds one long repeat.
+    unequal = F.array(*least) != F.array(*greatest)
+    # Minima skip nulls, so a row with more nulls than they have lacks a price that another row has.
+    incomplete = F.max(_nulls_among(PRICE_COLUMNS)) > _nulls_among(least)
     deliveries = raw.groupBy(*load, "row_id").count()
-    dates = raw.groupBy(*load, "date").agg(reduce(or_, varies).alias("conflicting"))
+    dates = raw.groupBy(*load, "date").agg((unequal | incomplete).alias("conflicting"))
     return (
         deliveries.unionByName(dates, allowMissingColumns=True)
         .groupBy(*load)
@@ -96,3 +99,7 @@ def compare_difference_rules(raw: DataFrame) -> DataFrame:
         F.count_if(nulls == 2).alias("both_null_rows"),
         (net_cents / 100).cast(MONEY_TOTAL).alias("net_gap"),
     )
+
+
+def _nulls_among(values: Sequence[str | Column]) -> Column:
+    return sum(F.isnull(value).cast("int") for value in values)

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from barledger.operators import prices
 from barledger.operators.partitioning import join_summary
 from barledger.operators.rows import dedup_by_key
 from barledger.quality.gaps import fill_price_gaps
+from barledger.quality.landed import count_duplicate_bars
 from barledger.repos.crawls import repo_name_history
 from barledger.sources import extracts, listings
 from barledger.sources.files import read_bars, read_table
@@ -42,6 +44,12 @@ def test_copies_are_dropped_before_the_shuffle(verbose, sample_dir):
     assert ", Partial" in plan.split("Exchange")[1]
 
 
+def test_a_date_is_shuffled_with_only_its_extreme_prices_and_one_null_count(verbose, sample_dir):
+    plan = plan_of(count_duplicate_bars(read_table(verbose, sample_dir, "raw_prices")))
+    (per_date,) = re.findall(r"HashAggregate.*partial_min.*", plan)
+    assert re.findall(r"partial_(\w+)", per_date) == ["min"] * 4 + ["max"] * 5
+
+
 @pytest.mark.parametrize("parse", [listings.flatten_repos, listings.check_repos])
 def test_json_bodies_are_parsed_once_in_the_jvm(verbose, sample_dir, parse):
     plan = plan_of(parse(read_table(verbose, sample_dir, "repo_responses")))

@@ -4,6 +4,7 @@ import json
 import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import combinations_with_replacement, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -223,6 +224,24 @@ def test_count_duplicate_bars(run):
     assert run("count_duplicate_bars", raw_prices=raw) == [(july(28), "AAA", 7, 6, 3, 1)]
 
 
+def test_two_bars_conflict_exactly_if_a_price_or_its_absence_differs(run):
+    prices = [("null", None), ("nan", math.nan), ("zero", 0.0), ("zero", -0.0), ("inf", math.inf)]
+    raw, expected = [], {}
+    for number, pair in enumerate(combinations_with_replacement(product(prices, prices), 2)):
+        for (_, opening), (_, close) in pair:
+            raw.append(landed(len(raw), ticker=str(number), open=opening, close=close))
+        expected[str(number)] = len({(opening, close) for (opening, _), (close, _) in pair}) - 1
+    found = run("count_duplicate_bars", "ticker", "conflicting_dates", raw_prices=raw)
+    assert dict(found) == expected
+
+
+def test_count_duplicate_bars_with_null_keys_reused_ids_and_no_rows(run):
+    assert run("count_duplicate_bars") == []
+    raw = [landed(1), landed(1, EARLIER), landed(None, low=None), {}, {}]
+    found = run("count_duplicate_bars", raw_prices=raw)
+    assert found == [(july(28), "AAA", 3, 2, 2, 1), (None, None, 2, 1, 1, 0)]
+
+
 def test_flag_price_spikes(run):
     closes = [10, 10, 20, 10, "20.01", 10, 5, 10, "4.99", 10, 10]
     bars = [bar(day, close) for day, close in enumerate(closes, start=1)]
